@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from riskloom.plans import accounts, accounts_sql, reports, reports_sql
+from riskloom.plans import accounts, accounts_sql, reports, reports_sql, scores, scores_sql
 from tests.support import assert_same
 
 CASES = [
@@ -33,6 +33,18 @@ CASES = [
     (reports.default_rate_by_education_marriage, reports_sql.DEFAULT_RATE_BY_EDUCATION_MARRIAGE_SQL),
     (reports.monthly_history_long, reports_sql.MONTHLY_HISTORY_LONG_SQL),
     (reports.bill_pay_by_month, reports_sql.BILL_PAY_BY_MONTH_SQL),
+    (scores.latest_model_scores, scores_sql.LATEST_MODEL_SCORES_SQL),
+    (scores.labelled_scores, scores_sql.LABELLED_SCORES_SQL),
+    (scores.threshold_counts, scores_sql.THRESHOLD_COUNTS_SQL),
+    (scores.pr_curve, scores_sql.PR_CURVE_SQL),
+    (scores.roc_curve, scores_sql.ROC_CURVE_SQL),
+    (scores.roc_curve_full, scores_sql.ROC_CURVE_FULL_SQL),
+    (scores.roc_auc, scores_sql.ROC_AUC_SQL),
+    (scores.confusion_matrix, scores_sql.CONFUSION_MATRIX_SQL),
+    (scores.accuracy_by_model, scores_sql.ACCURACY_BY_MODEL_SQL),
+    (scores.model_metrics_summary, scores_sql.MODEL_METRICS_SUMMARY_SQL),
+    (scores.score_box_by_label, scores_sql.SCORE_BOX_BY_LABEL_SQL),
+    (scores.top_scored_accounts, scores_sql.TOP_SCORED_ACCOUNTS_SQL),
 ]
 
 

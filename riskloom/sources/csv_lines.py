@@ -23,15 +23,14 @@ from riskloom import schema as S
 # Field texts meaning "no value", compared in lower case after trimming and unquoting.
 NULL_TOKENS = ["", "na", "nan", "null"]
 # Integer fields: optional minus and digits; the 64-bit range is checked by try_cast.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Decimal fields: optional minus, digits, optional fraction.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A comma splits a line when an even number of double quotes precedes it. Java
 # regular expressions allow no unbounded look-behind, so the line is reversed and
 # this look-ahead (an even number of quotes follows) is applied to the reversed text.
 _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
-REASONS = ["field_count", "missing_id", "bad_value"]
 
 
 def with_first_copy(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from riskloom.plans import accounts, accounts_sql, reports, reports_sql, scores, scores_sql
+from riskloom.plans import accounts, accounts_sql, feed, feed_sql, reports, reports_sql, scores, scores_sql
 from tests.support import assert_same
 
 CASES = [
@@ -45,6 +45,13 @@ CASES = [
     (scores.model_metrics_summary, scores_sql.MODEL_METRICS_SUMMARY_SQL),
     (scores.score_box_by_label, scores_sql.SCORE_BOX_BY_LABEL_SQL),
     (scores.top_scored_accounts, scores_sql.TOP_SCORED_ACCOUNTS_SQL),
+    (feed.dedup_account_updates, feed_sql.DEDUP_ACCOUNT_UPDATES_SQL),
+    (feed.accounts_apply_updates, feed_sql.ACCOUNTS_APPLY_UPDATES_SQL),
+    (feed.current_prepared_accounts, feed_sql.CURRENT_PREPARED_ACCOUNTS_SQL),
+    (feed.account_change_history, feed_sql.ACCOUNT_CHANGE_HISTORY_SQL),
+    (feed.accounts_as_of, feed_sql.ACCOUNTS_AS_OF_SQL),
+    (feed.late_update_counts, feed_sql.LATE_UPDATE_COUNTS_SQL),
+    (feed.busiest_accounts_in_feed, feed_sql.BUSIEST_ACCOUNTS_IN_FEED_SQL),
 ]
 
 

@@ -83,3 +83,37 @@ SPLIT_TRAIN_BUCKETS = 8000
 
 # Snapshot columns of the change feed, in stored order (the export minus its id).
 SNAPSHOT_COLUMNS = RAW_COLUMNS[1:]
+
+# The change feed: event identity and times, then a full snapshot in export order.
+UPDATES_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType(), True),
+        T.StructField("account_id", T.LongType(), True),
+        T.StructField("op", T.StringType(), True),
+        T.StructField("event_time", T.TimestampType(), True),
+        T.StructField("ingest_time", T.TimestampType(), True),
+    ]
+    + RAW_SCHEMA.fields[1:]
+)
+
+
+def change_log_schema() -> T.StructType:
+    """Rows of the change log kept by the streaming upsert: the latest event per touched account."""
+    head = [
+        T.StructField("account_id", T.LongType(), True),
+        T.StructField("op", T.StringType(), True),
+        T.StructField("change_id", T.LongType(), True),
+        T.StructField("event_time", T.TimestampType(), True),
+    ]
+    return T.StructType(head + RAW_SCHEMA.fields[1:])
+
+
+# Landed CSV lines: one row per physical line of a landed file copy.
+LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("line_no", T.LongType(), True),
+        T.StructField("line", T.StringType(), True),
+        T.StructField("landed_at", T.TimestampType(), True),
+    ]
+)

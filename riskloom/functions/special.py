@@ -1,13 +1,21 @@
-"""Chi-square tail probability, for per-test result rows (one row per test, never per input row)."""
+"""Chi-square tail probability, for per-test result rows (one row per test, never per input row).
+
+The module is pure Python and is shipped with the UDF that uses it, so Python
+workers need only pandas, not this package.
+"""
 
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _gamma_q(a: float, x: float) -> float:
     """Regularized upper incomplete gamma Q(a, x), by series below a+1 and continued fraction above."""

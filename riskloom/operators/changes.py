@@ -18,9 +18,14 @@ from pyspark.sql import functions as F
 from riskloom.operators.ranking import latest_per_key
 
 
-def distinct_events(df: DataFrame, event_id: str = "change_id") -> DataFrame:
-    """One row per event id; copies of an event share the id and all values."""
-    return df.dropDuplicates([event_id])
+def distinct_events(df: DataFrame, event_id: str = "change_id", copies_identical: bool = True) -> DataFrame:
+    """One row per event id.
+
+    Redelivered copies share the id and every value, so by default whole-row
+    ``distinct`` removes them (a hash aggregate over the row). With
+    ``copies_identical=False`` an arbitrary row per id is kept instead.
+    """
+    return df.distinct() if copies_identical else df.dropDuplicates([event_id])
 
 
 def latest_events(

@@ -33,13 +33,12 @@ _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 
-def with_first_copy(lines: DataFrame) -> DataFrame:
-    """Drop repeated copies of a line and flag ``is_read`` on each file's earliest landed copy.
+def mark_first_copy(lines: DataFrame) -> DataFrame:
+    """Flag ``is_read`` on each file's earliest landed copy.
 
     The earliest landing per file name is one aggregate with one row per
     file; it is joined back on the file name.
     """
-    lines = lines.dropDuplicates(["file_name", "landed_at", "line_no"])
     first = lines.groupBy("file_name").agg(F.min("landed_at").alias("_first_landed"))
     return (
         lines.join(first, "file_name")
@@ -48,6 +47,16 @@ def with_first_copy(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``_f``, the line's fields after splitting, trimming and unquoting.
+
+    Splitting happens once per line, before any join: the line status tests
+    read the join's output, so the optimizer keeps them above the join and
+    the split stays one computed column instead of being repeated inside them.
+    """
+    return lines.withColumn("_f", _split_fields(F.col("line")))
+
+
 def _split_fields(line: Column) -> Column:
     body = F.regexp_replace(line, "\r$", "")
     parts = F.split(F.reverse(body), _COMMA_OUTSIDE_QUOTES, -1)
@@ -75,17 +84,16 @@ def classify_lines(
     names: Sequence[str] = S.COLUMNS,
     doubles: set[str] = S.DOUBLE_COLUMNS,
 ) -> DataFrame:
-    """Classify and type each line of a table that already has ``is_read``.
+    """Classify and type each line of a table that already has ``is_read`` (and maybe ``_f``).
 
     Adds ``status`` ('loaded', 'quarantined', 'skipped', or NULL for copies not
     read), ``reason`` for quarantined lines, and one typed column per name.
     """
     names = list(names)
-    fields = _split_fields(F.col("line"))
+    parsed = lines if "_f" in lines.columns else with_fields(lines)
     header = F.col("line_no") == 1
     blank = F.regexp_replace(F.col("line"), "[ \r]", "") == ""
 
-    parsed = lines.withColumn("_f", fields)
     vals = [F.get(F.col("_f"), i) for i in range(len(names))]
     right_count = F.size("_f") == len(names)
     id_missing = _is_null_token(vals[0])
@@ -119,8 +127,13 @@ def classify_lines(
 
 
 def parse_landed_lines(lines: DataFrame) -> DataFrame:
-    """Every landed line, classified and typed (see :func:`classify_lines`)."""
-    return classify_lines(with_first_copy(lines))
+    """Every landed line, classified and typed (see :func:`classify_lines`).
+
+    Repeated copies of a line (same file, landing and line number) are whole
+    identical rows and count once; ``distinct`` removes them with a hash aggregate.
+    """
+    unique = lines.distinct()
+    return classify_lines(mark_first_copy(with_fields(unique)))
 
 
 def loaded_rows(parsed: DataFrame, names: Sequence[str] = S.COLUMNS) -> DataFrame:

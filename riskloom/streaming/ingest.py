@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom import schema as S
-from riskloom.sources.csv_lines import classify_lines, load_manifest, loaded_rows, quarantined_lines
+from riskloom.sources.csv_lines import classify_lines, load_manifest, loaded_rows, quarantined_lines, with_fields
 from riskloom.streaming.common import path_exists, run_query
 
 _FILES_SCHEMA = "file_name string, batch bigint"
@@ -40,7 +40,7 @@ def _names_read_before(spark: SparkSession, out: str, batch_id: int) -> DataFram
 
 def load_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int) -> None:
     """Parse one batch of landed lines and write its accounts, quarantine, manifest and file names."""
-    lines = lines.dropDuplicates(["file_name", "landed_at", "line_no"])
+    lines = with_fields(lines.distinct())
     first = lines.groupBy("file_name").agg(F.min("landed_at").alias("_first"))
     seen = _names_read_before(spark, out, batch_id).withColumn("_seen", F.lit(True))
     flagged = (

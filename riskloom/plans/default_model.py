@@ -44,7 +44,7 @@ from riskloom.workspace import run_dir, write_table
 
 FOLDS = 3
 SEED = S.SPLIT_SEED
-# Seeded random split of the reference flow.
+# Weights of the seeded random split into training and test rows.
 RANDOM_WEIGHTS = (0.8, 0.2)
 
 
@@ -167,7 +167,7 @@ def keyed_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded random 80/20 split of prepared rows, as the original flow splits."""
+    """Seeded random 80/20 split of prepared rows; which rows go where depends on the layout."""
     return random_split(prepared(spark, data_dir).select("id"), RANDOM_WEIGHTS, SEED)
 
 

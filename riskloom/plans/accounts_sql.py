@@ -7,9 +7,15 @@ from __future__ import annotations
 
 from riskloom import schema as S
 
+
+def is_nan(c: str) -> str:
+    """NaN test for DuckDB that holds even where Parquet statistics would let ``isnan`` be folded away."""
+    return f"(lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan'))"
+
+
 _RENAMES = ",\n    ".join(f"{raw} AS {new}" for raw, new in zip(S.RAW_COLUMNS, S.COLUMNS))
 _NOT_NULL = " AND ".join(f"{c} IS NOT NULL" for c in S.COLUMNS)
-_NOT_NAN = " AND ".join(f"NOT isnan({c})" for c in S.COLUMNS if c in S.DOUBLE_COLUMNS)
+_NOT_NAN = " AND ".join(f"NOT {is_nan(c)}" for c in S.COLUMNS if c in S.DOUBLE_COLUMNS)
 _AGE_BAND = (
     "CASE "
     + " ".join(
@@ -59,7 +65,7 @@ DROP_MISSING_ROWS_SQL = (
     "SELECT * FROM card_accounts WHERE "
     + " AND ".join(f"{c} IS NOT NULL" for c in S.RAW_COLUMNS)
     + " AND "
-    + " AND ".join(f"NOT isnan({c})" for c in S.RAW_COLUMNS if c in S.RAW_DOUBLE_COLUMNS)
+    + " AND ".join(f"NOT {is_nan(c)}" for c in S.RAW_COLUMNS if c in S.RAW_DOUBLE_COLUMNS)
 )
 
 AGE_BAND_SQL = f"SELECT id, age, {_AGE_BAND} AS age_group FROM card_accounts"
@@ -100,7 +106,7 @@ GROUP BY column_name, code, problem"""
 MISSING_VALUES_PER_COLUMN_SQL = "\nUNION ALL ".join(
     f"SELECT CAST({i} AS INTEGER) AS position, '{c}' AS column_name, count(*) AS n_rows, "
     f"count(*) - count({c}) AS n_null, "
-    + (f"CAST(count(*) FILTER (WHERE isnan({c})) AS BIGINT)" if c in S.RAW_DOUBLE_COLUMNS else "CAST(0 AS BIGINT)")
+    + (f"CAST(count(*) FILTER (WHERE {is_nan(c)}) AS BIGINT)" if c in S.RAW_DOUBLE_COLUMNS else "CAST(0 AS BIGINT)")
     + " AS n_nan FROM card_accounts"
     for i, c in enumerate(S.RAW_COLUMNS)
 )

@@ -6,14 +6,15 @@ machine and is exactly the shape the Spark versions avoid.
 
 from __future__ import annotations
 
+from riskloom.plans.accounts_sql import is_nan
 from riskloom.plans.reports_sql import box_sql
 
-_BASE = """WITH ranked AS (
+_BASE = f"""WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY account_id, model_name ORDER BY scored_at DESC, score_id DESC) AS rn
   FROM model_scores),
 current AS (
   SELECT account_id, model_name, model_version, score, scored_at FROM ranked
-  WHERE rn = 1 AND score IS NOT NULL AND NOT isnan(score)),
+  WHERE rn = 1 AND score IS NOT NULL AND NOT {is_nan('score')}),
 labels AS (
   SELECT id AS account_id, min(default_payment_next_month) AS label FROM card_accounts GROUP BY id
   HAVING count(default_payment_next_month) > 0

@@ -75,6 +75,15 @@ def apply_changes(
     return untouched.unionByName(live)
 
 
+def time_bucketed(df: DataFrame, key: str, ts: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Add the time bucket ``_tb`` of ``ts`` and hash-partition rows by ``(key, _tb)``.
+
+    A hot key spreads over as many partitions as it has busy buckets.
+    """
+    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000))
+    return df.withColumn("_tb", bucket).repartition(key, "_tb")
+
+
 def next_in_order(
     df: DataFrame,
     key: str,
@@ -89,9 +98,10 @@ def next_in_order(
     into one task. Rows are instead windowed per key and time bucket; the last
     row of a bucket takes the first time of the key's next non-empty bucket from
     a per-(key, bucket) table, which stays small even for the busiest key.
+    Input already bucketed by :func:`time_bucketed` is used as it is, so the
+    window, the per-bucket table and any dedup before them share one shuffle.
     """
-    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).alias("_tb")
-    rows = df.withColumn("_tb", bucket)
+    rows = df if "_tb" in df.columns else time_bucketed(df, key, ts, bucket_seconds)
     w = Window.partitionBy(key, "_tb").orderBy(ts, tiebreak)
     rows = rows.withColumn("_next_in", F.lead(ts).over(w))
     firsts = rows.groupBy(key, "_tb").agg(F.min(ts).alias("_first"))
@@ -106,7 +116,7 @@ def next_in_order(
 
 
 def change_history(
-    events: DataFrame,
+    feed: DataFrame,
     key: str = "account_id",
     event_id: str = "change_id",
     event_time: str = "event_time",
@@ -116,9 +126,12 @@ def change_history(
 ) -> DataFrame:
     """Validity intervals of each upsert: ``valid_from`` its time, ``valid_to`` the next event's time.
 
-    Input is one row per distinct event. A delete gives no row but ends the
-    version before it; ``is_current`` marks versions with no later event.
+    Redelivered copies share key and event time, hence a time bucket, so they
+    are removed inside the (key, bucket) partitioning the window needs: one
+    shuffle of the feed in all. A delete gives no row but ends the version
+    before it; ``is_current`` marks versions with no later event.
     """
+    events = time_bucketed(feed, key, event_time, bucket_seconds).distinct()
     nxt = next_in_order(events, key, event_time, event_id, "valid_to", bucket_seconds)
     return (
         nxt.where(F.col(op) != F.lit(delete_op))

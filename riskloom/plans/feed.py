@@ -70,8 +70,7 @@ def current_prepared_accounts(spark: SparkSession, data_dir: str, out: str | Non
 
 
 def account_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = distinct_events(updates(spark, data_dir))
-    return change_history(events).select(
+    return change_history(updates(spark, data_dir)).select(
         "account_id",
         "change_id",
         "op",

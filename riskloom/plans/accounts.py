@@ -17,7 +17,7 @@ from riskloom.operators.projection import (
     filter_unknown_codes as filter_codes,
     rename_by_position,
 )
-from riskloom.sources.tables import missing_values, read_table, table_profile
+from riskloom.sources.tables import csv_scan, missing_values, read_table, table_profile
 from riskloom.workspace import run_dir, write_table
 
 
@@ -184,3 +184,15 @@ def account_duplicates_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
         .where(F.col("n_rows") > 1)
     )
+
+
+def account_export_csv_round_trip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the export as header CSV files and load them back with the declared schema.
+
+    This is the plain CSV path of the library: ``csv_scan`` binds the columns
+    by position to the declared types, with no inference. NULL is written as an
+    empty field and NaN as ``NaN``, so the loaded rows equal the export.
+    """
+    path = out or f"{run_dir(spark, 'account_export_csv')}/accounts_csv"
+    raw_accounts(spark, data_dir).write.mode("overwrite").option("header", True).csv(path)
+    return csv_scan(spark, path, schema=S.RAW_SCHEMA)

@@ -116,3 +116,5 @@ WITH versions AS (
   SELECT id, count(*) AS n FROM card_accounts GROUP BY {", ".join(S.RAW_COLUMNS)})
 SELECT id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_versions
 FROM versions GROUP BY id HAVING sum(n) > 1"""
+
+ACCOUNT_EXPORT_CSV_ROUND_TRIP_SQL = "SELECT * FROM card_accounts"

@@ -200,3 +200,27 @@ def bill_pay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("n_late") / F.col("n_rows")).alias("late_share"),
         )
     )
+
+
+def default_rate_by_limit_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate per credit-limit decile group of prepared rows.
+
+    The nine approximate decile cuts of ``limit_bal`` are one aggregate; a
+    row's group is 1 plus the number of cuts strictly below its limit, so tied
+    limits always share a group and some groups may be empty.
+    """
+    acc = prepared(spark, data_dir)
+    cuts = acc.agg(F.percentile_approx("limit_bal", [d / 10 for d in range(1, 10)], 10000)).scalar()
+    group = (F.size(F.filter("_cuts", lambda c: c < F.col("limit_bal"))) + 1).cast("int")
+    return (
+        acc.withColumn("_cuts", cuts)
+        .withColumn("decile", group)
+        .groupBy("decile")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col(S.LABEL) == 1).alias("defaults"),
+            F.min("limit_bal").alias("min_limit_bal"),
+            F.max("limit_bal").alias("max_limit_bal"),
+        )
+        .withColumn("default_rate", F.col("defaults") / F.col("n"))
+    )

@@ -119,3 +119,27 @@ def top_scored_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     current = current_scores(_scores(spark, data_dir))
     top = top_k_per_group(current, GROUP, [F.desc("score"), F.asc("account_id")], TOP_K)
     return top.select("model_name", F.col("rank").cast("int").alias("rank"), "account_id", "score")
+
+
+def score_calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and score decile: rows, mean score and observed default rate.
+
+    Decile cuts come from one ``percentile_approx`` per model (a table with one
+    row per model); a score's decile is 1 plus the number of cuts below it.
+    A calibrated model has mean scores close to the observed rates.
+    """
+    rows = labelled(spark, data_dir)
+    cuts = rows.groupBy("model_name").agg(
+        F.percentile_approx("score", [d / 10 for d in range(1, 10)], 10000).alias("_cuts")
+    )
+    decile = (F.size(F.filter("_cuts", lambda c: c < F.col("score"))) + 1).cast("int")
+    return (
+        rows.join(cuts, "model_name")
+        .withColumn("decile", decile)
+        .groupBy("model_name", "decile")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("score").alias("mean_score"),
+            F.avg(F.col("label").cast("double")).alias("observed_rate"),
+        )
+    )

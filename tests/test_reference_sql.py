@@ -4,7 +4,18 @@ import os
 
 import pytest
 
-from riskloom.plans import accounts, accounts_sql, feed, feed_sql, reports, reports_sql, scores, scores_sql
+from riskloom.plans import (
+    accounts,
+    accounts_sql,
+    feed,
+    feed_sql,
+    landing,
+    landing_sql,
+    reports,
+    reports_sql,
+    scores,
+    scores_sql,
+)
 from tests.support import assert_same
 
 CASES = [
@@ -52,6 +63,9 @@ CASES = [
     (feed.accounts_as_of, feed_sql.ACCOUNTS_AS_OF_SQL),
     (feed.late_update_counts, feed_sql.LATE_UPDATE_COUNTS_SQL),
     (feed.busiest_accounts_in_feed, feed_sql.BUSIEST_ACCOUNTS_IN_FEED_SQL),
+    (landing.load_account_csv, landing_sql.LOAD_ACCOUNT_CSV_SQL),
+    (landing.account_csv_quarantine, landing_sql.ACCOUNT_CSV_QUARANTINE_SQL),
+    (landing.csv_load_manifest, landing_sql.CSV_LOAD_MANIFEST_SQL),
 ]
 
 

@@ -18,7 +18,7 @@ from riskloom.operators.projection import (
     rename_by_position,
 )
 from riskloom.sources.tables import csv_scan, missing_values, read_table, table_profile
-from riskloom.workspace import run_dir, write_table
+from riskloom.workspace import mark_complete, output_dir, write_output
 
 
 def raw_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +100,8 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_accounts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the prepared accounts table the reports read, and return it."""
-    path = out or f"{run_dir(spark, 'prepared_accounts')}/prepared_accounts"
-    return write_table(prepared(spark, data_dir), path)
+    """Write the prepared accounts table the reports read (a new run under ``out``), and return it."""
+    return write_output(spark, prepared(spark, data_dir), out, "prepared_accounts", "prepared_accounts")
 
 
 def decode_account_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,6 +192,8 @@ def account_export_csv_round_trip(spark: SparkSession, data_dir: str, out: str |
     by position to the declared types, with no inference. NULL is written as an
     empty field and NaN as ``NaN``, so the loaded rows equal the export.
     """
-    path = out or f"{run_dir(spark, 'account_export_csv')}/accounts_csv"
-    raw_accounts(spark, data_dir).write.mode("overwrite").option("header", True).csv(path)
+    run = output_dir(spark, out, "account_export_csv")
+    path = f"{run}/accounts_csv"
+    raw_accounts(spark, data_dir).write.mode("errorifexists").option("header", True).csv(path)
+    mark_complete(spark, run)
     return csv_scan(spark, path, schema=S.RAW_SCHEMA)

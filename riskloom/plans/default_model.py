@@ -40,7 +40,7 @@ from riskloom.operators.modeling import (
     score,
 )
 from riskloom.plans.accounts import prepared
-from riskloom.workspace import run_dir, write_table
+from riskloom.workspace import mark_complete, output_dir, write_table
 
 FOLDS = 3
 SEED = S.SPLIT_SEED
@@ -68,6 +68,7 @@ def model_rows(acc: DataFrame) -> DataFrame:
 
 
 def written_model_rows(spark: SparkSession, acc: DataFrame, out: str) -> DataFrame:
+    """Write the model input once and return the written table, which every fit and fold scans."""
     return write_table(model_rows(acc), f"{out}/model_input")
 
 
@@ -99,7 +100,7 @@ def default_model_report_of(spark: SparkSession, acc: DataFrame, out: str) -> Da
     try:
         pipeline, _ = logistic_pipeline(S.FEATURES, S.LABEL)
         cv = cross_validate(pipeline, train, S.LABEL, "fold", FOLDS, seed=SEED)
-        cv.bestModel.write().overwrite().save(f"{out}/model")
+        cv.bestModel.write().save(f"{out}/model")
         scored = write_table(_scored_test(cv.bestModel, test), f"{out}/test_scores")
         write_table(curves.roc_curve(scored, S.LABEL, "score"), f"{out}/roc_curve")
         write_table(curves.pr_curve(scored, S.LABEL, "score"), f"{out}/pr_curve")
@@ -125,18 +126,23 @@ def default_model_report_of(spark: SparkSession, acc: DataFrame, out: str) -> Da
 
 
 def default_model_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    return default_model_report_of(spark, prepared(spark, data_dir), out or run_dir(spark, "default_model_report"))
+    """Fit, validate and evaluate the default model; artefacts go to a new run under ``out``."""
+    run = output_dir(spark, out, "default_model_report")
+    report = write_table(default_model_report_of(spark, prepared(spark, data_dir), run), f"{run}/report")
+    mark_complete(spark, run)
+    return report
 
 
 def default_model_test_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Holdout rows scored by the default model fitted on all training rows (no validation pass)."""
-    out = out or run_dir(spark, "default_model_test_scores")
+    out = output_dir(spark, out, "default_model_test_scores")
     rows = written_model_rows(spark, prepared(spark, data_dir), out)
     train, test = _train_test(rows)
     try:
         scored = write_table(_scored_test(fit_default_model(train), test), f"{out}/test_scores")
     finally:
         train.unpersist()
+    mark_complete(spark, out)
     return scored
 
 
@@ -204,15 +210,20 @@ def score_accounts_single_feature(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def cross_validate_auc(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Three-fold validation of a logistic model on ``pay_sep``: exact AUC per held-out fold and their mean."""
-    out = out or run_dir(spark, "cross_validate_auc")
+    """Three-fold validation of a logistic model on ``pay_sep``: exact AUC per held-out fold and their mean.
+
+    Each fold's model is fitted on the other two folds of the training rows and
+    scores its own fold; the AUCs of all folds come from one grouped evaluation.
+    """
+    out = output_dir(spark, out, "cross_validate_auc")
     rows = with_split(prepared(spark, data_dir)).where(F.col("split") == "train")
-    rows = write_table(rows.select("id", "pay_sep", F.col(S.LABEL).cast("double").alias(S.LABEL), "fold"), f"{out}/train")
-    pipeline, _ = logistic_pipeline(["pay_sep"], S.LABEL)
-    cv = cross_validate(pipeline, rows, S.LABEL, "fold", FOLDS, seed=SEED, collect_sub_models=True)
+    rows = rows.select("id", "pay_sep", F.col(S.LABEL).cast("double").alias(S.LABEL), "fold")
+    rows = write_table(rows, f"{out}/train")
+    pipeline, _ = logistic_pipeline(["pay_sep"], S.LABEL, max_iter=100, tol=1e-6)
     held_out = None
     for k in range(FOLDS):
-        part = score(cv.subModels[k][0], rows.where(F.col("fold") == k)).select("fold", S.LABEL, "score")
+        model = pipeline.fit(rows.where(F.col("fold") != k))
+        part = score(model, rows.where(F.col("fold") == k)).select("fold", S.LABEL, "score")
         held_out = part if held_out is None else held_out.unionByName(part)
     auc = curves.roc_auc(held_out, S.LABEL, "score", ["fold"])
     return auc.select(
@@ -229,7 +240,7 @@ def default_model_cv_grid(spark: SparkSession, data_dir: str, out: str | None =
     One row per setting: ``reg_param, elastic_net_param, mean_auc, std_auc,
     is_best``; the unpenalized fit is the first setting.
     """
-    out = out or run_dir(spark, "default_model_cv_grid")
+    out = output_dir(spark, out, "default_model_cv_grid")
     rows = written_model_rows(spark, prepared(spark, data_dir), out)
     train, _ = _train_test(rows)
     pipeline, lr = logistic_pipeline(S.FEATURES, S.LABEL, max_iter=100, tol=1e-6)
@@ -272,7 +283,7 @@ def classifier_comparison(spark: SparkSession, data_dir: str, out: str | None =
     One row per model: ``model, n_test, auc`` (exact), ``accuracy`` and the
     confusion counts at a 0.5 cut-off.
     """
-    out = out or run_dir(spark, "classifier_comparison")
+    out = output_dir(spark, out, "classifier_comparison")
     rows = written_model_rows(spark, prepared(spark, data_dir), out)
     train, test = _train_test(rows)
     scored = None
@@ -299,7 +310,7 @@ SEGMENTS = 5
 
 def kmeans_client_segments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """k-means segments of prepared accounts on standardized numeric measures, with size and default rate."""
-    out = out or run_dir(spark, "kmeans_client_segments")
+    out = output_dir(spark, out, "kmeans_client_segments")
     rows = write_table(prepared(spark, data_dir).select("id", *SEGMENT_FEATURES, S.LABEL), f"{out}/input")
     pipeline = Pipeline(
         stages=[
@@ -309,7 +320,8 @@ def kmeans_client_segments(spark: SparkSession, data_dir: str, out: str | None =
         ]
     )
     model = pipeline.fit(rows)
-    model.write().overwrite().save(f"{out}/model")
+    model.write().save(f"{out}/model")
+    mark_complete(spark, out)
     return (
         model.transform(rows)
         .groupBy(F.col("segment").cast("int").alias("segment"))

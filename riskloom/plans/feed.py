@@ -20,7 +20,7 @@ from riskloom.operators.changes import apply_changes, change_history, distinct_e
 from riskloom.operators.ranking import top_k
 from riskloom.plans.accounts import prepare_accounts, raw_accounts
 from riskloom.sources.tables import read_table
-from riskloom.workspace import run_dir, write_table
+from riskloom.workspace import write_output
 
 # Accounts listed by the skew report.
 BUSIEST_K = 20
@@ -57,16 +57,14 @@ def accounts_apply_updates(spark: SparkSession, data_dir: str, out: str | None =
     The merge is a pure function of its inputs, so a rerun writes the same table.
     """
     cur = current_accounts_of(raw_accounts(spark, data_dir), updates(spark, data_dir))
-    path = out or f"{run_dir(spark, 'accounts_apply_updates')}/current_accounts"
-    return write_table(cur, path)
+    return write_output(spark, cur, out, "accounts_apply_updates", "current_accounts")
 
 
 def current_prepared_accounts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Prepared accounts built from the current state after the feed; written, then returned."""
     cur = current_accounts_of(raw_accounts(spark, data_dir), updates(spark, data_dir))
     shaped = cur.select("account_id", *S.SNAPSHOT_COLUMNS)
-    path = out or f"{run_dir(spark, 'current_prepared_accounts')}/current_prepared_accounts"
-    return write_table(prepare_accounts(shaped), path)
+    return write_output(spark, prepare_accounts(shaped), out, "current_prepared_accounts", "current_prepared_accounts")
 
 
 def account_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

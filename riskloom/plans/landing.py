@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.csv_lines import load_manifest, loaded_rows, parse_landed_lines, quarantined_lines
 from riskloom.sources.tables import read_table
-from riskloom.workspace import run_dir, write_table
+from riskloom.workspace import mark_complete, output_dir, write_table
 
 
 @dataclass
@@ -25,18 +25,20 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "account_csv_lines")
 
 
-def load_lines(lines: DataFrame, out_dir: str) -> LoadedFiles:
-    """Parse landed lines once and write ``accounts``, ``quarantine`` and ``manifest`` under ``out_dir``.
+def load_lines(
+    lines: DataFrame, out_dir: str, names: tuple[str, str, str] = ("accounts", "quarantine", "manifest")
+) -> LoadedFiles:
+    """Parse landed lines once and write the accounts, quarantine and manifest tables under ``out_dir``.
 
-    The parsed lines are kept (memory, then disk) for the three writes so the
-    text is split and typed once; the written tables are what callers read.
-    Each write replaces its folder, so a rerun replaces rather than appends.
+    ``out_dir`` must be a new folder. The parsed lines are kept (memory, then
+    disk) for the three writes so the text is split and typed once; the written
+    tables are what callers read.
     """
     parsed = parse_landed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accounts = write_table(loaded_rows(parsed), f"{out_dir}/accounts")
-        quarantine = write_table(quarantined_lines(parsed), f"{out_dir}/quarantine")
-        manifest = write_table(load_manifest(parsed), f"{out_dir}/manifest")
+        accounts = write_table(loaded_rows(parsed), f"{out_dir}/{names[0]}")
+        quarantine = write_table(quarantined_lines(parsed), f"{out_dir}/{names[1]}")
+        manifest = write_table(load_manifest(parsed), f"{out_dir}/{names[2]}")
     finally:
         parsed.unpersist()
     return LoadedFiles(accounts, quarantine, manifest)
@@ -46,8 +48,16 @@ def load_lines(lines: DataFrame, out_dir: str) -> LoadedFiles:
 
 
 def load_account_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Typed account rows of the good lines; the quarantine and manifest are written beside them."""
-    return load_lines(landed_lines(spark, data_dir), out or run_dir(spark, "load_account_csv")).accounts
+    """Typed account rows of the good lines; the quarantine and manifest are written beside them.
+
+    Each load is a new run under ``out`` (marked complete when all three
+    tables are written), so a rerun replaces the current load without
+    deleting the previous one.
+    """
+    run = output_dir(spark, out, "load_account_csv")
+    loaded = load_lines(landed_lines(spark, data_dir), run)
+    mark_complete(spark, run)
+    return loaded.accounts
 
 
 def account_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,13 @@
 Steps: parse the landed lines (typed accounts, quarantine, manifest), clean the
 loaded rows into prepared accounts, write the share, distribution and
 bill-versus-payment reports, fit and evaluate the default model, and return a
-manifest with one row per written output. Every output is written with
-overwrite, so a rerun on the same input replaces the outputs and returns the
-same manifest.
+manifest with one row per written output.
+
+Each run writes every output as its own table in a new ``run=...`` folder of
+the output folder and marks the run complete last. The newest complete run is
+the current output (:func:`current_output`), so a rerun on the same input
+replaces every output for readers and returns the same manifest; nothing is
+appended to an earlier run and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from riskloom.plans import reports
 from riskloom.plans.accounts import prepare_accounts
 from riskloom.plans.default_model import default_model_report_of
 from riskloom.plans.landing import landed_lines, load_lines
-from riskloom.workspace import run_dir, write_table
+from riskloom.workspace import latest_run, mark_complete, new_run, run_dir, write_table
 
 REPORTS = {
     "sex_ratio": reports.sex_ratio_of,
@@ -33,24 +37,34 @@ REPORTS = {
 
 
 def run_report_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
-    """Run the whole job on landed lines and write every output under ``out/<name>``.
+    """Run the whole job on landed lines; every output is a table ``<run>/<name>`` of a new run under ``out``.
 
     Returns ``(report, n_rows)`` per written output.
     """
-    out = out.rstrip("/")
-    loaded = load_lines(lines, f"{out}/load")
+    run = new_run(spark, out)
+    loaded = load_lines(lines, run, ("load_account_csv", "account_csv_quarantine", "csv_load_manifest"))
     written = {"load_account_csv": loaded.accounts, "account_csv_quarantine": loaded.quarantine}
     accounts = loaded.accounts.drop("file_name", "line_no")
-    prepared = write_table(prepare_accounts(accounts), f"{out}/prepared_accounts")
+    prepared = write_table(prepare_accounts(accounts), f"{run}/prepared_accounts")
     written["prepared_accounts"] = prepared
     for name, build in REPORTS.items():
-        written[name] = write_table(build(prepared), f"{out}/{name}")
+        written[name] = write_table(build(prepared), f"{run}/{name}")
     written["default_model_report"] = write_table(
-        default_model_report_of(spark, prepared, f"{out}/default_model"), f"{out}/default_model_report"
+        default_model_report_of(spark, prepared, f"{run}/default_model"), f"{run}/default_model_report"
     )
     counts = [(name, df.count()) for name, df in written.items()]
     manifest = spark.createDataFrame(counts, "report string, n_rows bigint")
-    return write_table(manifest.coalesce(1), f"{out}/manifest")
+    manifest = write_table(manifest.coalesce(1), f"{run}/manifest")
+    mark_complete(spark, run)
+    return manifest
+
+
+def current_output(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """Table ``name`` of the newest complete run under ``out``."""
+    run = latest_run(spark, out)
+    if run is None:
+        raise FileNotFoundError(f"no complete run under {out}")
+    return spark.read.parquet(f"{run}/{name}")
 
 
 def credit_default_report_run(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -60,7 +74,7 @@ def credit_default_report_run(spark: SparkSession, data_dir: str, out: str | Non
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--lines", required=True, help="Parquet table of landed CSV lines")
-    parser.add_argument("--out", required=True, help="output folder; every output is replaced")
+    parser.add_argument("--out", required=True, help="output folder; each run adds a run folder that becomes current")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("credit-default-report").getOrCreate()
     manifest = run_report_job(spark, spark.read.parquet(args.lines), args.out)

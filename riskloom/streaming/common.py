@@ -1,18 +1,21 @@
-"""Helpers shared by the streaming jobs: starting queries and per-batch folders."""
+"""Helpers shared by the streaming jobs: starting queries and per-batch output folders.
+
+A ``foreachBatch`` output of micro-batch ``N`` goes to
+``<out>/batch=N/attempt=<id>``. A batch replayed after a failure first looks
+for a complete attempt (one with Spark's ``_SUCCESS`` file) and writes nothing
+if it finds one; readers take the first complete attempt of every batch. So a
+replay never adds rows twice and nothing is ever deleted.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from riskloom.workspace import list_folders, path_exists
 
 
 def run_query(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -24,17 +27,49 @@ def run_query(writer, available_now: bool, processing_time: str | None) -> Strea
     return writer.trigger(processingTime=processing_time or "1 minute").start()
 
 
+def _complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    for name in list_folders(spark, folder, "attempt="):
+        if path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return f"{folder}/{name}"
+    return None
+
+
+def write_batch(batch: DataFrame, out: str, batch_id: int) -> None:
+    """Write one micro-batch's rows once: a batch that already has a complete attempt is skipped."""
+    folder = f"{out}/batch={batch_id}"
+    if _complete_attempt(batch.sparkSession, folder) is None:
+        batch.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+
+
 def batch_writer(out: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that replaces ``out/batch=<id>`` with the batch's rows."""
+    """A ``foreachBatch`` function writing each batch with :func:`write_batch`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        write_batch(batch, out, batch_id)
 
     return write
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All ``batch=<id>`` folders under ``path`` as one table (empty if none was written yet)."""
-    if not path_exists(spark, path):
+def batch_paths(spark: SparkSession, out: str) -> list[tuple[int, str]]:
+    """``(batch id, folder)`` of the first complete attempt of every batch written under ``out``."""
+    found = []
+    for name in list_folders(spark, out, "batch="):
+        attempt = _complete_attempt(spark, f"{out}/{name}")
+        if attempt is not None:
+            found.append((int(name.split("=", 1)[1]), attempt))
+    return sorted(found)
+
+
+def read_paths(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    """The Parquet folders ``paths`` as one table with ``schema`` (empty when there are none)."""
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).drop("batch")
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def read_batches(spark: SparkSession, out: str, schema) -> DataFrame:
+    """All batches written under ``out`` as one table."""
+    return read_paths(spark, [p for _, p in batch_paths(spark, out)], schema)
+
+
+__all__ = ["batch_paths", "batch_writer", "path_exists", "read_batches", "read_paths", "run_query", "write_batch"]

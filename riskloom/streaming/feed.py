@@ -3,8 +3,8 @@
 Sources are folders of Parquet files that land over time (the feed in arrival
 order). Every job keeps its progress in a checkpoint folder, so a stopped job
 restarts where it left off. Outputs written from ``foreachBatch`` go to one
-folder per micro-batch id and replace that folder, so a batch replayed after a
-failure rewrites the same rows instead of adding them twice.
+folder per micro-batch id, and a batch replayed after a failure finds its
+complete output and writes nothing more (see ``riskloom.streaming.common``).
 
 The current account table is kept as a base snapshot plus a log of per-batch
 changes and read by merging the two (latest event per account wins). The
@@ -23,8 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom import schema as S
 from riskloom.operators.aggregates import group_share
 from riskloom.operators.changes import apply_changes
-from riskloom.streaming.common import batch_writer, read_batches, run_query
-from riskloom.workspace import write_table
+from riskloom.streaming.common import batch_paths, batch_writer, read_batches, read_paths, run_query, write_batch
+from riskloom.workspace import path_exists, write_table
 
 EVENT_ORDER = ["event_time", "change_id"]
 
@@ -80,8 +80,11 @@ def read_deduplicated(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_account_table(base: DataFrame, table: str) -> DataFrame:
-    """Write the starting snapshot of the current account table (once, before the stream)."""
-    return write_table(base, f"{table}/base")
+    """Write the starting snapshot of the current account table; a table already started is kept as it is."""
+    path = f"{table}/base"
+    if path_exists(base.sparkSession, f"{path}/_SUCCESS"):
+        return base.sparkSession.read.parquet(path)
+    return write_table(base, path)
 
 
 def _latest_by_account(events: DataFrame) -> DataFrame:
@@ -140,17 +143,27 @@ def default_share_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Run the upsert and, after every batch, rewrite ``share`` from the current table.
+    """Run the upsert and, after every batch, write the share of the current table for that batch.
 
-    The share is recomputed from the merged table, one aggregate per batch.
+    The share is recomputed from the merged table, one aggregate per batch;
+    :func:`read_default_share` returns the one of the latest batch.
     """
 
     def refresh(session: SparkSession, path: str, batch_id: int) -> None:
-        write_table(default_share(current_accounts(session, path)), f"{path}/share")
+        write_batch(default_share(current_accounts(session, path)), f"{path}/share", batch_id)
 
     return upsert_stream(spark, source, table, checkpoint, refresh, files_per_batch, available_now, processing_time)
 
 
+_SHARE_SCHEMA = f"{S.LABEL} bigint, count bigint, ratio double"
+
+
+def read_default_share(spark: SparkSession, table: str) -> DataFrame:
+    """The default share written after the latest batch (empty before the first batch)."""
+    done = batch_paths(spark, f"{table}/share")
+    return read_paths(spark, [done[-1][1]] if done else [], _SHARE_SCHEMA)
+
+
 def default_share(current: DataFrame) -> DataFrame:
     """Share of current rows per default flag, NULL flags left out."""
     flagged = current.where(F.col(S.RAW_LABEL).isNotNull()).select(F.col(S.RAW_LABEL).alias(S.LABEL))
@@ -244,6 +257,7 @@ __all__ = [
     "default_share_stream",
     "hourly_counts_stream",
     "read_deduplicated",
+    "read_default_share",
     "read_hourly_counts",
     "read_watermarked_counts",
     "start_account_table",

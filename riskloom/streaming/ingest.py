@@ -4,8 +4,8 @@ Each micro-batch parses its lines with the batch parser's rules. A file name
 that an earlier batch already read is skipped when it lands again; the names
 read so far live in ``files/batch=<id>`` folders, and a batch only consults
 the folders of earlier batches, so a batch replayed after a restart decides
-exactly as it did the first time. All outputs of a batch replace their own
-``batch=<id>`` folder, so no row is appended twice.
+exactly as it did the first time. A replayed batch whose outputs are complete
+writes nothing again, so no row is appended twice.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom import schema as S
 from riskloom.sources.csv_lines import classify_lines, load_manifest, loaded_rows, quarantined_lines, with_fields
-from riskloom.streaming.common import path_exists, run_query
+from riskloom.streaming.common import batch_paths, read_batches, read_paths, run_query, write_batch
 
-_FILES_SCHEMA = "file_name string, batch bigint"
+_FILES_SCHEMA = "file_name string"
 
 
 def lines_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,11 +31,8 @@ def lines_stream(spark: SparkSession, source: str, files_per_batch: int | None =
 
 
 def _names_read_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
-    path = f"{out}/files"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "file_name string")
-    files = spark.read.schema(_FILES_SCHEMA).parquet(path)
-    return files.where(F.col("batch") < batch_id).select("file_name").distinct()
+    earlier = [p for b, p in batch_paths(spark, f"{out}/files") if b < batch_id]
+    return read_paths(spark, earlier, _FILES_SCHEMA).distinct()
 
 
 def load_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int) -> None:
@@ -51,13 +48,10 @@ def load_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int) -
     )
     parsed = classify_lines(flagged).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        part = f"batch={batch_id}"
-        loaded_rows(parsed).write.mode("overwrite").parquet(f"{out}/accounts/{part}")
-        quarantined_lines(parsed).write.mode("overwrite").parquet(f"{out}/quarantine/{part}")
-        load_manifest(parsed).write.mode("overwrite").parquet(f"{out}/manifest/{part}")
-        parsed.where("is_read").select("file_name").distinct().write.mode("overwrite").parquet(
-            f"{out}/files/{part}"
-        )
+        write_batch(loaded_rows(parsed), f"{out}/accounts", batch_id)
+        write_batch(quarantined_lines(parsed), f"{out}/quarantine", batch_id)
+        write_batch(load_manifest(parsed), f"{out}/manifest", batch_id)
+        write_batch(parsed.where("is_read").select("file_name").distinct(), f"{out}/files", batch_id)
     finally:
         parsed.unpersist()
 
@@ -82,12 +76,6 @@ def ingest_stream(
     return run_query(writer, available_now, processing_time)
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch")
-
-
 _ACCOUNT_COLUMNS = "file_name string, line_no bigint, " + ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in S.SCHEMA.fields
 )
@@ -95,9 +83,9 @@ _ACCOUNT_COLUMNS = "file_name string, line_no bigint, " + ", ".join(
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     """Typed rows appended so far."""
-    return _read(spark, f"{out}/accounts", _ACCOUNT_COLUMNS)
+    return read_batches(spark, f"{out}/accounts", _ACCOUNT_COLUMNS)
 
 
 def read_ingest_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Rejected lines appended so far, with their reasons."""
-    return _read(spark, f"{out}/quarantine", "file_name string, line_no bigint, line string, reason string")
+    return read_batches(spark, f"{out}/quarantine", "file_name string, line_no bigint, line string, reason string")

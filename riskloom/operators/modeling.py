@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
@@ -29,6 +29,14 @@ def frequency_index(df: DataFrame, c: str, out: str) -> DataFrame:
     return counts.withColumn(out, (F.row_number().over(w) - 1).cast("double"))
 
 
+def string_index(df: DataFrame, c: str, out: str) -> DataFrame:
+    """Spark ML's ``StringIndexer`` by descending frequency (ties alphabetical); NULL labels are kept as NULL."""
+    indexer = StringIndexer(inputCol=c, outputCol=out, stringOrderType="frequencyDesc", handleInvalid="keep")
+    model = indexer.fit(df.where(F.col(c).isNotNull()))
+    indexed = model.transform(df)
+    return indexed.withColumn(out, F.when(F.col(c).isNotNull(), F.col(out)))
+
+
 def apply_index(df: DataFrame, c: str, index: DataFrame, out: str, max_categories: int = MAX_CATEGORIES) -> DataFrame:
     """Add ``out`` by looking labels up in a small index table; unlisted labels get NULL.
 

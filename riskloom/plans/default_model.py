@@ -20,6 +20,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,6 +40,7 @@ from riskloom.operators.modeling import (
     random_split,
     score,
 )
+from riskloom.operators.projection import cast_columns
 from riskloom.plans.accounts import prepared
 from riskloom.workspace import mark_complete, output_dir, write_table
 
@@ -62,8 +64,7 @@ def model_rows(acc: DataFrame) -> DataFrame:
     """Model input: banded rows with ``age_group_index``, ``def_pay`` as double, ``split`` and ``fold``."""
     banded = _banded(acc)
     index = frequency_index(banded, "age_group", "age_group_index")
-    rows = apply_index(banded, "age_group", index, "age_group_index")
-    rows = rows.withColumn(S.LABEL, F.col(S.LABEL).cast("double"))
+    rows = cast_columns(apply_index(banded, "age_group", index, "age_group_index"), {S.LABEL: "double"})
     return with_split(rows).select("id", *S.FEATURES, S.LABEL, "split", "fold")
 
 
@@ -309,7 +310,11 @@ SEGMENTS = 5
 
 
 def kmeans_client_segments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """k-means segments of prepared accounts on standardized numeric measures, with size and default rate."""
+    """k-means segments of prepared accounts on standardized numeric measures.
+
+    One row per segment: size, defaults and default rate, mean limit, age and
+    six-month totals, and the silhouette of the whole segmentation.
+    """
     out = output_dir(spark, out, "kmeans_client_segments")
     rows = write_table(prepared(spark, data_dir).select("id", *SEGMENT_FEATURES, S.LABEL), f"{out}/input")
     pipeline = Pipeline(
@@ -322,9 +327,10 @@ def kmeans_client_segments(spark: SparkSession, data_dir: str, out: str | None =
     model = pipeline.fit(rows)
     model.write().save(f"{out}/model")
     mark_complete(spark, out)
+    segmented = model.transform(rows)
+    silhouette = ClusteringEvaluator(featuresCol="scaled", predictionCol="segment").evaluate(segmented)
     return (
-        model.transform(rows)
-        .groupBy(F.col("segment").cast("int").alias("segment"))
+        segmented.groupBy(F.col("segment").cast("int").alias("segment"))
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.col(S.LABEL) == 1).alias("defaults"),
@@ -334,4 +340,5 @@ def kmeans_client_segments(spark: SparkSession, data_dir: str, out: str | None =
             F.avg("total_pay").alias("mean_total_pay"),
         )
         .withColumn("default_rate", F.col("defaults") / F.col("n"))
+        .withColumn("silhouette", F.lit(silhouette))
     )

@@ -215,3 +215,10 @@ def test_chi2_tail_known_values():
     assert chi2_sf_value(0.0, 3) == 1.0
     assert chi2_sf_value(500.0, 10) < 1e-90
     assert chi2_sf_value(1.0, 0) is None
+
+
+def test_string_indexer_agrees_with_frequency_index(spark):
+    df = spark.createDataFrame([(x,) for x in "zzzaabbc"] + [(None,)], "g string")
+    a = {r.g: r.idx for r in modeling.string_index(df, "g", "idx").collect()}
+    b = {r.g: r.idx for r in modeling.apply_index(df, "g", modeling.frequency_index(df, "g", "idx"), "idx").collect()}
+    assert a == b == {"z": 0.0, "a": 1.0, "b": 2.0, "c": 3.0, None: None}

@@ -24,6 +24,9 @@ _APPLIED = f"""applied AS (
   UNION ALL
   SELECT account_id, {_SNAP}, change_id, event_time FROM latest WHERE op <> 'D')"""
 
+# Common table expressions ending in ``applied``, the current account table after the feed.
+APPLIED_CTES = f"{_EVENTS},\n{_LATEST},\n{_APPLIED}"
+
 DEDUP_ACCOUNT_UPDATES_SQL = f"WITH {_EVENTS}\nSELECT * FROM ev"
 
 ACCOUNTS_APPLY_UPDATES_SQL = f"WITH {_EVENTS},\n{_LATEST},\n{_APPLIED}\nSELECT * FROM applied"

@@ -8,17 +8,17 @@ from riskloom.plans.accounts_sql import prepared_cte
 _P = f"WITH {prepared_cte()}"
 
 # round(x, 2) halves away from zero, judged on the double's shortest decimal form.
-_RATIO = "CAST(round(CAST(CAST(count(*) / sum(count(*)) OVER () * 100 AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE)"
+RATIO_SQL = "CAST(round(CAST(CAST(count(*) / sum(count(*)) OVER () * 100 AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE)"
 
 SEX_RATIO_SQL = f"""{_P}
-SELECT CASE WHEN sex = 1 THEN 'male' ELSE 'female' END AS sex, count(*) AS count, {_RATIO} AS ratio
+SELECT CASE WHEN sex = 1 THEN 'male' ELSE 'female' END AS sex, count(*) AS count, {RATIO_SQL} AS ratio
 FROM prepared GROUP BY prepared.sex"""
 
 DEFAULT_RATIO_SQL = f"""{_P}
-SELECT def_pay, count(*) AS count, {_RATIO} AS ratio FROM prepared GROUP BY def_pay"""
+SELECT def_pay, count(*) AS count, {RATIO_SQL} AS ratio FROM prepared GROUP BY def_pay"""
 
 MARRIAGE_RATIO_SQL = f"""{_P}
-SELECT marriage, count(*) AS count, {_RATIO} AS ratio FROM prepared GROUP BY marriage"""
+SELECT marriage, count(*) AS count, {RATIO_SQL} AS ratio FROM prepared GROUP BY marriage"""
 
 ACCOUNTS_PER_EDUCATION_SQL = f"""{_P}
 SELECT education, count(*) AS count FROM prepared GROUP BY education"""

@@ -11,6 +11,8 @@ from riskloom.plans import (
     feed_sql,
     landing,
     landing_sql,
+    default_model,
+    model_sql,
     reports,
     reports_sql,
     scores,
@@ -66,6 +68,12 @@ CASES = [
     (landing.load_account_csv, landing_sql.LOAD_ACCOUNT_CSV_SQL),
     (landing.account_csv_quarantine, landing_sql.ACCOUNT_CSV_QUARANTINE_SQL),
     (landing.csv_load_manifest, landing_sql.CSV_LOAD_MANIFEST_SQL),
+    (default_model.keyed_train_test_split, model_sql.KEYED_TRAIN_TEST_SPLIT_SQL),
+    (default_model.age_group_index, model_sql.AGE_GROUP_INDEX_SQL),
+    (default_model.assemble_features, model_sql.ASSEMBLE_FEATURES_SQL),
+    (default_model.logistic_fit_pay_sep_late, model_sql.LOGISTIC_FIT_PAY_SEP_LATE_SQL),
+    (default_model.score_accounts_single_feature, model_sql.SCORE_ACCOUNTS_SINGLE_FEATURE_SQL),
+    (default_model.cross_validate_auc, model_sql.CROSS_VALIDATE_AUC_SQL),
 ]
 
 

@@ -16,9 +16,10 @@ does not depend on partitioning; only the work split depends on the cut points.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,6 +38,23 @@ def score_counts(df: DataFrame, label: str, score: str, group: Sequence[str] = (
     )
 
 
+def cuts_below(cuts: str, value: Column, n_cuts: int) -> Column:
+    """Number of entries of the sorted array column ``cuts`` (length ``n_cuts``) below ``value``.
+
+    Short arrays are scanned. Longer ones are searched in two levels: the last
+    cut of every block of about sqrt(n) cuts finds the block, then that block is
+    scanned, so a row costs about 2*sqrt(n) comparisons instead of n.
+    """
+    if n_cuts <= 64:
+        return F.size(F.filter(cuts, lambda c: c < value))
+    step = math.isqrt(n_cuts - 1) + 1
+    full = n_cuts // step
+    block_ends = F.transform(F.sequence(F.lit(1), F.lit(full)), lambda i: F.element_at(cuts, i * step))
+    k = F.size(F.filter(block_ends, lambda c: c < value))
+    block = F.slice(cuts, k * step + 1, step)
+    return k * step + F.size(F.filter(block, lambda c: c < value))
+
+
 def _with_bucket(sc: DataFrame, group: list[str], buckets: int, accuracy: int) -> DataFrame:
     """Tag each distinct score with an ordered range id ``_k`` (higher id = higher scores)."""
     if buckets <= 1:
@@ -48,7 +66,7 @@ def _with_bucket(sc: DataFrame, group: list[str], buckets: int, accuracy: int) -
         tagged = sc.join(bounds, group)
     else:
         tagged = sc.withColumn("_b", sc.agg(cuts).scalar())
-    k = F.size(F.filter("_b", lambda x: x < F.col("threshold")))
+    k = cuts_below("_b", F.col("threshold"), len(probs))
     return tagged.withColumn("_k", k).drop("_b")
 
 

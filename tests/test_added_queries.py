@@ -31,3 +31,12 @@ def test_calibration_deciles_cover_each_model(spark, sf01):
         per_model[r.model_name] = per_model.get(r.model_name, 0) + r.n
     counts = {r.model_name: r["count"] for r in scores.labelled(spark, sf01).groupBy("model_name").count().collect()}
     assert per_model == counts
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_binned_auc_within_tolerance_of_exact(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    exact = {r.model_name: r for r in scores.roc_auc(spark, data_dir).collect()}
+    for r in scores.roc_auc_binned(spark, data_dir).collect():
+        assert (r.n_pos, r.n_neg) == (exact[r.model_name].n_pos, exact[r.model_name].n_neg)
+        assert abs(r.auc_approx - exact[r.model_name].auc) < 0.005

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators import curves
 
@@ -123,3 +124,13 @@ def test_no_python_worker_in_curve_plans(spark):
     df = _df(spark, _rows(TEN_ROWS))
     plan = curves.roc_curve(df, group=["model_name"])._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("n", [1, 5, 64, 65, 100, 999])
+def test_two_level_cut_search_matches_a_scan(spark, n):
+    rnd = random.Random(n)
+    cuts = sorted(round(rnd.random(), 2) for _ in range(n))
+    values = [rnd.random() for _ in range(50)] + cuts[:5] + [-1.0, 2.0]
+    df = spark.createDataFrame([(v, cuts) for v in values], "v double, cuts array<double>")
+    got = [r.k for r in df.select(curves.cuts_below("cuts", F.col("v"), n).alias("k")).collect()]
+    assert got == [sum(1 for c in cuts if c < v) for v in values]

@@ -68,7 +68,9 @@ def current_prepared_accounts(spark: SparkSession, data_dir: str, out: str | Non
 
 
 def account_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return change_history(updates(spark, data_dir)).select(
+    """Validity intervals of every account version; only the columns it reports are shuffled."""
+    needed = ["change_id", "account_id", "op", "event_time", "limit_bal", S.RAW_LABEL]
+    return change_history(updates(spark, data_dir).select(*needed)).select(
         "account_id",
         "change_id",
         "op",
@@ -88,8 +90,12 @@ def accounts_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_O
 
 
 def late_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per UTC event date: distinct events, events over an hour late, and the worst delay in seconds."""
-    events = distinct_events(updates(spark, data_dir)).select("event_time", "ingest_time")
+    """Per UTC event date: distinct events, events over an hour late, and the worst delay in seconds.
+
+    Copies of an event are identical, so deduplicating the three columns it
+    needs gives the same events as whole rows, with a far narrower shuffle.
+    """
+    events = distinct_events(updates(spark, data_dir).select("change_id", "event_time", "ingest_time"))
     lag_us = F.unix_micros("ingest_time") - F.unix_micros("event_time")
     return events.groupBy(utc_date("event_time").alias("event_date")).agg(
         F.count(F.lit(1)).alias("n_events"),

@@ -153,6 +153,7 @@ def hourly_counts_stream(
     """
     per_key = (
         feed_stream(spark, source, files_per_batch)
+        .select("change_id", "account_id", "event_time")
         .dropDuplicates(["change_id"])
         .groupBy(F.window("event_time", "1 hour").alias("w"), "account_id")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -194,6 +195,7 @@ def watermarked_counts_stream(
     """
     counts = (
         feed_stream(spark, source, files_per_batch)
+        .select("change_id", "event_time")
         .withWatermark("event_time", delay)
         .dropDuplicatesWithinWatermark(["change_id"])
         .groupBy(F.window("event_time", "1 hour").alias("w"))

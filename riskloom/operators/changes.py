@@ -99,7 +99,7 @@ def next_in_order(
     row of a bucket takes the first time of the key's next non-empty bucket from
     a per-(key, bucket) table, which stays small even for the busiest key.
     Input already bucketed by :func:`time_bucketed` is used as it is, so the
-    window, the per-bucket table and any dedup before them share one shuffle.
+    window and the per-bucket table share its shuffle.
     """
     rows = df if "_tb" in df.columns else time_bucketed(df, key, ts, bucket_seconds)
     w = Window.partitionBy(key, "_tb").orderBy(ts, tiebreak)
@@ -126,12 +126,13 @@ def change_history(
 ) -> DataFrame:
     """Validity intervals of each upsert: ``valid_from`` its time, ``valid_to`` the next event's time.
 
-    Redelivered copies share key and event time, hence a time bucket, so they
-    are removed inside the (key, bucket) partitioning the window needs: one
-    shuffle of the feed in all. A delete gives no row but ends the version
-    before it; ``is_current`` marks versions with no later event.
+    Redelivered copies are removed first, with map-side partial aggregation,
+    so even an event delivered a huge number of times reaches the shuffle as
+    one row per task; the distinct events are then partitioned by (key, time
+    bucket) for the window. A delete gives no row but ends the version before
+    it; ``is_current`` marks versions with no later event.
     """
-    events = time_bucketed(feed, key, event_time, bucket_seconds).distinct()
+    events = time_bucketed(feed.distinct(), key, event_time, bucket_seconds)
     nxt = next_in_order(events, key, event_time, event_id, "valid_to", bucket_seconds)
     return (
         nxt.where(F.col(op) != F.lit(delete_op))

@@ -32,6 +32,9 @@ from riskloom.workspace import path_exists, write_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Plain constants: the processor is shipped to Python workers by value and must not import this package.
+_FLAG = S.RAW_LABEL
+_OUT = S.LABEL
 _STATE = "event_time timestamp, change_id bigint, flags array<bigint>"
 _DELTAS = f"{S.LABEL} bigint, delta bigint"
 _TOTALS = f"{S.LABEL} bigint, count bigint"
@@ -56,13 +59,13 @@ class FlagContribution(StatefulProcessor):
         if stored is not None and stored[0] is not None:
             if (pd.Timestamp(latest["event_time"]), int(latest["change_id"])) <= (pd.Timestamp(stored[0]), int(stored[1])):
                 return iter([])
-        flag = latest[S.RAW_LABEL]
+        flag = latest[_FLAG]
         new_flags = [] if latest["op"] == "D" or pd.isna(flag) else [int(flag)]
         self.state.update((latest["event_time"].to_pydatetime(), int(latest["change_id"]), new_flags))
         deltas = [(f, -1) for f in old_flags] + [(f, 1) for f in new_flags]
         if not deltas:
             return iter([])
-        return iter([pd.DataFrame(deltas, columns=[S.LABEL, "delta"])])
+        return iter([pd.DataFrame(deltas, columns=[_OUT, "delta"])])
 
     def close(self) -> None:
         pass

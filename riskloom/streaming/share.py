@@ -54,7 +54,7 @@ class FlagContribution(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         events = pd.concat(list(rows), ignore_index=True)
         latest = events.sort_values(["event_time", "change_id"]).iloc[-1]
-        stored = self.state.get() if self.state.exists() else None
+        stored = self.state.get()
         old_flags = list(stored[2]) if stored is not None and stored[2] is not None else []
         if stored is not None and stored[0] is not None:
             if (pd.Timestamp(latest["event_time"]), int(latest["change_id"])) <= (pd.Timestamp(stored[0]), int(stored[1])):

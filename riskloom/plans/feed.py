@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom import schema as S
 from riskloom.functions import seconds_between, utc_date, utc_month
-from riskloom.operators.aggregates import approx_distinct_by_group
+from riskloom.operators.aggregates import approx_distinct_by_group, group_rate
 from riskloom.operators.changes import apply_changes, change_history, distinct_events, state_as_of
 from riskloom.operators.ranking import top_k
 from riskloom.plans.accounts import prepare_accounts, raw_accounts
@@ -121,3 +121,15 @@ def approx_distinct_updated_accounts(spark: SparkSession, data_dir: str) -> Data
     feed = updates(spark, data_dir).select("account_id", "event_time")
     est = approx_distinct_by_group(feed.withColumn("month", utc_month("event_time")), "month", "account_id", 0.01)
     return est.withColumnRenamed("estimated_distinct", "estimated_accounts")
+
+
+def current_default_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate per age band of the current accounts after the feed, the NULL band included.
+
+    The same report as over the export, run on live data: the feed is merged
+    into the export, the result is cleaned and banded, and rates are counted
+    in one aggregate.
+    """
+    cur = current_accounts_of(raw_accounts(spark, data_dir), updates(spark, data_dir))
+    acc = prepare_accounts(cur.select("account_id", *S.SNAPSHOT_COLUMNS))
+    return group_rate(acc, "age_group", S.LABEL)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from riskloom import schema as S
 from riskloom.plans.accounts_sql import prepared_cte
+from riskloom.plans.reports_sql import RATE_SQL
 
 _SNAP = ", ".join(S.SNAPSHOT_COLUMNS)
 
@@ -65,3 +66,10 @@ t AS (SELECT count(*) AS total FROM ev),
 r AS (SELECT CAST(row_number() OVER (ORDER BY n_changes DESC, account_id) AS INTEGER) AS rank,
              account_id, n_changes, n_changes / total AS share FROM c, t)
 SELECT * FROM r WHERE rank <= 20"""
+
+CURRENT_DEFAULT_RATE_BY_AGE_BAND_SQL = f"""WITH {_EVENTS},
+{_LATEST},
+{_APPLIED},
+cur AS (SELECT account_id AS id, {_SNAP} FROM applied),
+{prepared_cte("cur")}
+SELECT age_group, {RATE_SQL} FROM prepared GROUP BY age_group"""

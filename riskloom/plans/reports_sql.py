@@ -72,14 +72,14 @@ BILL_PAY_BY_AGE_WIDE_SQL = f"""{_P}
 SELECT age_group, sum(total_bill) AS total_bill, sum(total_pay) AS total_pay
 FROM prepared WHERE age_group IS NOT NULL GROUP BY age_group"""
 
-_RATE = "count(*) AS n, count(*) FILTER (WHERE def_pay = 1) AS defaults, count(*) FILTER (WHERE def_pay = 1) / count(*) AS default_rate"
+RATE_SQL = "count(*) AS n, count(*) FILTER (WHERE def_pay = 1) AS defaults, count(*) FILTER (WHERE def_pay = 1) / count(*) AS default_rate"
 
-DEFAULT_RATE_BY_AGE_BAND_SQL = f"{_P}\nSELECT age_group, {_RATE} FROM prepared GROUP BY age_group"
+DEFAULT_RATE_BY_AGE_BAND_SQL = f"{_P}\nSELECT age_group, {RATE_SQL} FROM prepared GROUP BY age_group"
 
-DEFAULT_RATE_BY_REPAYMENT_STATUS_SQL = f"{_P}\nSELECT pay_sep, {_RATE} FROM prepared GROUP BY pay_sep"
+DEFAULT_RATE_BY_REPAYMENT_STATUS_SQL = f"{_P}\nSELECT pay_sep, {RATE_SQL} FROM prepared GROUP BY pay_sep"
 
 DEFAULT_RATE_BY_EDUCATION_MARRIAGE_SQL = (
-    f"{_P}\nSELECT education, marriage, {_RATE} FROM prepared GROUP BY education, marriage"
+    f"{_P}\nSELECT education, marriage, {RATE_SQL} FROM prepared GROUP BY education, marriage"
 )
 
 MONTHLY_HISTORY_LONG_SQL = f"{_P}\n" + "\nUNION ALL ".join(

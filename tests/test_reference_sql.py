@@ -74,6 +74,7 @@ CASES = [
     (default_model.logistic_fit_pay_sep_late, model_sql.LOGISTIC_FIT_PAY_SEP_LATE_SQL),
     (default_model.score_accounts_single_feature, model_sql.SCORE_ACCOUNTS_SINGLE_FEATURE_SQL),
     (default_model.cross_validate_auc, model_sql.CROSS_VALIDATE_AUC_SQL),
+    (feed.current_default_rate_by_age_band, feed_sql.CURRENT_DEFAULT_RATE_BY_AGE_BAND_SQL),
 ]
 
 

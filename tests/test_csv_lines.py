@@ -131,3 +131,8 @@ def test_edge_lines(spark):
     reasons = {r.line_no: r.reason for r in quarantined_lines(parse_landed_lines(df)).collect() if r.file_name == "f1.csv"}
     assert reasons == {6: "bad_value", 7: "field_count", 8: "field_count", 9: "missing_id", 10: "bad_value",
                        11: "bad_value", 12: "bad_value", 14: "bad_value"}
+
+
+def test_unreadable_input_raises(spark, tmp_path):
+    with pytest.raises(Exception, match="(?i)path|not exist|not found"):
+        landing.load_account_csv(spark, str(tmp_path / "nowhere"), out=str(tmp_path / "out"))

@@ -52,28 +52,42 @@ def map_units(rows: DataFrame, work: Callable[[pa.Table, bool], pa.Table | None]
     return rows.repartition(*UNIT).sortWithinPartitions(*UNIT).mapInArrow(run, schema)
 
 
-def complete_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
-    """The rows of each group as one table, from batches sorted by the integer columns ``keys``."""
+def _changes(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """Rows at which a new group starts, the first row left out."""
+    columns = [table.column(k).to_numpy() for k in keys]
+    return np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns])) + 1
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Tables of many groups each, none of them cut, from batches sorted by the integer columns ``keys``."""
     held: list[pa.Table] = []
-    last: tuple | None = None
     for batch in batches:
         if not batch.num_rows:
             continue
         table = pa.Table.from_batches([batch])
-        columns = [table.column(k).to_numpy() for k in keys]
-        changes = np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns])) + 1
-        cuts = [0, *changes.tolist(), table.num_rows]
-        for a, b in zip(cuts, cuts[1:]):
-            name = tuple(c[a] for c in columns)
-            if held and name != last:
-                yield pa.concat_tables(held)
-                held = []
-            held.append(table.slice(a, b - a))
-            last = name
+        if held and all(held[-1].column(k)[-1] == table.column(k)[0] for k in keys):
+            first = int(next(iter(_changes(table, keys)), table.num_rows))
+            held.append(table.slice(0, first))
+            table = table.slice(first)
+            if not table.num_rows:
+                continue
+        if held:
+            yield pa.concat_tables(held)
+        last = int(next(iter(_changes(table, keys)[::-1]), 0))
+        if last:
+            yield table.slice(0, last)
+        held = [table.slice(last)]
     if held:
         yield pa.concat_tables(held)
 
 
+def complete_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """The rows of each group as one table, from batches sorted by the integer columns ``keys``."""
+    for table in whole_groups(batches, keys):
+        cuts = [0, *_changes(table, keys).tolist(), table.num_rows]
+        yield from (table.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 def local_roots(linked: np.ndarray) -> np.ndarray:
     """For a symmetric boolean matrix, the smallest row reachable from each row."""
     roots = np.arange(len(linked))

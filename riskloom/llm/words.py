@@ -18,16 +18,21 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (runs without ASCII white space) of ``texts`` in order, and each text's end in them, after a leading 0. NULL has no words."""
+    """Hashes of all words (runs without ASCII white space) of ``texts`` in order, and each text's end in them, after a leading 0.
+
+    NULL has no words. The lowest six bits of a hash hold the word's length, up to 63.
+    """
     pieces = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     coded = pieces.flatten().dictionary_encode()
     distinct = np.array(coded.dictionary.to_pylist(), dtype=object)
     codes = coded.indices.to_numpy(zero_copy_only=False)
+    lengths = np.fromiter(map(len, distinct), np.uint64, len(distinct))
     hashes = pd.util.hash_array(distinct, categorize=False).astype(np.uint64) if len(distinct) else np.zeros(0, np.uint64)
-    filled = np.array([bool(w) for w in distinct], bool)[codes] if len(codes) else np.zeros(0, bool)
+    hashes = hashes & ~np.uint64(63) | np.minimum(lengths, np.uint64(63))
+    filled = (lengths > 0)[codes]
     offsets = pieces.offsets.to_numpy()
     ends = np.concatenate([[0], np.cumsum(filled)])[offsets - offsets[0]]
-    return hashes[codes][filled] if len(codes) else hashes, ends.astype(np.int64)
+    return hashes[codes][filled], ends.astype(np.int64)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:

@@ -8,8 +8,9 @@ the columns of ``documents``. ``run`` applies them in order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, mixing, quality
+from riskloom.llm import bpe, jaccard_join, mixing, quality, secrets
 from riskloom.sources.tables import read_table
 from riskloom.workspace import run_dir, write_table
 
@@ -19,6 +20,17 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return quality.keep_good(docs)
 
 
+def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    return jaccard_join.drop_near_duplicates(docs)
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, with the secrets in their texts masked and ``n_chars`` brought up to date."""
+    clean = docs.withColumn("text", secrets.redact("text", secrets.fit_secret_model(docs)))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The 5:2:1 mix of the sources; a document can be taken up to three times."""
     return mixing.take_mix(docs)
@@ -31,6 +43,8 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", drop_poor_documents),
+    ("near duplicates", one_per_group),
+    ("secrets", redact_secrets),
     ("source mix", mix_by_weight),
     ("token ids", encode),
 ]

@@ -1,6 +1,7 @@
 """The pipeline's stages one after the other: what each one drops, changes and keeps."""
 
 import os
+import random
 
 import corpus_pipeline
 from riskloom.llm.bpe import tokenizer_json
@@ -10,15 +11,14 @@ COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigin
 
 
 def words(seed, n=80):
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    return " ".join(letters[(seed * 7 + i) % 26] + letters[i % 26] + letters[(i * i + seed) % 26] for i in range(n))
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(n))
 
 
 def test_stages(spark):
     secret = "0a1b" * 10  # made up for this test
     rows = [(1, words(1)), (2, words(1)), (3, words(1) + " tail"), (4, words(4) + f' token = "{secret}"'), (5, "short"), (6, None), (7, words(7)), (7, words(7)), (None, words(9))]
     docs = spark.createDataFrame([(i, t, "en", f"s{(i or 0) % 3}", len(t or "")) for i, t in rows], COLUMNS)
-    docs.createOrReplaceTempView("raw")
     stages = dict(corpus_pipeline.STAGES)
     good = stages["quality rules"](spark, docs, "")
     assert sorted(r.doc_id or 0 for r in good.collect()) == [0, 1, 2, 3, 4, 7, 7]

@@ -103,7 +103,7 @@ class TagModel:
 
     def tag(self, tokens: list[list[str]]) -> list[int]:
         """Most likely tags of a run of tokens between outside tokens (Viterbi)."""
-        scores = np.array([self.weights[[self.features[f] for f in names if f in self.features]].sum(axis=0) for names in tokens])
+        scores = np.array([sum((self.weights[self.features[f]] for f in names if f in self.features), np.zeros(3)) for names in tokens])
         best, came = scores[0] + self.moves[OUTSIDE], []
         for score in scores[1:]:
             ways = best[:, None] + self.moves
@@ -146,7 +146,7 @@ def train_tags(runs: list[tuple[list[list[str]], list[int]]], steps: int = 200,
             known = [features[n] for n in names if n in features]
             place += [r * shape[1] + i] * len(known)
             which += known
-    place_, which_ = np.array(place), np.array(which)
+    place_, which_ = np.array(place, np.int64), np.array(which, np.int64)
     weights, moves = np.zeros((len(features), 3)), np.zeros((3, 3))
     seen_w, seen_m = np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)
     truth = np.eye(3)[gold]

@@ -9,6 +9,8 @@ interleave of the parts starts as one block, and each refinement orders it by
 the ``STEP`` bytes that stand before each suffix. After k refinements, the
 suffixes in one block have k * ``STEP`` first bytes in common; blocks that
 still hold two suffixes after ``WINDOW_BYTES`` bytes are repeated passages.
+``STEP`` bytes count as one sign of a large alphabet, ordered by 64-bit hashes:
+which suffixes are equal does not depend on the alphabet's order.
 
 Defined cases: texts are UTF-8 bytes, NULL is empty; texts shorter than a
 passage are kept whole; all copies of a repeated text lose their bytes, also
@@ -27,12 +29,12 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.anchors import KNOWN, OPEN, REPORT, Windows, covered, identity, look_up, settle_segments, with_ranges
 from riskloom.llm.groups import whole_groups
-from riskloom.llm.words import scramble
+from riskloom.llm.words import scramble, window_hashes
 from riskloom.sources.tables import read_table
 from riskloom.workspace import run_dir, write_table
 
 WINDOW_BYTES, ANCHOR_BYTES = 200, 24
-STEP = 8
+STEP = 40
 #: Bytes of a shard that are transformed together before merging.
 PART_BYTES = 1 << 20
 
@@ -88,15 +90,15 @@ def _resolve(found: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Transform:
-    """Sorted suffixes of some texts, each followed by ``STEP`` end signs, and the ``STEP`` bytes before every suffix as one number."""
+    """Sorted suffixes of some texts, each followed by ``STEP`` end signs, and the ``STEP`` bytes before every suffix as one sign."""
 
     def __init__(self, texts: list[bytes]):
         end = bytes(STEP)
         self.begin = np.cumsum([0] + [len(t) + STEP for t in texts])[:-1]
-        data = np.frombuffer(b"".join(t + end for t in texts), np.uint8).astype(np.uint64) + np.uint64(1)  # UTF-8 has no byte 255
+        data = _BYTE_SYMBOLS[np.frombuffer(b"".join(t + end for t in texts), np.uint8)]
         for i in range(1, STEP + 1):
             data[np.append(self.begin[1:], len(data)) - i] = 0
-        ahead = sum(np.roll(data, -i) << np.uint64(8 * (STEP - 1 - i)) for i in range(STEP))
+        ahead = window_hashes(np.concatenate([data, data[: STEP - 1]]), STEP)
         rank, step = np.unique(ahead, return_inverse=True)[1].astype(np.int64), STEP
         while step < WINDOW_BYTES + STEP:
             rank, step = np.unique(rank * len(rank) + np.roll(rank, -step), return_inverse=True)[1], step * 2
@@ -109,13 +111,14 @@ def merge_transforms(parts: list[Transform]) -> tuple[np.ndarray, np.ndarray]:
     sizes = [len(p.before) for p in parts]
     part = np.repeat(np.arange(len(parts), dtype=np.int16), sizes)
     _, before = np.unique(np.concatenate([p.before for p in parts]), return_inverse=True)
-    before = before.astype(np.int32)
+    place = np.arange(len(part))
     block = np.zeros(len(part), np.int32)
     for _ in range(0, WINDOW_BYTES, STEP):
         sign = np.empty_like(before)
         sign[np.argsort(part, kind="stable")] = before
-        order = np.argsort(sign, kind="stable")
-        part, block, sign = part[order], block[order], sign[order]
+        ordered = np.sort(sign << 32 | place)  # by sign, then as before
+        order, sign = ordered & 0xFFFFFFFF, ordered >> 32
+        part, block = part[order], block[order]
         block = np.concatenate([[0], np.cumsum((sign[1:] != sign[:-1]) | (block[1:] != block[:-1]), dtype=np.int32)])
     return part, block
 

@@ -55,18 +55,19 @@ def test_equals_brute_force(spark, monkeypatch):
     assert suffix_dedup.drop_repeated_passages(docs.where("false")).count() == 0
 
 
-def test_merged_order_equals_sorting():
+def test_merged_blocks_equal_sorting():
     rng = random.Random(2)
     texts = [t.encode() for t in make_texts(rng, 30)]
     parts = [suffix_dedup.Transform(texts[a : a + 10]) for a in (0, 10, 20)]
     part, block = suffix_dedup.merge_transforms(parts)
     starts: list = [None] * len(part)
     for i, transform in enumerate(parts):
-        whole = b"".join(bytes(x + 1 for x in t) + bytes(8) for t in texts[i * 10 : i * 10 + 10])
+        end = bytes(suffix_dedup.STEP)
+        whole = b"".join(bytes(x + 1 for x in t) + end for t in texts[i * 10 : i * 10 + 10])
         for place, s in zip(np.flatnonzero(part == i), transform.suffixes):
             starts[place] = (whole[s:] + whole)[:200]
-    assert starts == sorted(starts)
     assert [a != b for a, b in zip(starts, starts[1:])] == (np.diff(block) > 0).tolist()
+    assert len(set(starts)) == block[-1] + 1
 
 
 def test_documents(spark, sf001):

@@ -32,6 +32,8 @@ def _gamma_q(a: float, x: float) -> float:
             total += term
             if abs(term) < abs(total) * 1e-16:
                 break
+        else:
+            raise ArithmeticError(f"the series for Q({a}, {x}) does not converge")
         return max(0.0, 1.0 - total * math.exp(log_front))
     tiny = 1e-300
     b = x + 1.0 - a
@@ -48,8 +50,10 @@ def _gamma_q(a: float, x: float) -> float:
         d = 1.0 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < 1e-16:
+        if abs(delta - 1.0) <= 2.3e-16:
             break
+    else:
+        raise ArithmeticError(f"the continued fraction for Q({a}, {x}) does not converge")
     return math.exp(log_front) * h
 
 

@@ -131,7 +131,7 @@ def box_summary(
     )
     v = F.col(value)
     return (
-        vc.join(fences, keys)
+        vc.join(F.broadcast(fences), keys)
         .groupBy(*keys, "n", "q1", "median", "q3")
         .agg(
             F.min(F.when(v >= F.col("_lo"), v)).alias("_wlo"),
@@ -162,14 +162,14 @@ def box_outliers(
 ) -> DataFrame:
     """The input rows strictly outside their group's fences, with ``low_fence`` and ``high_fence``.
 
-    The fence table has one row per group; the optimizer broadcasts it when
-    it is small and shuffles both sides otherwise.
+    Groups are categories such as age bands, so the fence table (one row per
+    group) is broadcast and the rows stay where they are.
     """
     keys = _keys(keys)
     fences = box_fences(df, keys, value, whis).select(*keys, "low_fence", "high_fence")
     rows = df.where(F.col(value).isNotNull() & ~F.isnan(value))
     v = F.col(value)
-    out = rows.join(fences, keys).where((v < F.col("low_fence")) | (v > F.col("high_fence")))
+    out = rows.join(F.broadcast(fences), keys).where((v < F.col("low_fence")) | (v > F.col("high_fence")))
     return out.select(*cols, "low_fence", "high_fence") if cols else out
 
 

@@ -41,12 +41,10 @@ def score_counts(df: DataFrame, label: str, score: str, group: Sequence[str] = (
 def cuts_below(cuts: str, value: Column, n_cuts: int) -> Column:
     """Number of entries of the sorted array column ``cuts`` (length ``n_cuts``) below ``value``.
 
-    Short arrays are scanned. Longer ones are searched in two levels: the last
-    cut of every block of about sqrt(n) cuts finds the block, then that block is
-    scanned, so a row costs about 2*sqrt(n) comparisons instead of n.
+    The array is searched in two levels: the last cut of every block of about
+    sqrt(n) cuts finds the block, then that block is scanned, so a row costs
+    about 2*sqrt(n) comparisons instead of n.
     """
-    if n_cuts <= 64:
-        return F.size(F.filter(cuts, lambda c: c < value))
     step = math.isqrt(n_cuts - 1) + 1
     full = n_cuts // step
     block_ends = F.transform(F.sequence(F.lit(1), F.lit(full)), lambda i: F.element_at(cuts, i * step))
@@ -56,14 +54,18 @@ def cuts_below(cuts: str, value: Column, n_cuts: int) -> Column:
 
 
 def _with_bucket(sc: DataFrame, group: list[str], buckets: int, accuracy: int) -> DataFrame:
-    """Tag each distinct score with an ordered range id ``_k`` (higher id = higher scores)."""
+    """Tag each distinct score with an ordered range id ``_k`` (higher id = higher scores).
+
+    Groups are categories such as models, so the cuts (one row per group) are
+    broadcast; a join on the group would send all scores of a model to one task.
+    """
     if buckets <= 1:
         return sc.withColumn("_k", F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = F.percentile_approx("threshold", probs, accuracy).alias("_b")
     if group:
         bounds = sc.groupBy(*group).agg(cuts)
-        tagged = sc.join(bounds, group)
+        tagged = sc.join(F.broadcast(bounds), group)
     else:
         tagged = sc.withColumn("_b", sc.agg(cuts).scalar())
     k = cuts_below("_b", F.col("threshold"), len(probs))

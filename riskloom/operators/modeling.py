@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import keyed_bucket, positive_probability
 
-# Largest category list an index may hold; indexes are folded into the plan as literals.
-MAX_CATEGORIES = 10_000
-
 
 def frequency_index(df: DataFrame, c: str, out: str) -> DataFrame:
     """``(c, n, out)``: 0-based rank of each non-null label by row count descending, ties by label.
@@ -37,19 +34,12 @@ def string_index(df: DataFrame, c: str, out: str) -> DataFrame:
     return indexed.withColumn(out, F.when(F.col(c).isNotNull(), F.col(out)))
 
 
-def apply_index(df: DataFrame, c: str, index: DataFrame, out: str, max_categories: int = MAX_CATEGORIES) -> DataFrame:
-    """Add ``out`` by looking labels up in a small index table; unlisted labels get NULL.
+def apply_index(df: DataFrame, c: str, index: DataFrame, out: str) -> DataFrame:
+    """Add ``out`` by looking labels up in an index table; unlisted labels get NULL.
 
-    The index is collected (it has one row per category and its size is
-    checked), then applied as a literal map, so the rows are never shuffled.
+    The index has one row per category and is broadcast, so the rows are never shuffled.
     """
-    pairs = index.select(c, out).limit(max_categories + 1).collect()
-    if len(pairs) > max_categories:
-        raise ValueError(f"{c} has more than {max_categories} categories")
-    if not pairs:
-        return df.withColumn(out, F.lit(None).cast("double"))
-    lookup = F.create_map(*[x for p in pairs for x in (F.lit(p[0]), F.lit(float(p[1])))])
-    return df.withColumn(out, F.try_element_at(lookup, F.col(c)))
+    return df.join(F.broadcast(index.select(c, out)), c, "left").select(*df.columns, out)
 
 
 def keyed_split(
@@ -61,9 +51,9 @@ def keyed_split(
 
 
 def random_split(df: DataFrame, weights: Sequence[float], seed: int, out: str = "split") -> DataFrame:
-    """Seeded ``randomSplit`` into 'train' and 'test'; which rows go where depends on layout."""
-    train, test = df.randomSplit(list(weights), seed=seed)
-    return train.withColumn(out, F.lit("train")).unionByName(test.withColumn(out, F.lit("test")))
+    """Seeded random split into 'train' and 'test' by weight, in one pass; which rows go where depends on layout."""
+    train, test = weights
+    return df.withColumn(out, F.when(F.rand(seed) < train / (train + test), F.lit("train")).otherwise(F.lit("test")))
 
 
 def assembler(features: Sequence[str], out: str = "features") -> VectorAssembler:

@@ -40,7 +40,7 @@ from riskloom.operators.modeling import (
     random_split,
     score,
 )
-from riskloom.operators.projection import cast_columns
+from riskloom.operators.projection import cast_columns, select_columns
 from riskloom.plans.accounts import prepared
 from riskloom.workspace import mark_complete, output_dir, write_table
 
@@ -65,7 +65,7 @@ def model_rows(acc: DataFrame) -> DataFrame:
     banded = _banded(acc)
     index = frequency_index(banded, "age_group", "age_group_index")
     rows = cast_columns(apply_index(banded, "age_group", index, "age_group_index"), {S.LABEL: "double"})
-    return with_split(rows).select("id", *S.FEATURES, S.LABEL, "split", "fold")
+    return select_columns(with_split(rows), ["id", *S.FEATURES, S.LABEL, "split", "fold"])
 
 
 def written_model_rows(spark: SparkSession, acc: DataFrame, out: str) -> DataFrame:

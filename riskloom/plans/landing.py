@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.csv_lines import load_manifest, loaded_rows, parse_landed_lines, quarantined_lines
 from riskloom.sources.tables import read_table
-from riskloom.workspace import mark_complete, output_dir, write_table
+from riskloom.workspace import mark_complete, output_dir, run_dir, write_table
 
 
 @dataclass
@@ -30,17 +29,14 @@ def load_lines(
 ) -> LoadedFiles:
     """Parse landed lines once and write the accounts, quarantine and manifest tables under ``out_dir``.
 
-    ``out_dir`` must be a new folder. The parsed lines are kept (memory, then
-    disk) for the three writes so the text is split and typed once; the written
-    tables are what callers read.
+    ``out_dir`` must be a new folder. The parsed lines are written once to the
+    shared folder and the three tables are made from them, so the text is split
+    and typed once and a lost executor costs no second parse.
     """
-    parsed = parse_landed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accounts = write_table(loaded_rows(parsed), f"{out_dir}/{names[0]}")
-        quarantine = write_table(quarantined_lines(parsed), f"{out_dir}/{names[1]}")
-        manifest = write_table(load_manifest(parsed), f"{out_dir}/{names[2]}")
-    finally:
-        parsed.unpersist()
+    parsed = write_table(parse_landed_lines(lines), f"{run_dir(lines.sparkSession, 'parsed_lines')}/parsed")
+    accounts = write_table(loaded_rows(parsed), f"{out_dir}/{names[0]}")
+    quarantine = write_table(quarantined_lines(parsed), f"{out_dir}/{names[1]}")
+    manifest = write_table(load_manifest(parsed), f"{out_dir}/{names[2]}")
     return LoadedFiles(accounts, quarantine, manifest)
 
 

@@ -21,7 +21,7 @@ from riskloom.operators.aggregates import (
     group_share,
     group_sum,
 )
-from riskloom.operators.reshape import join_summaries, melt, order_categories, unpivot_groups
+from riskloom.operators.reshape import melt, order_categories, unpivot_groups
 from riskloom.operators.stats import chi_square_independence
 from riskloom.plans.accounts import prepared
 
@@ -104,11 +104,8 @@ def bill_vs_payment_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bill_pay_by_age_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Billed and paid sums per band side by side, as an inner join of the two grouped sums."""
-    acc = prepared(spark, data_dir)
-    bills = group_sum(acc, "age_group", ["total_bill"])
-    pays = group_sum(acc, "age_group", ["total_pay"])
-    return join_summaries(bills, pays, "age_group")
+    """Billed and paid sums per band side by side, from one aggregate over the banded rows."""
+    return group_sum(_banded(prepared(spark, data_dir)), "age_group", ["total_bill", "total_pay"])
 
 
 def approx_limit_quartiles_by_age(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,7 @@ def score_calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame
     """Per model and score decile: rows, mean score and observed default rate.
 
     Decile cuts come from one ``percentile_approx`` per model (a table with one
-    row per model); a score's decile is 1 plus the number of cuts below it.
+    row per model, broadcast to the scores); a score's decile is 1 plus the number of cuts below it.
     A calibrated model has mean scores close to the observed rates.
     """
     rows = labelled(spark, data_dir)
@@ -134,7 +134,7 @@ def score_calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame
     )
     decile = (F.size(F.filter("_cuts", lambda c: c < F.col("score"))) + 1).cast("int")
     return (
-        rows.join(cuts, "model_name")
+        rows.join(F.broadcast(cuts), "model_name")
         .withColumn("decile", decile)
         .groupBy("model_name", "decile")
         .agg(

@@ -26,12 +26,6 @@ NULL_TOKENS = ["", "na", "nan", "null"]
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Decimal fields: optional minus, digits, optional fraction.
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
-# A comma splits a line when an even number of double quotes precedes it. Java
-# regular expressions allow no unbounded look-behind, so the line is reversed and
-# this look-ahead (an even number of quotes follows) is applied to the reversed text.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
 
 def mark_first_copy(lines: DataFrame) -> DataFrame:
     """Flag ``is_read`` on each file's earliest landed copy.
@@ -58,9 +52,15 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 
 def _split_fields(line: Column) -> Column:
-    body = F.regexp_replace(line, "\r$", "")
-    parts = F.split(F.reverse(body), _COMMA_OUTSIDE_QUOTES, -1)
-    fields = F.reverse(F.transform(parts, lambda p: F.reverse(p)))
+    """Fields of a line: a comma separates where an even number of double quotes precedes it.
+
+    Between quotes, every second stretch of text lies outside them. Commas there
+    become newlines, which a line cannot hold, and the line is split at those.
+    The work grows with the length of the line only.
+    """
+    body = F.regexp_replace(line, "\r\\z", "")
+    stretches = F.transform(F.split(body, '"', -1), lambda s, i: F.when(i % 2 == 0, F.replace(s, F.lit(","), F.lit("\n"))).otherwise(s))
+    fields = F.split(F.array_join(stretches, '"'), "\n", -1)
     return F.transform(fields, lambda x: _unquote(F.trim(x)))
 
 

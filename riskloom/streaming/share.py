@@ -52,8 +52,11 @@ class FlagContribution(StatefulProcessor):
         self.state.update((None, None, flags))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        events = pd.concat(list(rows), ignore_index=True)
-        latest = events.sort_values(["event_time", "change_id"]).iloc[-1]
+        latest = None
+        for chunk in rows:  # only the latest event of the chunks so far is held, however many there are
+            last = chunk.sort_values(["event_time", "change_id"]).iloc[-1]
+            if latest is None or (last["event_time"], last["change_id"]) > (latest["event_time"], latest["change_id"]):
+                latest = last
         stored = self.state.get()
         old_flags = list(stored[2]) if stored is not None and stored[2] is not None else []
         if stored is not None and stored[0] is not None:
@@ -102,12 +105,11 @@ def incremental_share_stream(
 ) -> StreamingQuery:
     """Keep per-flag totals of the current account table under ``table/totals`` as the feed lands.
 
-    Needs :func:`start_share_table` first. The stateful step runs on the
-    RocksDB state store, which this sets for the session when another
-    provider is configured.
+    Needs :func:`start_share_table` first, and a session whose state store
+    provider (``spark.sql.streaming.stateStore.providerClass``) is RocksDB.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+        raise ValueError(f"set spark.sql.streaming.stateStore.providerClass to {ROCKSDB}")
     events = feed_stream(spark, source, files_per_batch).select("account_id", "change_id", "event_time", "op", S.RAW_LABEL)
     initial = spark.read.parquet(f"{table}/start_flags").groupBy("account_id")
     deltas = events.groupBy("account_id").transformWithStateInPandas(

@@ -122,6 +122,8 @@ def test_edge_lines(spark):
         ("f1.csv", 13, good.replace(",24,", ",nUlL,").replace(",3913,", ",7016.0,"), t0),
         ("f1.csv", 14, good.replace(",2,2,1,", ",2.0,2,1,"), t0),
         ("f1.csv", 15, "", t0),
+        ("f1.csv", 16, good + "\r\r", t0),
+        ("f1.csv", 17, good + "," * 100_000, t0),
         ("f1.csv", 2, good, t1),
         ("f2.csv", 2, good.replace("1000000001", "-7"), t1),
         ("f2.csv", 3, good.replace(",0,689,", ',"0,689",'), t1),
@@ -130,7 +132,7 @@ def test_edge_lines(spark):
     _check(spark, df)
     reasons = {r.line_no: r.reason for r in quarantined_lines(parse_landed_lines(df)).collect() if r.file_name == "f1.csv"}
     assert reasons == {6: "bad_value", 7: "field_count", 8: "field_count", 9: "missing_id", 10: "bad_value",
-                       11: "bad_value", 12: "bad_value", 14: "bad_value"}
+                       11: "bad_value", 12: "bad_value", 14: "bad_value", 16: "bad_value", 17: "field_count"}
 
 
 def test_unreadable_input_raises(spark, tmp_path):

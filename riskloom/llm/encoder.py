@@ -20,7 +20,9 @@ from tokenizers import Tokenizer
 #: White space before a space: such texts are not cut into words.
 DOUBLE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
 #: Distinct words remembered per worker before its memory starts afresh.
-MEMORY_WORDS = 1_000_000
+MEMORY_WORDS = 300_000
+#: Texts are encoded in slices of about this many bytes, which bounds a worker's memory.
+SLICE_BYTES = 4 << 20
 JOINED_WORDS = 2_000
 LEADING_SPACE, NOTHING = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
 
@@ -85,9 +87,20 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after the other, and the end of each text in them (a leading 0 included). NULL is empty."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        slices = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(texts)]
+        ids, ends, total = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
+        for a, b in zip(cuts, cuts[1:]):
+            found, until = self._encode_slice(texts.slice(a, b - a))
+            ids.append(found)
+            ends.append(until[1:] + total)
+            total += len(found)
+        return np.concatenate(ids), np.concatenate(ends)
+
+    def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self.index) > MEMORY_WORDS:
             self._forget()
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
         cut = pc.invert(pc.match_substring_regex(texts, DOUBLE_SPACE))
         pieces = pc.split_pattern(pc.if_else(cut, texts, ""), " ")
         counts = np.diff(pieces.offsets.to_numpy())

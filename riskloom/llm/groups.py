@@ -14,14 +14,15 @@ from riskloom.workspace import write_table
 UNIT = ["unit_group", "unit_a", "unit_b"]
 
 
-def pair_units(members: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
+def pair_units(members: DataFrame, group: str, member: str, block_rows: int, listed: DataFrame | None = None) -> DataFrame:
     """Deal groups into units of at most about two blocks, so that any two members of a group meet in exactly one unit.
 
     Adds ``unit_group, unit_a, unit_b`` and the row's own block ``unit_own``.
     A group of up to ``block_rows`` is one unit; in larger groups, members of
     one block meet in unit (a, a) and members of blocks a and b in unit (a, b).
+    Groups are counted in ``listed``, a cheaper table of the same members, if given.
     """
-    large = members.groupBy(F.col(group).alias("unit_group")).count().where(F.col("count") > block_rows)
+    large = (members if listed is None else listed).groupBy(F.col(group).alias("unit_group")).count().where(F.col("count") > block_rows)
     blocks = F.coalesce(F.ceil(F.col("count") / block_rows), F.lit(1)).cast("int")
     placed = (
         members.join(large, F.col(group) == F.col("unit_group"), "left")

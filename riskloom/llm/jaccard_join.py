@@ -131,8 +131,8 @@ def _jaccard(sets: list[np.ndarray]) -> np.ndarray:
     return both / (sizes[:, None] + sizes[None, :] - both)
 
 
-def verified_links(members: DataFrame, similarity: float) -> DataFrame:
-    """Links within clusters by exact similarity; ``members`` has cluster, cls, copies and text."""
+def verified_links(members: DataFrame, listed: DataFrame, similarity: float) -> DataFrame:
+    """Links within clusters by exact similarity; ``members`` has cluster, cls, copies and text, ``listed`` the same rows without text."""
 
     def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +151,7 @@ def verified_links(members: DataFrame, similarity: float) -> DataFrame:
         return link_summary(ids, unit.column("copies").to_numpy(), linked)
 
     grams = members.select("cluster", "cls", "copies", "text").mapInArrow(with_shingles, "cluster bigint, cls bigint, copies bigint, shingles binary")
-    return map_units(pair_units(grams, "cluster", "cls", BLOCK_ROWS), verify, LINK_SCHEMA)
+    return map_units(pair_units(grams, "cluster", "cls", BLOCK_ROWS, listed), verify, LINK_SCHEMA)
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -171,7 +171,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id
     clustered = write_table(clusters.join(classes, "cls").select("cluster", "cls", "copies", "doc", F.col("text_hash").alias("hash")), f"{folder}/clustered")
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     members = texts.join(clustered, F.col("id").eqNullSafe(F.col("doc")) & (F.xxhash64("text") == F.col("hash")))
-    links = write_table(verified_links(members, similarity), f"{folder}/links")
+    links = write_table(verified_links(members, clustered, similarity), f"{folder}/links")
 
     components = connected_components(links.select(F.col("member").alias("a"), F.col("root").alias("b")), f"{folder}/components")
     named = write_table(components.join(classes.select("cls", "order"), F.col("node") == F.col("cls")).select("node", "component", "order"), f"{folder}/named")

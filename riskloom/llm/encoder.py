@@ -20,9 +20,9 @@ from tokenizers import Tokenizer
 #: White space before a space: such texts are not cut into words.
 DOUBLE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
 #: Distinct words remembered per worker before its memory starts afresh.
-MEMORY_WORDS = 300_000
+MEMORY_WORDS = 400_000
 #: Texts are encoded in slices of about this many bytes, which bounds a worker's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 JOINED_WORDS = 2_000
 LEADING_SPACE, NOTHING = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
 
@@ -63,8 +63,8 @@ class WordEncoder:
         odd = [w for w in words if len(w) > self.long_word or self.separator in w]
         ids, sizes = [self.ids], []
         joined = [self.separator.join(plain[i : i + JOINED_WORDS]) for i in range(0, len(plain), JOINED_WORDS)]
-        for text, encoding in zip(joined, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            found = np.array(encoding.ids, np.int32)
+        for text in joined:  # one by one: encodings are many times larger than their ids
+            found = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
             cuts = np.flatnonzero(found == self.separator_id)
             sizes.append(np.diff(cuts, prepend=-1, append=len(found)) - 1)
             ids.append(np.delete(found, cuts))

@@ -24,11 +24,6 @@ def group_count(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     return df.groupBy(*_keys(keys)).agg(F.count(F.lit(1)).alias("count"))
 
 
-def grand_total(df: DataFrame, c: str, alias: str = "total") -> DataFrame:
-    """Ungrouped sum of a column, as a one-row DataFrame."""
-    return df.agg(F.sum(c).alias(alias))
-
-
 def group_share(df: DataFrame, keys: str | Sequence[str], scale: int = 2) -> DataFrame:
     """``count`` per key and ``ratio = round(count / total * 100, scale)``.
 

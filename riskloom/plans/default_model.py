@@ -11,7 +11,7 @@ whole cleaning plan.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -42,6 +42,7 @@ from riskloom.operators.modeling import (
 )
 from riskloom.operators.projection import cast_columns, select_columns
 from riskloom.plans.accounts import prepared
+from riskloom.plans.feed import current_prepared
 from riskloom.workspace import mark_complete, output_dir, write_table
 
 FOLDS = 3
@@ -147,6 +148,38 @@ def default_model_test_scores(spark: SparkSession, data_dir: str, out: str | Non
     return scored
 
 
+def score_accounts(acc: DataFrame, model: PipelineModel, index: DataFrame) -> DataFrame:
+    """``id, score`` per prepared row: the model's probability of default.
+
+    ``index`` holds the age bands as the model learned them. Rows without a
+    band, or with one it does not list, stay and have a NULL score.
+    """
+    rows = apply_index(acc, "age_group", index, "age_group_index")
+    rows = rows.withColumn("_listed", F.col("age_group_index").isNotNull()).fillna(0.0, ["age_group_index"])
+    return score(model, rows).select("id", F.when(F.col("_listed"), F.col("score")).alias("score"))
+
+
+def score_current_accounts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Chance of default of every current account after the change feed.
+
+    The model is fitted once on the export's training rows and saved with its
+    age-band index; scoring reads both back, so later runs can score without
+    fitting. The scored table goes to a new run under ``out``.
+    """
+    out = output_dir(spark, out, "score_current_accounts")
+    acc = prepared(spark, data_dir)
+    index = write_table(frequency_index(_banded(acc), "age_group", "age_group_index"), f"{out}/age_group_index")
+    train, _ = _train_test(written_model_rows(spark, acc, out))
+    try:
+        fit_default_model(train).write().save(f"{out}/model")
+    finally:
+        train.unpersist()
+    model = PipelineModel.load(f"{out}/model")
+    scored = write_table(score_accounts(current_prepared(spark, data_dir), model, index), f"{out}/scores")
+    mark_complete(spark, out)
+    return scored
+
+
 def default_model_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC (thinned) and precision-recall curves of the default model on its holdout rows.
 

@@ -44,6 +44,12 @@ def current_accounts_of(base: DataFrame, feed: DataFrame) -> DataFrame:
     return apply_changes(base, feed, S.SNAPSHOT_COLUMNS, base_key="id", key="account_id")
 
 
+def current_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared accounts of the current state after the feed, as a lazy plan."""
+    cur = current_accounts_of(raw_accounts(spark, data_dir), updates(spark, data_dir))
+    return prepare_accounts(cur.select("account_id", *S.SNAPSHOT_COLUMNS))
+
+
 # --- queries -------------------------------------------------------------------
 
 
@@ -62,9 +68,8 @@ def accounts_apply_updates(spark: SparkSession, data_dir: str, out: str | None =
 
 def current_prepared_accounts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Prepared accounts built from the current state after the feed; written, then returned."""
-    cur = current_accounts_of(raw_accounts(spark, data_dir), updates(spark, data_dir))
-    shaped = cur.select("account_id", *S.SNAPSHOT_COLUMNS)
-    return write_output(spark, prepare_accounts(shaped), out, "current_prepared_accounts", "current_prepared_accounts")
+    current = current_prepared(spark, data_dir)
+    return write_output(spark, current, out, "current_prepared_accounts", "current_prepared_accounts")
 
 
 def account_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +135,4 @@ def current_default_rate_by_age_band(spark: SparkSession, data_dir: str) -> Data
     into the export, the result is cleaned and banded, and rates are counted
     in one aggregate.
     """
-    cur = current_accounts_of(raw_accounts(spark, data_dir), updates(spark, data_dir))
-    acc = prepare_accounts(cur.select("account_id", *S.SNAPSHOT_COLUMNS))
-    return group_rate(acc, "age_group", S.LABEL)
+    return group_rate(current_prepared(spark, data_dir), "age_group", S.LABEL)

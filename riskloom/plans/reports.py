@@ -6,7 +6,9 @@ accounts DataFrame so the batch job can run them on its own loaded rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom import schema as S
@@ -221,3 +223,25 @@ def default_rate_by_limit_decile(spark: SparkSession, data_dir: str) -> DataFram
         )
         .withColumn("default_rate", F.col("defaults") / F.col("n"))
     )
+
+
+def repayment_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prepared rows move between repayment statuses from each month to the next.
+
+    The five moves of a row are counted in one aggregate; shares are taken over
+    the grouped table, which has one row per month and pair of status codes.
+    """
+    moves = F.array(
+        *[
+            F.struct(
+                F.lit(month).alias("from_month"),
+                F.col(f"pay_{month}").alias("from_status"),
+                F.col(f"pay_{after}").alias("to_status"),
+            )
+            for month, after in pairwise(reversed(S.MONTHS))
+        ]
+    )
+    stacked = prepared(spark, data_dir).select(F.inline(moves))
+    counts = stacked.groupBy("from_month", "from_status", "to_status").agg(F.count(F.lit(1)).alias("n"))
+    started = F.sum("n").over(Window.partitionBy("from_month", "from_status"))
+    return counts.withColumn("share", F.col("n") / started)

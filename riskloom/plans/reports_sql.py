@@ -95,3 +95,14 @@ BILL_PAY_BY_MONTH_SQL = f"{_P}\n" + "\nUNION ALL ".join(
     f"FROM prepared HAVING count(*) > 0"
     for i, m in enumerate(S.MONTHS, start=1)
 )
+
+_MOVES = " UNION ALL ".join(
+    f"SELECT '{month}' AS from_month, pay_{month} AS from_status, pay_{after} AS to_status FROM prepared"
+    for month, after in zip(S.MONTHS[1:], S.MONTHS)
+)
+
+REPAYMENT_ROLL_RATES_SQL = f"""{_P},
+moves AS ({_MOVES})
+SELECT from_month, from_status, to_status, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_month, from_status) AS share
+FROM moves GROUP BY from_month, from_status, to_status"""

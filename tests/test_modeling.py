@@ -1,15 +1,19 @@
 """Model fitting, validation and scoring against closed forms and an independent solve."""
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from riskloom import schema as S
 from riskloom.operators import modeling
 from riskloom.plans import default_model
 from riskloom.plans.accounts import prepared
+from riskloom.plans.feed import current_prepared, updates
 
 
 def _rank_auc(score, label):
@@ -56,6 +60,11 @@ def test_default_model_matches_newton_solve(spark, sf01):
     zt = np.c_[np.ones(len(test)), (test[S.FEATURES].to_numpy(float) - mu) / sd]
     pt = 1 / (1 + np.exp(-zt @ w))
     yt = test[S.LABEL].to_numpy()
+    scored = default_model.default_model_test_scores(spark, sf01).toPandas()
+    assert sorted(scored.id) == sorted(test.id)
+    exact = np.array(sorted(zip(test.id, pt)))[:, 1]
+    found = np.array(sorted(zip(scored.id, scored.score)))[:, 1]
+    assert np.all(np.abs(found - exact) <= np.maximum(0.005 * exact, 1e-4))
     report = default_model.default_model_report(spark, sf01).first()
     assert (report.n_train, report.n_test) == (len(train), len(test))
     assert report.accuracy == pytest.approx(((pt > 0.5) == yt).mean(), abs=0.005)
@@ -80,3 +89,24 @@ def test_feature_table_order(spark):
     df = spark.createDataFrame([(7, 1.0, 2.0, 3.0)], "id bigint, a double, b double, c double")
     got = [(r.position, r.feature, r.value) for r in modeling.feature_table(df, "id", ["c", "a", "b"]).orderBy("position").collect()]
     assert got == [(0, "c", 3.0), (1, "a", 1.0), (2, "b", 2.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_current_accounts_are_scored_by_the_saved_model(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    current = current_prepared(spark, data_dir)
+    scored = default_model.score_current_accounts(spark, data_dir)
+    assert scored.columns == ["id", "score"]
+    assert scored.groupBy("id").count().exceptAll(current.groupBy("id").count()).isEmpty()
+    assert scored.count() == current.count()
+    assert scored.where("score IS NULL").count() == current.where("age_group IS NULL").count()
+    assert scored.where("score < 0 OR score > 1").isEmpty()
+
+
+def test_accounts_without_changes_keep_their_holdout_scores(spark, sf01):
+    unchanged = default_model.default_model_test_scores(spark, sf01).join(
+        updates(spark, sf01), F.col("id") == F.col("account_id"), "left_anti"
+    )
+    before = {(r.id, round(r.score, 9)) for r in unchanged.collect()}
+    after = {(r.id, round(r.score, 9)) for r in default_model.score_current_accounts(spark, sf01).dropna().collect()}
+    assert before and before <= after

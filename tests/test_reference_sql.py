@@ -46,6 +46,7 @@ CASES = [
     (reports.default_rate_by_education_marriage, reports_sql.DEFAULT_RATE_BY_EDUCATION_MARRIAGE_SQL),
     (reports.monthly_history_long, reports_sql.MONTHLY_HISTORY_LONG_SQL),
     (reports.bill_pay_by_month, reports_sql.BILL_PAY_BY_MONTH_SQL),
+    (reports.repayment_roll_rates, reports_sql.REPAYMENT_ROLL_RATES_SQL),
     (scores.latest_model_scores, scores_sql.LATEST_MODEL_SCORES_SQL),
     (scores.labelled_scores, scores_sql.LABELLED_SCORES_SQL),
     (scores.threshold_counts, scores_sql.THRESHOLD_COUNTS_SQL),

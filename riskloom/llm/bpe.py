@@ -16,9 +16,11 @@ by default. Repeated rows are encoded alike; an empty table gives an empty resul
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -107,17 +109,28 @@ def encode_text(text: str | Column, tokenizer: str) -> Column:
     return encode(text)
 
 
+@cache
+def _decoding(tokenizer: str) -> tuple[Tokenizer, pa.Array]:
+    """The tokenizer and the text of each of its ids, loaded once per worker."""
+    coder = load_tokenizer(tokenizer)
+    texts = {i: t for t, i in coder.get_vocab(with_added_tokens=True).items()}
+    return coder, pa.array([texts.get(i) for i in range(max(texts) + 1)], pa.large_string())
+
+
 def decode_ids(ids: str | Column, tokenizer: str) -> Column:
-    """Text column from an array column of ids, special tokens included."""
+    """Text column from an array column of ids, special tokens included.
+
+    A tokenizer without a decoder puts a space between tokens; that is done with array operations.
+    """
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        coder = load_tokenizer(tokenizer)
-        rows = [row or [] for row in arrays.to_pylist()]
-        if coder.decoder is None:
-            token = {i: t for t, i in coder.get_vocab(with_added_tokens=True).items()}
-            return pa.array([" ".join(map(token.__getitem__, row)) for row in rows], pa.string())
-        return pa.array(coder.decode_batch(rows, skip_special_tokens=False), pa.string())
+        coder, texts = _decoding(tokenizer)
+        if coder.decoder is not None:
+            return pa.array(coder.decode_batch([row or [] for row in arrays.to_pylist()], skip_special_tokens=False), pa.string())
+        sizes = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False)
+        ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(ends, texts.take(arrays.flatten())), pa.scalar(" ", pa.large_string())).cast(pa.string())
 
     return decode(ids)
 

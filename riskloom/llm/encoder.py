@@ -11,6 +11,7 @@ token.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,10 @@ DOUBLE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
 MEMORY_WORDS = 400_000
 #: Texts are encoded in slices of about this many bytes, which bounds a worker's memory.
 SLICE_BYTES = 2 << 20
-JOINED_WORDS = 2_000
+#: New words are encoded so many at a time.
+JOINED_WORDS = 200
+#: Symbols that can stand between words; the first one is taken that is a token of its own.
+MARKS = (" §", " ©", " |", " #")
 LEADING_SPACE, NOTHING = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
 
 _workers: dict[str, "WordEncoder"] = {}
@@ -44,6 +48,8 @@ class WordEncoder:
         self.tokenizer = load_tokenizer(data)
         special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip or t.single_word)]
         self.separator_id, self.separator = special[0]
+        marks = [(i.ids[0], m) for m in MARKS if len(i := self.tokenizer.encode(m, add_special_tokens=False)) == 1]
+        self.mark_id, self.mark = marks[0] if marks else special[0]
         self.encode_long, self.long_word = encode_long, long_word
         self._forget()
 
@@ -57,33 +63,53 @@ class WordEncoder:
             return self.encode_long(self.tokenizer, text)
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _encode_joined(self, words: list[str], separator: str, separator_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``words``, and how many each has, from one call with ``separator`` after every word."""
+        text = separator.join([*words, ""])
+        # encode_batch_fast leaves out the tokens' places in the text
+        found = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        cuts = np.flatnonzero(found == separator_id)
+        if len(cuts) == len(words):
+            return np.delete(found, cuts), np.diff(cuts, prepend=-1) - 1
+        each = [self._encode_whole(w) for w in words]  # a word holds the separator's id itself
+        return np.array([i for ids in each for i in ids], np.int32), np.array([len(ids) for ids in each])
+
     def _learn(self, words: list[str]) -> None:
-        """Encode new words, many at a time with a special token between them."""
-        plain = [w for w in words if len(w) <= self.long_word and self.separator not in w]
-        odd = [w for w in words if len(w) > self.long_word or self.separator in w]
+        """Encode new words, many at a time.
+
+        A symbol stands between words that start with a space and end without
+        one, as neighbours in a text do; the others are kept apart by a special
+        token, which takes the tokenizer longer.
+        """
+        long = [w for w in words if len(w) > self.long_word]
+        short = [w for w in words if len(w) <= self.long_word]
+        inner = [w for w in short if w[:1] == " " and not w[-1].isspace()]
+        outer = [w for w in short if w[:1] != " " or w[-1].isspace()]
         ids, sizes = [self.ids], []
-        joined = [self.separator.join(plain[i : i + JOINED_WORDS]) for i in range(0, len(plain), JOINED_WORDS)]
-        for text in joined:  # one by one: encodings are many times larger than their ids
-            found = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
-            cuts = np.flatnonzero(found == self.separator_id)
-            sizes.append(np.diff(cuts, prepend=-1, append=len(found)) - 1)
-            ids.append(np.delete(found, cuts))
-        for word in odd:
+        for part, separator, separator_id in ((inner, self.mark, self.mark_id), (outer, self.separator, self.separator_id)):
+            for i in range(0, len(part), JOINED_WORDS):
+                found, counts = self._encode_joined(part[i : i + JOINED_WORDS], separator, separator_id)
+                ids.append(found)
+                sizes.append(counts)
+        for word in long:
             found = np.array(self._encode_whole(word), np.int32)
             sizes.append(np.array([len(found)]))
             ids.append(found)
         known = len(self.index)
-        self.index.update(zip(plain + odd, range(known, known + len(words))))
+        self.index.update(zip(inner + outer + long, range(known, known + len(words))))
         self.ids = np.concatenate(ids)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
 
     def _numbers(self, words: pa.Array) -> np.ndarray:
         """Positions of distinct ``words`` in the memory, learning those not met before."""
         words = words.to_pylist()
-        new = [w for w in words if w not in self.index]
-        if new:
+        numbers = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(numbers < 0)
+        if len(unknown):
+            new = [words[i] for i in unknown.tolist()]
             self._learn(new)
-        return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+            numbers[unknown] = np.fromiter(map(self.index.__getitem__, new), np.int64, len(new))
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after the other, and the end of each text in them (a leading 0 included). NULL is empty."""

@@ -100,9 +100,9 @@ class Transform:
             data[np.append(self.begin[1:], len(data)) - i] = 0
         ahead = window_hashes(np.concatenate([data, data[: STEP - 1]]), STEP)
         rank, step = np.unique(ahead, return_inverse=True)[1].astype(np.int64), STEP
-        while step < WINDOW_BYTES + STEP:
+        while step * 2 < WINDOW_BYTES + STEP:
             rank, step = np.unique(rank * len(rank) + np.roll(rank, -step), return_inverse=True)[1], step * 2
-        self.suffixes = np.argsort(rank, kind="stable")
+        self.suffixes = np.argsort(rank * len(rank) + np.roll(rank, -step))
         self.before = ahead[self.suffixes - STEP]
 
 

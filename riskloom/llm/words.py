@@ -40,7 +40,13 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     n = len(words) - width + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    total = np.zeros(n, np.uint64)
-    for i in range(width):
-        total = (total + words[i : i + n]) * _MIX
-    return scramble(total)
+    total, done = None, 0
+    span, scale, size = words * _MIX, _MIX, 1  # windows of 1, 2, 4, ... numbers; those in the width's binary form are put together
+    while True:
+        if width & size:
+            total = span[:n] if total is None else total * scale + span[done : done + n]
+            done += size
+        if done == width:
+            return scramble(total)
+        span = span[:-size] * scale + span[size:]
+        scale, size = np.uint64(int(scale) ** 2 % 2**64), size * 2

@@ -17,8 +17,10 @@ from riskloom import schema as S
 from riskloom.functions import seconds_between, utc_date, utc_month
 from riskloom.operators.aggregates import approx_distinct_by_group, group_rate
 from riskloom.operators.changes import apply_changes, change_history, distinct_events, state_as_of
+from riskloom.operators.curves import running_counts
 from riskloom.operators.ranking import top_k
-from riskloom.plans.accounts import prepare_accounts, raw_accounts
+from riskloom.operators.reshape import melt
+from riskloom.plans.accounts import prepare_accounts, prepared, raw_accounts
 from riskloom.sources.tables import read_table
 from riskloom.workspace import write_output
 
@@ -28,6 +30,8 @@ BUSIEST_K = 20
 AS_OF = dt.datetime(2005, 7, 1, tzinfo=dt.timezone.utc)
 # A change arriving more than this long after its event time is late.
 LATE_AFTER_SECONDS = 3600
+# Model inputs and label whose drift is reported.
+DRIFT_FEATURES = [*S.COLUMNS[1:-1], "total_bill", "total_pay", S.LABEL]
 
 
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +140,27 @@ def current_default_rate_by_age_band(spark: SparkSession, data_dir: str) -> Data
     in one aggregate.
     """
     return group_rate(current_prepared(spark, data_dir), "age_group", S.LABEL)
+
+
+def account_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, how far the current accounts have moved from the export: means and Kolmogorov-Smirnov distance.
+
+    Rows of both sides are counted per distinct value first, then totalled in
+    ordered ranges, so no feature is sorted in one task. A side without rows has
+    a count of 0 and no mean; the distance is NULL then.
+    """
+    columns = [F.col(c).cast("double").alias(c) for c in DRIFT_FEATURES]
+    before = prepared(spark, data_dir).select(F.lit(0).alias("now"), *columns)
+    now = current_prepared(spark, data_dir).select(F.lit(1).alias("now"), *columns)
+    values = melt(before.union(now), ["now"], DRIFT_FEATURES, "feature", "value")
+    counts, _ = running_counts(values, "now", "value", ["feature"])
+    gap = F.abs(F.try_divide("tp", "n_pos") - F.try_divide("fp", "n_neg"))
+    drift = counts.groupBy("feature").agg(
+        F.sum("neg").alias("n_before"),
+        F.sum("pos").alias("n_now"),
+        F.try_divide(F.sum(F.col("threshold") * F.col("neg")), F.sum("neg")).alias("mean_before"),
+        F.try_divide(F.sum(F.col("threshold") * F.col("pos")), F.sum("pos")).alias("mean_now"),
+        F.max(gap).alias("ks"),
+    )
+    features = spark.createDataFrame([(c,) for c in DRIFT_FEATURES], "feature string")
+    return features.join(drift, "feature", "left").fillna(0, ["n_before", "n_now"])

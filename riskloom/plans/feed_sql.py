@@ -73,3 +73,23 @@ CURRENT_DEFAULT_RATE_BY_AGE_BAND_SQL = f"""WITH {_EVENTS},
 cur AS (SELECT account_id AS id, {_SNAP} FROM applied),
 {prepared_cte("cur")}
 SELECT age_group, {RATE_SQL} FROM prepared GROUP BY age_group"""
+
+_DRIFT = [*S.COLUMNS[1:-1], "total_bill", "total_pay", S.LABEL]
+_DRIFT_VALUES = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _DRIFT)
+
+ACCOUNT_FEATURE_DRIFT_SQL = f"""WITH {_EVENTS},
+{_LATEST},
+{_APPLIED},
+cur AS (SELECT account_id AS id, {_SNAP} FROM applied),
+sides AS (
+  SELECT 0 AS side, * FROM (WITH {prepared_cte()} SELECT {_DRIFT_VALUES} FROM prepared)
+  UNION ALL
+  SELECT 1 AS side, * FROM (WITH {prepared_cte("cur")} SELECT {_DRIFT_VALUES} FROM prepared)),
+long AS (UNPIVOT sides ON {", ".join(_DRIFT)} INTO NAME feature VALUE v),
+c AS (SELECT feature, v, count(*) FILTER (side = 0) AS b, count(*) FILTER (side = 1) AS n FROM long GROUP BY feature, v),
+r AS (SELECT *, sum(b) OVER upto AS cb, sum(n) OVER upto AS cn, sum(b) OVER f AS tb, sum(n) OVER f AS tn
+      FROM c WINDOW upto AS (PARTITION BY feature ORDER BY v), f AS (PARTITION BY feature))
+SELECT feature, CAST(max(tb) AS BIGINT) AS n_before, CAST(max(tn) AS BIGINT) AS n_now,
+       sum(b * v) / max(tb) AS mean_before, sum(n * v) / max(tn) AS mean_now,
+       max(abs(cb / tb - cn / tn)) AS ks
+FROM r GROUP BY feature"""

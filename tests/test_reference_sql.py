@@ -65,6 +65,7 @@ CASES = [
     (feed.account_change_history, feed_sql.ACCOUNT_CHANGE_HISTORY_SQL),
     (feed.accounts_as_of, feed_sql.ACCOUNTS_AS_OF_SQL),
     (feed.late_update_counts, feed_sql.LATE_UPDATE_COUNTS_SQL),
+    (feed.account_feature_drift, feed_sql.ACCOUNT_FEATURE_DRIFT_SQL),
     (feed.busiest_accounts_in_feed, feed_sql.BUSIEST_ACCOUNTS_IN_FEED_SQL),
     (landing.load_account_csv, landing_sql.LOAD_ACCOUNT_CSV_SQL),
     (landing.account_csv_quarantine, landing_sql.ACCOUNT_CSV_QUARANTINE_SQL),

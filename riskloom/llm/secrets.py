@@ -256,5 +256,5 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = docs.select("doc_id", find_secrets("text", fit_secret_model(docs)).alias("found"))
     by_pattern = F.filter("found", lambda s: s.kind != "model")
     listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
-    counts = [F.size(F.filter("found", lambda s, k=kind: s.kind == k)).cast("bigint").alias(f"n_{kind}") for kind in KINDS[:3]]
-    return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+    count = lambda kind: F.size(F.filter("found", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS[:3]), F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

@@ -68,4 +68,5 @@ def test_documents(spark, sf001):
     assert len(rows) == len(texts)
     for r in rows:
         assert r.n_hex == len(re.findall("[0-9a-f]{24,}", texts[r.doc_id]))
-        assert len([s for s in r.spans.split(",") if s]) >= r.n_assign + r.n_access + r.n_hex
+        kinds = [s.split(":")[0] for s in r.spans.split(",")]
+        assert (r.n_assign, r.n_access, r.n_hex) == (kinds.count("assign"), kinds.count("access"), kinds.count("hex"))

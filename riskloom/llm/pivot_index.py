@@ -4,7 +4,10 @@ A vector is described by its nearest reference points (pivots) in order.
 Every pivot has an inverted list of the vectors that name it. Two vectors that
 share enough pivots become candidates in the list of their first shared pivot,
 and are linked if their cosine, in double precision, reaches the threshold.
-Pivots are a bounded random sample of the vectors; all vectors are indexed.
+Pivots are a bounded random sample of the vectors, thinned so that none lies
+close to another: a large group of near copies then has one pivot of its own
+and shares the others around it, however many of its members were sampled.
+All vectors are indexed.
 Equal vectors are indexed once and counted by their number; long lists are
 compared in blocks, so none has to fit into one task.
 
@@ -31,6 +34,8 @@ PIVOT_RATE, MAX_PIVOTS = 2.0, 2048
 #: Pivots that describe a vector, and how many of them two candidates must share.
 NAMED, SHARED = 8, 2
 BLOCK_ROWS = 1024
+#: Pivots are at least this many times the link threshold's angle apart.
+PIVOT_REACH = 1.5
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -44,6 +49,18 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
 
 
+def spread_pivots(pivots: np.ndarray, threshold: float) -> np.ndarray:
+    """Of unit vectors, those that are not close to one kept before them."""
+    reach = np.cos(min(np.pi, PIVOT_REACH * np.arccos(np.clip(threshold, -1, 1))))
+    near = pivots @ pivots.T > reach
+    free, kept = np.ones(len(pivots), bool), []
+    for i in range(len(pivots)):
+        if free[i]:
+            kept.append(i)
+            free &= ~near[i]
+    return pivots[kept]
+
+
 def pivot_lists(classes: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
     """One row per vector and named pivot: ``pivot, cls, copies, named, v``; a pivot's number holds the vectors' length too."""
 
@@ -108,7 +125,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     by_length: dict[int, list] = {r.length: r.vs for r in classes.groupBy(F.size("v").alias("length")).agg(F.array(F.any_value("v")).alias("vs")).collect()}
     for r in sample:
         by_length[len(r.v)].append(r.v)
-    pivots = {length: _unit(np.array(vs[:MAX_PIVOTS])) for length, vs in by_length.items()}
+    pivots = {length: spread_pivots(_unit(np.array(vs[:MAX_PIVOTS])), threshold) for length, vs in by_length.items()}
 
     links = write_table(link_classes(classes, pivots, threshold), f"{folder}/links")
     first = classes.select("cls", "first_id", "copies")

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 
 from riskloom.llm import groups, pivot_index
 
@@ -37,6 +38,18 @@ def test_large_groups_in_blocks(spark, monkeypatch):
     assert got.component_id.tolist() == [i % 3 for i in range(150)]
 
 
+def test_recall_in_a_group_with_a_third_of_all_vectors(spark):
+    rng = np.random.default_rng(6)
+    group = rng.normal(size=64) + 0.19 * rng.normal(size=(6700, 64))
+    vectors = np.concatenate([group, rng.normal(size=(13400, 64))])
+    rows = pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.FixedSizeListArray.from_arrays(vectors.ravel(), 64).cast(pa.list_(pa.float64()))})
+    got = pivot_index.near_vectors(spark.createDataFrame(rows)).toPandas().sort_values("vec_id")
+    exact = brute(group).sum(1)
+    assert exact.sum() > 1_000_000
+    assert (got.n_links.to_numpy()[:6700] <= exact).all()
+    assert got.n_links.sum() >= 0.97 * exact.sum()
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(9, [1.0, 0.0]), (4, [1.0, 0.0]), (5, [2.0, 0.01]), (6, None), (7, [0.0, 0.0]), (8, [nan, 1.0]), (1, [inf, 1.0]), (2, [None, 1.0]), (3, []), (10, [1.0, 0.0, 0.0]), (4, [1.0, 0.0])]

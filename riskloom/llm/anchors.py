@@ -8,7 +8,10 @@ hashes, of its anchor and of its content, not as text.
 
 Segments with equal content are settled by their hashes. Only where segments
 share an anchor but differ in content, at the edges of repeated passages, is
-the content itself looked up (``requests``) and handed to an index.
+the content itself looked up (``requests``) and handed to an index. An anchor
+with many such segments, as at the edges of a passage that a large part of the
+documents share, would make one huge index; its windows are dealt out and
+settled one by one instead, by hashes of their whole content.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ _RATE = np.uint64(0xD6E8FEB86659FD93)
 _BACK = np.uint64(pow(0xD6E8FEB86659FD93, -1, 2**64))
 _POSITION = np.uint64(2**32 - 1)
 LAST_KEY = 2**63 - 1
+#: Differing segments of one anchor that are indexed together; those of more crowded anchors are settled window by window.
+CROWDED = 500
 
 
 def _powers(rate: np.uint64, n: int) -> np.ndarray:
@@ -129,31 +134,97 @@ def settle_segments(
             found = windows.segments(*symbols_of(batch.column(2)))
             rows = found.pop("text")
             found |= {"doc": batch.column(0).to_numpy()[rows], "text_hash": batch.column(1).to_numpy()[rows]}
-            found["state"] = settle(found)
-            sent = np.flatnonzero(found["state"] >= 0)
-            columns = [found[c][sent] for c in ("anchor", "content", "doc", "text_hash", "lo")] + [found[c][sent].astype(np.int32) for c in ("n", "state")]
-            for a in range(0, len(sent), 50_000):
-                yield pa.RecordBatch.from_arrays([pa.array(c[a : a + 50_000]) for c in columns], ["anchor", "content", "doc", "text_hash", "lo", "n", "state"])
+            yield from _sent(found, settle)
+
+    return _meet(docs.mapInArrow(cut, SEGMENT), resolve)
+
+
+def _sent(found: dict[str, np.ndarray], settle: Callable[[dict[str, np.ndarray]], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The segments of one batch that have to travel, with their states."""
+    found["state"] = settle(found)
+    sent = np.flatnonzero(found["state"] >= 0)
+    columns = [found[c][sent] for c in ("anchor", "content", "doc", "text_hash", "lo")] + [found[c][sent].astype(np.int32) for c in ("n", "state")]
+    for a in range(0, len(sent), 50_000):
+        yield pa.RecordBatch.from_arrays([pa.array(c[a : a + 50_000]) for c in columns], ["anchor", "content", "doc", "text_hash", "lo", "n", "state"])
+
+
+def _meet(segments: DataFrame, resolve: Callable[[dict[str, np.ndarray]], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Bring equal segments of all batches together and resolve them.
+
+    Only segments of equal content have to be in memory together; ``mixed``
+    marks those whose anchor has other content in the tables before or after.
+    """
+
+    def settled(table: pa.Table, beside: list[int]) -> Iterator[pa.RecordBatch]:
+        found = {name: table.column(name).to_numpy() for name in table.column_names}
+        found["mixed"] = np.isin(found["anchor"], np.array(beside, np.int64))
+        repeats, wanted = resolve(found)
+        take, state = np.concatenate([repeats, wanted]), np.concatenate([np.full(len(repeats), REPORT), np.minimum(found["state"][wanted], KNOWN)])
+        out = table.select(["anchor", "doc", "text_hash", "lo", "n"]).take(pa.array(take)).append_column("state", pa.array(state.astype(np.int32)))
+        yield from out.to_batches()
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["anchor"]):
-            found = {name: table.column(name).to_numpy() for name in table.column_names}
-            repeats, wanted = resolve(found)
-            take, state = np.concatenate([repeats, wanted]), np.concatenate([np.full(len(repeats), REPORT), np.minimum(found["state"][wanted], KNOWN)])
-            out = table.select(["anchor", "doc", "text_hash", "lo", "n"]).take(pa.array(take)).append_column("state", pa.array(state.astype(np.int32)))
-            yield from out.to_batches()
-
-    segments = docs.mapInArrow(cut, SEGMENT)
+        held, before = None, []
+        for table in whole_groups(batches, ["anchor", "content"]):
+            if held is not None:
+                yield from settled(held, [*before, table.column("anchor")[0].as_py()])
+                before = [held.column("anchor")[-1].as_py()]
+            held = table
+        if held is not None:
+            yield from settled(held, before)
+
     spread = F.when(F.col("state") == REPORT, F.xxhash64("doc", "lo")).otherwise(F.col("anchor"))
     dealt = segments.withColumn("anchor", spread).repartition("anchor").sortWithinPartitions("anchor", "content", "doc")
     return dealt.mapInArrow(meet, "anchor bigint, doc bigint, text_hash bigint, lo bigint, n int, state int")
 
 
-def look_up(docs: DataFrame, requests: DataFrame, width: int, symbols_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """The requested segments with their symbols: ``anchor, doc, text_hash, lo, n, state, symbols`` (64-bit numbers)."""
+def part_requests(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests among ``found`` whose anchor has up to ``CROWDED`` of them, and those of more crowded anchors."""
+    requests = found.where(F.col("state") != REPORT)
+    crowded = F.broadcast(requests.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor"))
+    return requests.join(crowded, "anchor", "left_anti"), requests.join(crowded, "anchor", "left_semi")
+
+
+def _requested(docs: DataFrame, requests: DataFrame) -> DataFrame:
+    """``doc, text_hash, text, wanted``: the texts with requests, each with a list of them."""
     by_doc = requests.groupBy(F.col("doc").alias("of"), F.col("text_hash").alias("hash")).agg(F.collect_list(F.struct("anchor", "lo", "n", "state")).alias("wanted"))
-    joined = docs.join(by_doc, (F.col("doc") == F.col("of")) & (F.col("text_hash") == F.col("hash"))).select("doc", "text_hash", "text", "wanted")
+    return docs.join(by_doc, (F.col("doc") == F.col("of")) & (F.col("text_hash") == F.col("hash"))).select("doc", "text_hash", "text", "wanted")
+
 
+def settle_windows(
+    docs: DataFrame,
+    requests: DataFrame,
+    width: int,
+    symbols_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+    settle: Callable[[dict[str, np.ndarray]], np.ndarray],
+    resolve: Callable[[dict[str, np.ndarray]], tuple[np.ndarray, np.ndarray]],
+) -> DataFrame:
+    """``doc, text_hash, lo, n``: the windows of the requested segments that repeat, each window dealt by a hash of its content."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            symbols, ends = symbols_of(batch.column(2))
+            wanted = batch.column(3)
+            rows = np.repeat(np.arange(batch.num_rows), np.diff(wanted.offsets.to_numpy()))
+            lo, n = (wanted.flatten().field(c).to_numpy().astype(np.int64) for c in ("lo", "n"))
+            sizes = n - 1 + width
+            piece = np.cumsum(sizes) // PIECE
+            for mine in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(piece)) + 1):
+                if not len(mine):
+                    continue
+                begin = np.cumsum(sizes[mine]) - sizes[mine]
+                text = symbols[np.repeat((ends[rows] + lo)[mine] - begin, sizes[mine]) + np.arange(sizes[mine].sum())]
+                step = np.arange(n[mine].sum()) - np.repeat(np.cumsum(n[mine]) - n[mine], n[mine])
+                content = window_hashes(text, width)[np.repeat(begin, n[mine]) + step].view(np.int64)
+                row = np.repeat(rows[mine], n[mine])
+                found = {"anchor": content, "content": content, "lo": np.repeat(lo[mine], n[mine]) + step, "n": np.ones(len(row), np.int64)}
+                yield from _sent(found | {"doc": batch.column(0).to_numpy()[row], "text_hash": batch.column(1).to_numpy()[row]}, settle)
+
+    return _meet(_requested(docs, requests).mapInArrow(cut, SEGMENT), resolve).where(F.col("state") == REPORT).select("doc", "text_hash", "lo", "n")
+
+
+def look_up(docs: DataFrame, requests: DataFrame, width: int, symbols_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """The requested segments with their symbols: ``anchor, doc, text_hash, lo, n, state, symbols`` (64-bit numbers)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             symbols, ends = symbols_of(batch.column(2))
@@ -166,7 +237,7 @@ def look_up(docs: DataFrame, requests: DataFrame, width: int, symbols_of: Callab
             columns = [fields.field("anchor"), batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)), fields.field("lo"), fields.field("n"), fields.field("state"), pa.array(texts, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "text_hash", "lo", "n", "state", "symbols"])
 
-    return joined.mapInArrow(read, "anchor bigint, doc bigint, text_hash bigint, lo bigint, n int, state int, symbols binary")
+    return _requested(docs, requests).mapInArrow(read, "anchor bigint, doc bigint, text_hash bigint, lo bigint, n int, state int, symbols binary")
 
 
 def covered(ranges: list[tuple[int, int]], width: int, size: int) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 A passage is a string of ``WINDOW_BYTES`` bytes. Windows that could repeat are
 found by anchors (see ``anchors``); where whole segments are equal, their
-hashes settle them. The segments that share an anchor but differ are dealt to
+hashes settle them, and so they do for the single windows of very common
+anchors. The other segments that share an anchor but differ are dealt to
 shards by anchor. The parts of a shard are sorted and transformed separately,
 and the transforms are merged without sorting all suffixes again: an
 interleave of the parts starts as one block, and each refinement orders it by
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.anchors import KNOWN, OPEN, REPORT, Windows, covered, identity, look_up, settle_segments, with_ranges
+from riskloom.llm.anchors import KNOWN, OPEN, REPORT, Windows, covered, identity, look_up, part_requests, settle_segments, settle_windows, with_ranges
 from riskloom.llm.groups import whole_groups
 from riskloom.llm.words import scramble, window_hashes
 from riskloom.sources.tables import read_table
@@ -83,9 +84,10 @@ def _resolve(found: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     repeats = (np.bincount(group, minlength=1)[group] > 1) | (known[group] > 0)
     first = live[np.concatenate([[True], group[1:] != group[:-1]])] if len(live) else live
     anchor = found["anchor"][first]
-    several = np.zeros(len(first), bool)
-    several[1:] = anchor[1:] == anchor[:-1]
-    several[:-1] |= several[1:]
+    same = anchor[1:] == anchor[:-1]
+    several = found["mixed"][first]
+    several[1:] |= same
+    several[:-1] |= same
     return np.concatenate([rows[found["state"] == REPORT], live[repeats]]), first[several]
 
 
@@ -158,7 +160,9 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
             if result is not None:
                 yield from result.to_batches()
 
-    segments = look_up(texts, found.where(F.col("state") != REPORT), WINDOW_BYTES, text_bytes)
+    few, crowded = part_requests(found)
+    single = write_table(settle_windows(texts, crowded, WINDOW_BYTES, byte_symbols, _settle, _resolve), f"{folder}/single")
+    segments = look_up(texts, few, WINDOW_BYTES, text_bytes)
     matched = segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(merge, "doc bigint, text_hash bigint, lo bigint, n int")
     matched = write_table(matched, f"{folder}/matched")
 
@@ -172,7 +176,7 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
             rows.append({"kept_bytes": data[a:b][~gone].tobytes(), "n_bytes": int(b - a), "n_removed": int(gone.sum()), "n_spans": spans})
         return pa.array(rows, pa.struct([("kept_bytes", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
-    marks = found.where(F.col("state") == REPORT).select("doc", "text_hash", "lo", "n").union(matched)
+    marks = found.where(F.col("state") == REPORT).select("doc", "text_hash", "lo", "n").union(matched).union(single)
     new = ("kept_bytes", "n_bytes", "n_removed", "n_spans", "ranges", "cut")
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in new or c in (key, text)])
     return with_ranges(kept, marks, key, text).withColumn("cut", cut(text, "ranges")).select(*kept.columns, "cut.*")

@@ -53,6 +53,20 @@ def test_equals_brute_force(spark, monkeypatch):
         assert sorted((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in got.collect()) == brute(rows)
 
 
+def test_passage_shared_by_all_documents_is_not_indexed_in_one_shard(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(anchors, "CROWDED", 20)
+    monkeypatch.setattr(fm_dedup, "run_dir", lambda *_: f"file://{tmp_path}/run")
+    rng = random.Random(3)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    passage = words(40)
+    rows = [(k, " ".join(words(20) + ["edge"] * (k % 3) + passage + words(20))) for k in range(120)]
+    got = fm_dedup.drop_known_passages(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4))
+    assert sorted((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in got.collect()) == brute(rows)
+    few, crowded = anchors.part_requests(spark.read.parquet(f"file://{tmp_path}/run/segments"))
+    assert crowded.count() >= 100
+    assert max((r["count"] for r in few.groupBy("anchor").count().collect()), default=0) <= 20
+
+
 def test_empty_table_and_null_keys(spark):
     text = " ".join(f"w{i}" for i in range(20))
     docs = spark.createDataFrame([(None, text), (1, text)], "doc_id bigint, text string")

@@ -55,6 +55,21 @@ def test_equals_brute_force(spark, monkeypatch):
     assert suffix_dedup.drop_repeated_passages(docs.where("false")).count() == 0
 
 
+def test_passage_shared_by_all_documents_is_not_indexed_in_one_shard(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(anchors, "CROWDED", 20)
+    monkeypatch.setattr(suffix_dedup, "run_dir", lambda *_: f"file://{tmp_path}/run")
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choices("abcdefgh é漢", k=n))
+    passage = letters(700)
+    rows = [(k, letters(250) + rng.choice("xy") * 3 + passage + letters(250)) for k in range(120)] + list(enumerate(make_texts(rng, 60), 200))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    got = suffix_dedup.drop_repeated_passages(docs)
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in got.collect()) == brute(rows)
+    few, crowded = anchors.part_requests(spark.read.parquet(f"file://{tmp_path}/run/segments"))
+    assert crowded.count() >= 120
+    assert max(r["count"] for r in few.groupBy("anchor").count().collect()) <= 20
+
+
 def test_merged_blocks_equal_sorting():
     rng = random.Random(2)
     texts = [t.encode() for t in make_texts(rng, 30)]

@@ -9,7 +9,8 @@ article is the stretch or stretches marked as article or main content; on
 pages without such markup, the longest stretch and those of comparable length.
 
 Defined cases: NULL or empty pages and pages without text give an empty text;
-unclosed elements end with their parent; pages cut off in the middle keep what
+unclosed elements end with their parent, and where HTML lets the end tag be
+left out, at the next element of their kind; pages cut off in the middle keep what
 is there. Pages are read whole, however long.
 """
 
@@ -37,6 +38,15 @@ ASIDE = frozenset("aside button datalist dialog footer form head iframe menu nav
 RAW = frozenset("script style textarea title xmp".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that a start tag ends if they are still open, and those that it does not look beyond; their end tags stop there too.
+ENDED_BY = {
+    **dict.fromkeys(["li"], (frozenset(["li"]), frozenset(["ul", "ol", "menu"]))),
+    **dict.fromkeys(["dd", "dt"], (frozenset(["dd", "dt"]), frozenset(["dl"]))),
+    **dict.fromkeys(["td", "th"], (frozenset(["td", "th"]), frozenset(["table", "tr"]))),
+    **dict.fromkeys(["tr"], (frozenset(["tr"]), frozenset(["table"]))),
+    **dict.fromkeys(["thead", "tbody", "tfoot"], (frozenset(["thead", "tbody", "tfoot"]), frozenset(["table"]))),
+    "p": (frozenset(["p"]), frozenset(["button", "caption", "object", "table", "td", "template", "th"])),
+}
 #: Words in class, id or role that mark a part beside the article.
 BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|sidebar|side|"
@@ -67,7 +77,8 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
     lines: list[tuple[str, bool]] = []
     parts: list[str] = []
     articles, position = 0, 0
-    skipped, depth = "", 0  # the element being left out, and how many of its name are open in it
+    opened: list[str] = []
+    skipped = -1  # place in ``opened`` of the element being left out
 
     def end_line() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -75,9 +86,21 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
         if text:
             lines.append((text, articles > 0))
 
+    def end_element(names: frozenset[str], beyond: frozenset[str]) -> None:
+        """End the innermost open element of ``names`` and all in it, unless one of ``beyond`` is in between."""
+        nonlocal articles, skipped
+        for i in range(len(opened) - 1, -1, -1):
+            if opened[i] in names:
+                articles -= sum(name in ("article", "main") for name in (opened[i:] if skipped < 0 else opened[i:skipped]))
+                del opened[i:]
+                skipped = skipped if i > skipped else -1
+                return
+            if opened[i] in beyond:
+                return
+
     while True:
         tag = TAG.search(html, position)
-        if not skipped:
+        if skipped < 0:
             parts.append(html[position : tag.start() if tag else len(html)])
         if not tag:
             break
@@ -89,21 +112,32 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, position)
             position = end.end() if end else len(html)
             continue
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                skipped = skipped if depth else ""
-            continue
-        if name == "br":
+        block = name in BLOCKS or name in ASIDE
+        if skipped < 0 and name == "br":
             parts.append(" ")
-        elif name in BLOCKS or name in ASIDE:
+        elif skipped < 0 and block:
             end_line()
-        if not closing and name not in VOID and _is_aside(name, attributes, articles > 0):
+        if closing:
+            end_element(frozenset([name]), ENDED_BY[name][1] if name in ENDED_BY else frozenset() if block else BLOCKS | ASIDE)
+            continue
+        if name in BLOCKS and "p" in opened:
+            end_element(*ENDED_BY["p"])
+        if name in ENDED_BY:
+            end_element(*ENDED_BY[name])
+        if name == "main" and skipped >= 0:  # never part of a menu or the like: that one was not closed
+            del opened[skipped:]
+            skipped = -1
+        if name in VOID:
+            continue
+        opened.append(name)
+        if skipped >= 0:
+            continue
+        if _is_aside(name, attributes, articles > 0):
             end_line()
-            skipped, depth = name, 1
+            skipped = len(opened) - 1
             lines.extend([("", False)] * (0 if articles else WINDOW))
         elif name in ("article", "main"):
-            articles = max(0, articles + (-1 if closing else 1))
+            articles += 1
     end_line()
     return lines
 

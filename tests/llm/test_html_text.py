@@ -31,6 +31,23 @@ def test_parts_inside_the_article_are_left_out():
     assert main_text('<article><p>One</p><div class="advert">Buy</div><aside>Box</aside><p>Two</p></article>') == "One\nTwo"
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        '<p class="ad">Buy<p>',
+        '<div><p class="ad">Buy</div>',
+        '<ul><li class="share">Share<li class="share">Send</ul>',
+        "<div><nav>Menu<ul><li>One<li>Two</ul></div>",
+        '<table><tr><td class="menu">Menu<tr><td class="menu">More</table>',
+        '<div class="ad"><div>Buy</div><span>now</div>',
+    ],
+)
+def test_parts_without_end_tags_before_the_article(before):
+    for element in ("article", "main", "div"):
+        assert main_text(f"<body>{before}<{element}>{ARTICLE}</{element}></body>") == TEXT
+    assert main_text(f"<body><nav>Menu<main>{ARTICLE}</main></body>") == TEXT
+
+
 def test_odd_pages(spark):
     pages = {None: "", "": "", "   ": "", "<p>Cut off <b>in the mid": "Cut off in the mid", "plain & simple": "plain & simple", "<!-- open": "", "<script>x": "", "a < b": "a < b", "<nav>Menu": ""}
     rows = [(i, page, "n") for i, page in enumerate(pages)]

@@ -47,15 +47,21 @@ ENDED_BY = {
     **dict.fromkeys(["thead", "tbody", "tfoot"], (frozenset(["thead", "tbody", "tfoot"]), frozenset(["table"]))),
     "p": (frozenset(["p"]), frozenset(["button", "caption", "object", "table", "td", "template", "th"])),
 }
-#: Words in class, id or role that mark a part beside the article.
-BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|sidebar|side|"
+#: Names in class, id or role that mark a part beside the article: a telling word, alone or with others that say nothing of the content.
+_TELLING = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|sidebar|side|"
     r"menu|nav|navbar|navigation|breadcrumbs?|toolbar|pagination|pager|footer|masthead|comments?|replies|respond|disqus|share|sharing|social|"
-    r"related|recommended|contentinfo|complementary|search|login|signup)(?:$|[\s_-])",
-    re.I,
+    r"related|recommended|contentinfo|complementary|search|login|signup)"
 )
+_NEUTRAL = (
+    r"(?:area|articles|bar|block|bottom|box|btn|buttons?|col|column|container|content|form|group|header|icons?|inner|items?|left|links?|list|"
+    r"main|media|outer|page|panel|posts|primary|right|row|secondary|section|site|slot|stories|top|unit|widget|wrap|wrapper|\d+)"
+)
+BESIDE = re.compile(rf"(?:{_NEUTRAL}[_-]+)*{_TELLING}(?:[_-]+(?:{_TELLING}|{_NEUTRAL}))*", re.I)
+#: Elements whose id is often made from their title, and so tells nothing about their part in the page.
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 p section".split())
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+LABELS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 #: Lines in the sliding window; a part beside the article is at least as wide.
@@ -69,7 +75,10 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or name in ("html", "body", "article", "main"):
         return False
-    return bool(HIDDEN.search(attributes)) or any(BESIDE.search(a or b or c) for a, b, c in LABELS.findall(attributes))
+    if HIDDEN.search(attributes):
+        return True
+    labels = [(a or b or c).split() for kind, a, b, c in LABELS.findall(attributes) if not (in_article and name in TITLED and kind.lower() == "id")]
+    return any(BESIDE.fullmatch(label) for names in labels for label in names)
 
 
 def page_lines(html: str) -> list[tuple[str, bool]]:

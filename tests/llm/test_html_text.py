@@ -48,6 +48,12 @@ def test_parts_without_end_tags_before_the_article(before):
     assert main_text(f"<body><nav>Menu<main>{ARTICLE}</main></body>") == TEXT
 
 
+def test_ids_made_from_titles_stay():
+    page = '<h2 id="side-effects">Side effects</h2><section id="related-work"><p id="search">One</p></section><h3 id="comments">Comments</h3><div class="search-algorithms">Two</div>'
+    assert main_text(f"<article>{page}</article>") == "Side effects\nOne\nComments\nTwo"
+    assert main_text('<article><p>One</p><div class="share-buttons wide">Share</div><div id="related-posts">More</div><p class="ad">Buy</p></article>') == "One"
+
+
 def test_odd_pages(spark):
     pages = {None: "", "": "", "   ": "", "<p>Cut off <b>in the mid": "Cut off in the mid", "plain & simple": "plain & simple", "<!-- open": "", "<script>x": "", "a < b": "a < b", "<nav>Menu": ""}
     rows = [(i, page, "n") for i, page in enumerate(pages)]

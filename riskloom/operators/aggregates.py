@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import share_percent
+from riskloom.operators.ordering import exact_quantiles
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -69,18 +70,8 @@ def _value_counts(df: DataFrame, keys: list[str], value: str, skip_null_keys: bo
 
 
 def _quartiles(vc: DataFrame, keys: list[str], value: str) -> DataFrame:
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    return (
-        vc.groupBy(*keys)
-        .agg(F.sum("_n").alias("n"), F.percentile(value, probs, F.col("_n")).alias("_q"))
-        .select(
-            *keys,
-            "n",
-            F.col("_q")[0].alias("q1"),
-            F.col("_q")[1].alias("median"),
-            F.col("_q")[2].alias("q3"),
-        )
-    )
+    found = exact_quantiles(vc, keys, value, "_n", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    return found.withColumnRenamed("total", "n")
 
 
 def box_fences(
@@ -93,8 +84,8 @@ def box_fences(
     """Per group: ``n``, exact quartiles and the fences ``q1 - whis*iqr`` and ``q3 + whis*iqr``.
 
     Quartiles interpolate linearly at position ``p*(n-1)`` of the sorted values.
-    They are computed from (group, distinct value, count) rows, so memory per
-    group is bounded by its number of distinct values, not its row count.
+    They are picked by rank from (group, distinct value, count) rows in ordered
+    ranges, so no task holds all values of a group.
     """
     keys = _keys(keys)
     q = _quartiles(_value_counts(df, keys, value, skip_null_keys), keys, value)

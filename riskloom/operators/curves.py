@@ -250,13 +250,24 @@ def roc_auc_binned(
 ) -> DataFrame:
     """ROC AUC from at most ``bins`` score ranges per group.
 
-    Distinct scores are cut into ``bins`` ordered ranges; each range counts as
-    one tied threshold. After that step a group has at most ``bins`` rows, so
-    the running totals run on a tiny table whatever the input size.
+    The cuts are quantiles of the rows, not of the distinct scores. A score that
+    is a cut has a range of its own, and so has every stretch between two cuts;
+    each range counts as one tied threshold. Scores shared by many rows are
+    always cuts, so no range mixes more than about 2 rows in ``bins``, and the
+    result is off by about 2 / ``bins`` at most. A group then has at most
+    ``bins`` rows, and the running totals run on a tiny table whatever the
+    input size.
     """
     group = list(group)
-    tagged = _with_bucket(score_counts(df, label, score, group), group, bins, accuracy)
-    binned = tagged.groupBy(*group, "_k").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    n_cuts = (bins - 1) // 2
+    s = F.col(score).cast("double")
+    rows = df.where(s.isNotNull() & ~F.isnan(s) & F.col(label).isin(0, 1))
+    cuts = F.percentile_approx(s, [i / (n_cuts + 1) for i in range(1, n_cuts + 1)], accuracy).alias("_b")
+    counts = score_counts(df, label, score, group)
+    tagged = counts.join(F.broadcast(rows.groupBy(*group).agg(cuts)), group) if group else counts.withColumn("_b", rows.agg(cuts).scalar())
+    k = cuts_below("_b", F.col("threshold"), n_cuts)
+    at_cut = F.coalesce(F.get("_b", k) == F.col("threshold"), F.lit(False))
+    binned = tagged.withColumn("_k", 2 * k + at_cut.cast("int")).groupBy(*group, "_k").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     w = Window.partitionBy(*group).orderBy(F.desc("_k"))
     whole = Window.partitionBy(*group)
     counts = binned.withColumns(

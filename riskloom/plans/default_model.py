@@ -41,8 +41,9 @@ from riskloom.operators.modeling import (
     score,
 )
 from riskloom.operators.projection import cast_columns, select_columns
+from riskloom.operators.reshape import join_summaries
 from riskloom.plans.accounts import prepared
-from riskloom.plans.feed import current_prepared
+from riskloom.plans.feed import current_prepared, updates
 from riskloom.workspace import mark_complete, output_dir, write_table
 
 FOLDS = 3
@@ -148,6 +149,84 @@ def default_model_test_scores(spark: SparkSession, data_dir: str, out: str | Non
     return scored
 
 
+def save_default_model(spark: SparkSession, acc: DataFrame, out: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Fit the default model on the training rows of ``acc`` and save it with its age-band index under ``out``.
+
+    Returns the model and the index as read back, and the model's input rows.
+    """
+    index = write_table(frequency_index(_banded(acc), "age_group", "age_group_index"), f"{out}/age_group_index")
+    rows = written_model_rows(spark, acc, out)
+    train, _ = _train_test(rows)
+    try:
+        fit_default_model(train).write().save(f"{out}/model")
+    finally:
+        train.unpersist()
+    return PipelineModel.load(f"{out}/model"), index, rows
+
+
+def score_labelled(acc: DataFrame, model: PipelineModel, index: DataFrame) -> DataFrame:
+    """``def_pay, score`` of the prepared rows whose age band the index lists."""
+    rows = apply_index(acc, "age_group", index, "age_group_index").where(F.col("age_group_index").isNotNull())
+    return score(model, rows).select(S.LABEL, "score")
+
+
+def metrics_of(scored: DataFrame, group: str, groups: list[str]) -> DataFrame:
+    """Per entry of ``groups``: ``n, default_rate, mean_score, auc, accuracy`` of its scored rows; 0 and NULL without rows."""
+    rates = scored.groupBy(group).agg(F.avg(F.col(S.LABEL).cast("double")).alias("default_rate"), F.avg("score").alias("mean_score"))
+    auc = curves.roc_auc(scored, S.LABEL, "score", [group]).select(group, "auc")
+    found = join_summaries(join_summaries(curves.accuracy(scored, S.LABEL, "score", [group]), rates, group), auc, group)
+    named = scored.sparkSession.createDataFrame([(g,) for g in groups], f"{group} string")
+    return named.join(F.broadcast(found), group, "left").select(group, F.coalesce("n", F.lit(0)).alias("n"), "default_rate", "mean_score", "auc", "accuracy")
+
+
+def default_model_backtest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Does the default model still rank and calibrate well on accounts that have changed since?
+
+    Compares its holdout rows with the current state of every account that the
+    change feed touched. The scored rows are written to a new run under ``out``.
+    """
+    out = output_dir(spark, out, "default_model_backtest")
+    acc = prepared(spark, data_dir)
+    model, index, _ = save_default_model(spark, acc, out)
+    touched = updates(spark, data_dir).select(F.col("account_id").alias("id")).distinct()
+    populations = {
+        "holdout": with_split(acc).where(F.col("split") == "test"),
+        "changed": current_prepared(spark, data_dir).join(touched, "id", "left_semi"),
+    }
+    parts = [score_labelled(rows, model, index).withColumn("population", F.lit(name)) for name, rows in populations.items()]
+    scored = write_table(parts[0].unionByName(parts[1]), f"{out}/scores")
+    mark_complete(spark, out)
+    return metrics_of(scored, "population", list(populations))
+
+
+def default_model_retrain(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Would the default model be better if it were fitted on the current accounts?
+
+    The saved model and one fitted on the current accounts score the same
+    current test rows; an account is on the same side of both splits. The better
+    one is saved as ``chosen_model`` with its age-band index, the saved one if
+    they are equal.
+    """
+    out = output_dir(spark, out, "default_model_retrain")
+    now = write_table(current_prepared(spark, data_dir), f"{out}/current_accounts")
+    models = {
+        "saved": save_default_model(spark, prepared(spark, data_dir), f"{out}/saved"),
+        "retrained": save_default_model(spark, now, f"{out}/retrained"),
+    }
+    test = with_split(now).where(F.col("split") == "test")
+    for _, index, _ in models.values():  # bands that both models know
+        test = test.join(F.broadcast(index.select("age_group")), "age_group", "left_semi")
+    parts = [score_labelled(test, model, index).withColumn("model", F.lit(name)) for name, (model, index, _) in models.items()]
+    metrics = {r.model: r for r in metrics_of(write_table(parts[0].unionByName(parts[1]), f"{out}/scores"), "model", list(models)).collect()}
+    better = (metrics["retrained"].auc or 0.0) > (metrics["saved"].auc or 0.0)
+    chosen = "retrained" if better else "saved"
+    models[chosen][0].write().save(f"{out}/chosen_model")
+    write_table(models[chosen][1], f"{out}/chosen_age_group_index")
+    mark_complete(spark, out)
+    rows = [(m, models[m][2].where("split = 'train'").count(), metrics[m].n, metrics[m].auc, metrics[m].accuracy, m == chosen) for m in models]
+    return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, auc double, accuracy double, chosen boolean")
+
+
 def score_accounts(acc: DataFrame, model: PipelineModel, index: DataFrame) -> DataFrame:
     """``id, score`` per prepared row: the model's probability of default.
 
@@ -167,14 +246,7 @@ def score_current_accounts(spark: SparkSession, data_dir: str, out: str | None =
     fitting. The scored table goes to a new run under ``out``.
     """
     out = output_dir(spark, out, "score_current_accounts")
-    acc = prepared(spark, data_dir)
-    index = write_table(frequency_index(_banded(acc), "age_group", "age_group_index"), f"{out}/age_group_index")
-    train, _ = _train_test(written_model_rows(spark, acc, out))
-    try:
-        fit_default_model(train).write().save(f"{out}/model")
-    finally:
-        train.unpersist()
-    model = PipelineModel.load(f"{out}/model")
+    model, index, _ = save_default_model(spark, prepared(spark, data_dir), out)
     scored = write_table(score_accounts(current_prepared(spark, data_dir), model, index), f"{out}/scores")
     mark_complete(spark, out)
     return scored

@@ -5,7 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom import schema as S
+from riskloom.operators.ranking import latest_per_key
+from riskloom.operators.reconcile import reconcile
+from riskloom.plans.accounts import raw_accounts
+from riskloom.plans.feed import current_accounts_of, updates
 from riskloom.sources.csv_lines import load_manifest, loaded_rows, parse_landed_lines, quarantined_lines
 from riskloom.sources.tables import read_table
 from riskloom.workspace import mark_complete, output_dir, run_dir, write_table
@@ -62,3 +68,20 @@ def account_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_manifest(parse_landed_lines(landed_lines(spark, data_dir)))
+
+
+def newest_file_rows(parsed: DataFrame) -> DataFrame:
+    """One loaded row per account id: that of the file that landed last, then of the greater file name and line."""
+    return latest_per_key(parsed.where(F.col("status") == "loaded"), ["id"], ["landed_at", "file_name", "line_no"], S.COLUMNS[1:])
+
+
+def reconcile_landed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that only the landed files or only the current account table have, and the fields in which both differ.
+
+    Both sides are written once, as the comparison reads them more than once.
+    """
+    folder = run_dir(spark, "reconcile_landed_accounts")
+    files = write_table(newest_file_rows(parse_landed_lines(landed_lines(spark, data_dir))), f"{folder}/files")
+    table = current_accounts_of(raw_accounts(spark, data_dir), updates(spark, data_dir)).withColumnRenamed("account_id", "id")
+    fields = dict(zip(S.COLUMNS[1:], S.SNAPSHOT_COLUMNS))
+    return reconcile(files, write_table(table, f"{folder}/table"), "id", fields, "only_in_files", "only_in_table")

@@ -8,6 +8,7 @@ it; pieces of one field are joined back with commas.
 from __future__ import annotations
 
 from riskloom import schema as S
+from riskloom.plans.feed_sql import ACCOUNTS_APPLY_UPDATES_SQL
 
 
 def _is_null(c: str) -> str:
@@ -89,3 +90,22 @@ SELECT m.file_name, m.landed_at, count(*) AS n_lines, bool_or(m.is_read) AS is_r
        count(*) FILTER (WHERE m.is_read AND m.skipped) AS n_skipped
 FROM marked m LEFT JOIN status s USING (file_name, landed_at, line_no)
 GROUP BY m.file_name, m.landed_at"""
+
+# a value as text, with NaN as NULL, so that NULL, NaN and numbers of one value compare alike
+_TEXT = "coalesce(nullif(CAST(CAST({} AS DOUBLE) AS VARCHAR), 'nan'), '')"
+
+RECONCILE_LANDED_ACCOUNTS_SQL = f"""{_PARSE},
+newest AS (
+  SELECT {", ".join(S.COLUMNS)},
+    row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS rn
+  FROM status WHERE reason IS NULL),
+current AS ({ACCOUNTS_APPLY_UPDATES_SQL}),
+agreed AS (
+  SELECT coalesce(f.id, c.account_id) AS id, bool_or(f.id IS NULL) AS no_file, bool_or(c.account_id IS NULL) AS no_table,
+    list_filter([{", ".join(f"CASE WHEN NOT bool_or({_TEXT.format('f.' + a)} = {_TEXT.format('c.' + b)}) THEN '{a}' END" for a, b in zip(S.COLUMNS[1:], S.SNAPSHOT_COLUMNS))}],
+                lambda x: x IS NOT NULL) AS differing
+  FROM (SELECT * FROM newest WHERE rn = 1) f FULL OUTER JOIN current c ON f.id = c.account_id GROUP BY 1)
+SELECT id, CASE WHEN no_file THEN 'only_in_table' WHEN no_table THEN 'only_in_files'
+                WHEN len(differing) = 0 THEN 'equal' ELSE 'different' END AS status,
+       CASE WHEN NOT no_file AND NOT no_table THEN differing END AS differing
+FROM agreed"""

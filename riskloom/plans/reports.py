@@ -23,9 +23,14 @@ from riskloom.operators.aggregates import (
     group_share,
     group_sum,
 )
+from riskloom.operators.correlation import correlations
 from riskloom.operators.reshape import melt, order_categories, unpivot_groups
 from riskloom.operators.stats import chi_square_independence
 from riskloom.plans.accounts import prepared
+from riskloom.workspace import run_dir
+
+#: Columns whose correlations are reported: every account field and total, and the default flag.
+CORRELATED = [*S.COLUMNS[1:-1], "total_bill", "total_pay", S.LABEL]
 
 
 def _banded(df: DataFrame) -> DataFrame:
@@ -245,3 +250,8 @@ def repayment_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = stacked.groupBy("from_month", "from_status", "to_status").agg(F.count(F.lit(1)).alias("n"))
     started = F.sum("n").over(Window.partitionBy("from_month", "from_status"))
     return counts.withColumn("share", F.col("n") / started)
+
+
+def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear and rank correlation of every pair of account features and the default flag."""
+    return correlations(prepared(spark, data_dir), CORRELATED, run_dir(spark, "feature_correlation"))

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from riskloom import schema as S
 from riskloom.operators import curves
 from riskloom.operators.aggregates import box_summary
+from riskloom.operators.comparison import compare_rankings
 from riskloom.operators.ranking import latest_per_key, top_k_per_group
 from riskloom.sources.tables import read_table
+from riskloom.workspace import run_dir
 
 GROUP = ["model_name"]
 # Top rows per model kept for review.
@@ -110,6 +112,11 @@ def model_metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of two models ranks the accounts that both have scored better, and whether the difference is more than chance."""
+    return compare_rankings(labelled(spark, data_dir), run_dir(spark, "paired_model_comparison"))
+
+
 def score_box_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_summary(labelled(spark, data_dir), ["model_name", "label"], "score")
 

@@ -93,6 +93,39 @@ auc AS ({_AUC})
 SELECT cm.model_name, n, n_pos, n_neg, auc, (tn + tp) / n AS accuracy, tn, fp, fn, tp
 FROM cm JOIN auc USING (model_name)"""
 
+PAIRED_MODEL_COMPARISON_SQL = f"""{_BASE},
+pairs AS (
+  SELECT a.model_name AS model_a, b.model_name AS model_b, a.label, a.score AS score_a, b.score AS score_b
+  FROM labelled a JOIN labelled b ON a.account_id = b.account_id AND a.model_name < b.model_name),
+counted AS (
+  SELECT *,
+    count(*) FILTER (WHERE label = 0) OVER below_a + count(*) FILTER (WHERE label = 0) OVER upto_a AS neg_a,
+    count(*) FILTER (WHERE label = 0) OVER below_b + count(*) FILTER (WHERE label = 0) OVER upto_b AS neg_b,
+    count(*) FILTER (WHERE label = 1) OVER below_a + count(*) FILTER (WHERE label = 1) OVER upto_a AS pos_a,
+    count(*) FILTER (WHERE label = 1) OVER below_b + count(*) FILTER (WHERE label = 1) OVER upto_b AS pos_b,
+    count(*) FILTER (WHERE label = 1) OVER whole AS n_pos, count(*) FILTER (WHERE label = 0) OVER whole AS n_neg
+  FROM pairs
+  WINDOW whole AS (PARTITION BY model_a, model_b),
+    upto_a AS (PARTITION BY model_a, model_b ORDER BY score_a RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+    below_a AS (PARTITION BY model_a, model_b ORDER BY score_a RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP),
+    upto_b AS (PARTITION BY model_a, model_b ORDER BY score_b RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+    below_b AS (PARTITION BY model_a, model_b ORDER BY score_b RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP)),
+placed AS (
+  SELECT model_a, model_b, label, n_pos, n_neg,
+    CASE WHEN label = 1 THEN neg_a ELSE 2 * n_pos - pos_a END AS place_a,
+    CASE WHEN label = 1 THEN neg_b ELSE 2 * n_pos - pos_b END AS place_b
+  FROM counted),
+summed AS (
+  SELECT model_a, model_b, count(*) AS n, any_value(n_pos) AS n_pos, any_value(n_neg) AS n_neg,
+    sum(place_a) FILTER (WHERE label = 1) / nullif(2.0 * any_value(n_pos) * any_value(n_neg), 0) AS auc_a,
+    sum(place_b) FILTER (WHERE label = 1) / nullif(2.0 * any_value(n_pos) * any_value(n_neg), 0) AS auc_b,
+    var_samp(place_a - place_b) FILTER (WHERE label = 1) / (4.0 * any_value(n_neg) ** 2 * any_value(n_pos)) AS var_pos,
+    var_samp(place_a - place_b) FILTER (WHERE label = 0) / (4.0 * any_value(n_pos) ** 2 * any_value(n_neg)) AS var_neg
+  FROM placed GROUP BY model_a, model_b)
+SELECT model_a, model_b, n, n_pos, n_neg, auc_a, auc_b, sqrt(var_pos + var_neg) AS std_error,
+       (auc_a - auc_b) / nullif(sqrt(var_pos + var_neg), 0) AS z
+FROM summed"""
+
 SCORE_BOX_BY_LABEL_SQL = f"""{_BASE},
 {box_sql("labelled", ["model_name", "label"], "score")}"""
 

@@ -129,11 +129,10 @@ def classify_lines(
 def parse_landed_lines(lines: DataFrame) -> DataFrame:
     """Every landed line, classified and typed (see :func:`classify_lines`).
 
-    Repeated copies of a line (same file, landing and line number) are whole
-    identical rows and count once; ``distinct`` removes them with a hash aggregate.
+    Every line of a landed copy must be one row; line texts are not compared or
+    shuffled to remove repeats.
     """
-    unique = lines.distinct()
-    return classify_lines(mark_first_copy(with_fields(unique)))
+    return classify_lines(mark_first_copy(with_fields(lines)))
 
 
 def loaded_rows(parsed: DataFrame, names: Sequence[str] = S.COLUMNS) -> DataFrame:

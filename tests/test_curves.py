@@ -134,3 +134,14 @@ def test_two_level_cut_search_matches_a_scan(spark, n):
     df = spark.createDataFrame([(v, cuts) for v in values], "v double, cuts array<double>")
     got = [r.k for r in df.select(curves.cuts_below("cuts", F.col("v"), n).alias("k")).collect()]
     assert got == [sum(1 for c in cuts if c < v) for v in values]
+
+
+@pytest.mark.parametrize("shared", [0.2, 0.5, 0.8])
+def test_binned_auc_with_most_rows_on_few_scores(spark, shared):
+    """Many distinct scores of few rows each, and one score that most rows share."""
+    rows = [("m", shared, i % 50 == 0) for i in range(20000)] + [("m", i / 3000, i > 1500) for i in range(3000)]
+    df = _df(spark, [(m, s, int(y)) for m, s, y in rows])
+    exact = curves.roc_auc(df, group=["model_name"]).collect()[0].auc
+    for bins in (1000, 400):
+        assert abs(exact - curves.roc_auc_binned(df, group=["model_name"], bins=bins).collect()[0].auc_approx) < 0.005
+    assert abs(exact - curves.roc_auc_binned(df.drop("model_name")).collect()[0].auc_approx) < 0.005

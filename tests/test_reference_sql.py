@@ -58,6 +58,7 @@ CASES = [
     (scores.accuracy_by_model, scores_sql.ACCURACY_BY_MODEL_SQL),
     (scores.model_metrics_summary, scores_sql.MODEL_METRICS_SUMMARY_SQL),
     (scores.score_box_by_label, scores_sql.SCORE_BOX_BY_LABEL_SQL),
+    (scores.paired_model_comparison, scores_sql.PAIRED_MODEL_COMPARISON_SQL),
     (scores.top_scored_accounts, scores_sql.TOP_SCORED_ACCOUNTS_SQL),
     (feed.dedup_account_updates, feed_sql.DEDUP_ACCOUNT_UPDATES_SQL),
     (feed.accounts_apply_updates, feed_sql.ACCOUNTS_APPLY_UPDATES_SQL),
@@ -70,6 +71,7 @@ CASES = [
     (landing.load_account_csv, landing_sql.LOAD_ACCOUNT_CSV_SQL),
     (landing.account_csv_quarantine, landing_sql.ACCOUNT_CSV_QUARANTINE_SQL),
     (landing.csv_load_manifest, landing_sql.CSV_LOAD_MANIFEST_SQL),
+    (landing.reconcile_landed_accounts, landing_sql.RECONCILE_LANDED_ACCOUNTS_SQL),
     (default_model.keyed_train_test_split, model_sql.KEYED_TRAIN_TEST_SPLIT_SQL),
     (default_model.age_group_index, model_sql.AGE_GROUP_INDEX_SQL),
     (default_model.assemble_features, model_sql.ASSEMBLE_FEATURES_SQL),

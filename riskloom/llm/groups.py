@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.lookup import is_frequent, lookup
 from riskloom.workspace import write_table
 
 UNIT = ["unit_group", "unit_a", "unit_b"]
@@ -118,7 +119,8 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
 
     Alternates two steps until nothing changes: every larger neighbour of a
     node is tied to the node's smallest neighbour, then every smaller one.
-    Each round is written to ``folder``; nothing is collected.
+    Each round is written to ``folder``; nothing is collected. The edges of
+    nodes with very many neighbours stay where they are.
     """
 
     def ordered(pairs: DataFrame) -> DataFrame:
@@ -127,14 +129,18 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     def mark(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
+    def tie_to_least(pairs: DataFrame, least: DataFrame, edges: int) -> DataFrame:
+        """Every ``b`` of ``pairs`` with the least neighbour ``m`` of its ``a``, and every ``a`` of ``least`` with its own."""
+        met = lookup(pairs, least.withColumn("frequent", is_frequent("n", F.lit(edges))).drop("n"), ["a"], "frequent")
+        return ordered(met.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b"))))
+
     current, turn = write_table(ordered(edges), f"{folder}/0"), 0
     before = None
     while (now := mark(current)) != before:
         before, turn = now, turn + 1
         both = current.union(current.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("n"), F.least("a", "m").alias("m"))
-        large = write_table(ordered(both.where("b > a").join(least, F.col("a") == F.col("n")).select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select(F.col("n").alias("a"), F.col("m").alias("b")))), f"{folder}/{turn}a")
-        least = large.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("n"), "m")
-        small = large.join(least, F.col("a") == F.col("n")).select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select(F.col("n").alias("a"), F.col("m").alias("b")))
-        current = write_table(ordered(small), f"{folder}/{turn}b")
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count("*").alias("n"))
+        large = write_table(tie_to_least(both.where("b > a"), least, 2 * now[0]), f"{folder}/{turn}a")
+        least = large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+        current = write_table(tie_to_least(large, least, now[0]), f"{folder}/{turn}b")
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(current.select(F.col("b"), F.col("b")).distinct())

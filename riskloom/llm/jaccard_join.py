@@ -1,11 +1,17 @@
 """Documents that share most of their word 5-grams: a MinHash LSH forest and exact verification.
 
 Every distinct text gets a MinHash signature, cut into the paths of several
-prefix tries (the forest). Two texts are retrieved when their paths share a
-prefix in some trie. Matched prefixes start at full depth and are shortened
-until a pair at the similarity threshold is found with the target recall.
+prefix tries (the forest). Each trie is sorted and cut into the subtrees below
+the shortest prefix worth matching. In a subtree, texts are matched at full
+depth first, then at prefixes one value shorter at a time. A text stops once it
+has found a neighbour so similar that the forest retrieves such pairs with the
+target recall at that depth; a text without one goes on to the shortest prefix,
+where even a pair at the similarity threshold is found with that recall. Texts
+that have stopped are still found by those that go on.
+
 Retrieved texts whose signatures agree are tied together in clusters, and
-within a cluster the exact Jaccard similarity of every pair is computed.
+within a cluster the exact Jaccard similarity of every pair is computed. Only
+the texts of clusters are read again for that.
 
 Equal texts are one class from the start and are never compared with each
 other. Clusters of any size are compared in blocks; only a count and a tie per
@@ -26,7 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.groups import LINK_SCHEMA, connected_components, link_summary, map_units, pair_units
+from riskloom.llm.membership import may_contain
 from riskloom.llm.words import scramble, window_hashes, word_hashes
+from riskloom.operators.lookup import is_frequent, lookup
 from riskloom.sources.tables import read_table
 from riskloom.workspace import run_dir, write_table
 
@@ -45,12 +53,14 @@ _FACTORS = _rng.integers(0, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2
 _SHIFTS = _rng.integers(0, 2**63, TREES * DEPTH, dtype=np.uint64)
 
 
+def expected_recall(similarity: float, depth: int) -> float:
+    """Share of the pairs of this similarity that agree in a prefix of ``depth`` values in at least one trie."""
+    return 1 - (1 - similarity**depth) ** TREES
+
+
 def prefix_depth(similarity: float, recall: float = RECALL) -> int:
     """The longest prefix with which pairs of this similarity are found with the target recall."""
-    depth = DEPTH
-    while depth > 1 and 1 - (1 - similarity**depth) ** TREES < recall:
-        depth -= 1
-    return depth
+    return next((depth for depth in range(DEPTH, 1, -1) if expected_recall(similarity, depth) >= recall), 1)
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -85,31 +95,59 @@ def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(run, "doc bigint, text_hash bigint, words_hash bigint, signature binary")
 
 
+def match_subtree(paths: np.ndarray, signs: np.ndarray, shortest: int, least: float, recall: float = RECALL) -> np.ndarray:
+    """For texts whose ``paths`` in one trie share the first ``shortest`` values: the smallest text each is tied to.
+
+    ``signs`` are the whole signatures, of which at least ``least`` values must agree.
+    """
+    n, length = len(paths), signs.shape[1]
+    order = np.lexsort(paths.T[::-1])
+    paths, signs = paths[order], signs[order]
+    unlike = paths[1:] != paths[:-1]
+    shared = np.where(unlike.any(axis=1), unlike.argmax(axis=1), DEPTH)  # values that neighbours in the sorted trie have in common
+    roots, searching = order.copy(), np.ones(n, bool)
+    for depth in sorted({int(d) for d in shared if d >= shortest}, reverse=True):
+        # the texts below one node, and below which of its children each lies: only children are new to each other
+        node, child = (np.concatenate([[0], np.cumsum(shared < d)]) for d in (depth, depth + 1))
+        if depth == DEPTH:
+            child = np.arange(n)
+        starts, ends = np.searchsorted(node, node), np.searchsorted(node, node, "right")
+        for i in np.flatnonzero(searching & (ends - starts > 1)).tolist():
+            others = slice(starts[i], ends[i])
+            new = starts[i] + np.flatnonzero((child[others] != child[i]) & (roots[others] != roots[i]))
+            agree = (signs[new] == signs[i]).sum(axis=1)
+            alike, agree = new[agree >= least], agree[agree >= least]
+            if len(alike):
+                joined = np.isin(roots, np.append(roots[alike], roots[i]))
+                roots[joined] = roots[joined].min()
+                enough = np.array([expected_recall(a / length, depth) >= recall for a in agree])
+                searching[alike[enough]] = False
+                searching[i] = not enough.any()
+    found = np.empty(n, np.int64)
+    found[order] = roots
+    return found
+
+
 def clusters_of(classes: DataFrame, similarity: float, folder: str) -> DataFrame:
     """Clusters ``cls, cluster`` of classes whose paths meet in the forest and whose signatures agree."""
-    depth = prefix_depth(similarity)
+    shortest = prefix_depth(similarity)
     step = DEPTH * 2
-    paths = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(t, F.substring("signature", t * step + 1, F.lit(depth * 2))))
-    leaves = classes.select("cls", F.explode(paths).alias("path"))
-    shared = write_table(leaves.groupBy("path").count().where("count > 1").select(F.col("path").alias("shared_path")), f"{folder}/paths")
-    met = leaves.join(shared, F.col("path") == F.col("shared_path"), "left_semi")
-    met = write_table(met.join(classes.select(F.col("cls").alias("of"), "signature"), F.col("cls") == F.col("of")).select("path", "cls", "signature"), f"{folder}/met")
+    subtree = lambda t: F.struct(F.xxhash64(t, F.substring("signature", t * step + 1, F.lit(shortest * 2))).alias("subtree"), t.alias("trie"))
+    leaves = classes.select("cls", F.inline(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), subtree)))
+    shared = write_table(leaves.groupBy("subtree").count().where("count > 1").select("subtree"), f"{folder}/subtrees")
+    met = leaves.join(shared, "subtree", "left_semi").join(classes.select("cls", "signature"), "cls")
+    met = write_table(met.select("subtree", "trie", "cls", "signature"), f"{folder}/met")
     least = (similarity - SLACK) * TREES * DEPTH
 
     def tie(unit: pa.Table, crossed: bool) -> pa.Table | None:
-        ids = unit.column("cls").to_numpy()
+        unit = unit.sort_by("cls")
+        ids, trie = unit.column("cls").to_numpy(), unit.column("trie")[0].as_py()
         signs = np.frombuffer(b"".join(unit.column("signature").to_pylist()), np.uint16).reshape(len(ids), -1)
-        roots = np.arange(len(ids))
-        for i in range(len(ids)):  # one row against all later ones; rows already tied to it are skipped
-            later = i + 1 + np.flatnonzero(roots[i + 1 :] != roots[i])
-            alike = later[(signs[later] == signs[i]).sum(axis=1) >= least]
-            if len(alike):
-                joined = np.isin(roots, np.append(roots[alike], roots[i]))
-                roots[joined] = roots[joined].min()
+        roots = match_subtree(signs[:, trie * DEPTH : (trie + 1) * DEPTH], signs, shortest, least)
         tied = np.flatnonzero(roots != np.arange(len(ids)))
         return pa.table({"a": ids[tied], "b": ids[roots[tied]]})
 
-    edges = write_table(map_units(pair_units(met, "path", "cls", BLOCK_ROWS), tie, "a bigint, b bigint"), f"{folder}/ties")
+    edges = write_table(map_units(pair_units(met, "subtree", "cls", BLOCK_ROWS), tie, "a bigint, b bigint"), f"{folder}/ties")
     return connected_components(edges, f"{folder}/clusters").select(F.col("node").alias("cls"), F.col("component").alias("cluster"))
 
 
@@ -168,9 +206,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id
     classes = write_table(classes.select(F.monotonically_increasing_id().alias("cls"), "words_hash", "copies", "first.*"), f"{folder}/classes")
 
     clusters = clusters_of(classes, similarity, folder)
-    clustered = write_table(clusters.join(classes, "cls").select("cluster", "cls", "copies", "doc", F.col("text_hash").alias("hash")), f"{folder}/clustered")
-    texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
-    members = texts.join(clustered, F.col("id").eqNullSafe(F.col("doc")) & (F.xxhash64("text") == F.col("hash")))
+    row = F.xxhash64("doc", "text_hash").alias("hash")
+    clustered = write_table(clusters.join(classes, "cls").select("cluster", "cls", "copies", "doc", row), f"{folder}/clustered")
+    texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).withColumn("row_hash", F.xxhash64("id", F.xxhash64("text")))
+    texts = texts.where(may_contain(clustered, "hash")("row_hash"))  # most texts are in no cluster and stay out of the join
+    members = texts.join(clustered, F.col("id").eqNullSafe(F.col("doc")) & (F.col("row_hash") == F.col("hash")))
     links = write_table(verified_links(members, clustered, similarity), f"{folder}/links")
 
     components = connected_components(links.select(F.col("member").alias("a"), F.col("root").alias("b")), f"{folder}/components")
@@ -182,22 +222,31 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id
         .join(named.select("node", "component"), F.col("cls") == F.col("node"), "left")
         .join(smallest, "component", "left")
         .join(counted, F.col("cls") == F.col("member"), "left")
-        .select("words_hash", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("smallest", "order").alias("smallest")),
+        .select("words_hash", is_frequent("copies", F.lit(sketches.count())).alias("frequent"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("smallest", "order").alias("smallest")),
         f"{folder}/found",
     )
-    linked = sketches.select("doc", "text_hash", "words_hash").join(found, "words_hash").select("doc", "text_hash", "n_links", F.nullif("smallest", F.lit(2**63 - 1)).alias("class_id"))
+    linked = lookup(sketches.select("doc", "text_hash", "words_hash"), found, ["words_hash"], "frequent").select("doc", "text_hash", "n_links", F.nullif("smallest", F.lit(2**63 - 1)).alias("class_id"))
     alone = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text")).where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
     rows = linked.unionByName(alone.select("doc", F.xxhash64("text").alias("text_hash"), F.lit(0).cast("bigint").alias("n_links"), F.col("doc").alias("class_id")))
     return rows.select(F.col("doc").alias("doc_id"), "text_hash", "n_links", "class_id", F.col("doc").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each class; of repeated rows one stays."""
-    found = near_duplicates(docs, similarity)
-    found = write_table(found.where("kept").select(F.col("doc_id").alias("kept_id"), "text_hash").distinct(), f"{run_dir(docs.sparkSession, 'kept_documents')}/kept")
-    mine = docs.withColumn("kept_text", F.xxhash64("text"))
-    stay = mine.join(found, F.col("doc_id").cast("bigint").eqNullSafe(F.col("kept_id")) & (F.col("kept_text") == F.col("text_hash")), "left_semi")
-    return stay.dropDuplicates(["doc_id", "kept_text"]).select(*docs.columns)
+    """``docs`` with one document of each class; of repeated rows one stays.
+
+    Only rows that go, or of which copies go, are looked up; the others are passed on as they are read.
+    """
+    spark = docs.sparkSession
+    found = near_duplicates(docs, similarity).groupBy("doc_id", "text_hash").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    fates = found.where("not kept or n > 1").select(F.col("doc_id").alias("id"), F.xxhash64("doc_id", "text_hash").alias("hash"), "kept")
+    fates = write_table(fates, f"{run_dir(spark, 'kept_documents')}/fates")
+    test = may_contain(fates, "hash")
+    # the documents' own columns are kept in one, so that no name can clash
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("bigint").alias("id"), F.xxhash64(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("row_hash"))
+    looked_up = rows.where(test("row_hash")).join(fates, F.col("row_hash").eqNullSafe(F.col("hash")) & rows["id"].eqNullSafe(fates["id"]), "left").select("row", "row_hash", "kept")
+    once = looked_up.where("kept").groupBy("row_hash").agg(F.any_value("row").alias("row"))
+    stay = rows.where(~test("row_hash")).select("row").union(looked_up.where("kept is null").select("row")).union(once.select("row"))
+    return stay.select("row.*")
 
 
 def document_links(spark: SparkSession, data_dir: str) -> DataFrame:

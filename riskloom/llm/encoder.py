@@ -1,17 +1,16 @@
 """Exact tokenizer encoding that runs the tokenizer once per distinct word.
 
 The supported tokenizers never form a token across the boundary between a
-character that is not white space and a following space. A text is therefore
-cut before such spaces, each distinct piece is encoded once per worker, and
-the ids are put together with array operations. Texts in which white space
-precedes a space are encoded whole, as that boundary could fall inside a
-token.
+character that is not white space and a following space. A slice of texts is
+therefore cut before such spaces, each distinct piece is encoded once, and the
+ids are put together with array operations; the pieces stay in Arrow arrays
+throughout. A worker remembers frequent pieces only. Texts in which white space
+precedes a space are encoded whole, as that boundary could fall inside a token.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +19,16 @@ from tokenizers import Tokenizer
 
 #: White space before a space: such texts are not cut into words.
 DOUBLE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
-#: Distinct words remembered per worker before its memory starts afresh.
-MEMORY_WORDS = 400_000
+#: Words a worker remembers at most, and how often a slice must hold a word for that.
+MEMORY_WORDS, FREQUENT = 50_000, 4
 #: Texts are encoded in slices of about this many bytes, which bounds a worker's memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 8 << 20
 #: New words are encoded so many at a time.
 JOINED_WORDS = 200
 #: Symbols that can stand between words; the first one is taken that is a token of its own.
 MARKS = (" §", " ©", " |", " #")
+#: A piece that starts with a space and ends without white space.
+INNER_WORD = r"(?s)^ .*[^\s\x0b\x1c-\x1f\x{85}\p{Z}]$"
 LEADING_SPACE, NOTHING = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
 
 _workers: dict[str, "WordEncoder"] = {}
@@ -51,10 +52,7 @@ class WordEncoder:
         marks = [(i.ids[0], m) for m in MARKS if len(i := self.tokenizer.encode(m, add_special_tokens=False)) == 1]
         self.mark_id, self.mark = marks[0] if marks else special[0]
         self.encode_long, self.long_word = encode_long, long_word
-        self._forget()
-
-    def _forget(self) -> None:
-        self.index: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())
         self.ids = np.zeros(0, np.int32)
         self.ends = np.zeros(1, np.int64)
 
@@ -63,53 +61,44 @@ class WordEncoder:
             return self.encode_long(self.tokenizer, text)
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_joined(self, words: list[str], separator: str, separator_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of ``words``, and how many each has, from one call with ``separator`` after every word."""
-        text = separator.join([*words, ""])
-        # encode_batch_fast leaves out the tokens' places in the text
-        found = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
-        cuts = np.flatnonzero(found == separator_id)
-        if len(cuts) == len(words):
-            return np.delete(found, cuts), np.diff(cuts, prepend=-1) - 1
-        each = [self._encode_whole(w) for w in words]  # a word holds the separator's id itself
-        return np.array([i for ids in each for i in ids], np.int32), np.array([len(ids) for ids in each])
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, many at a time.
+    def _encode_joined(self, words: pa.Array, separator: str, separator_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``words``, and how many each has, from texts in which ``separator`` follows every word."""
+        offsets = np.append(np.arange(0, len(words), JOINED_WORDS), len(words)).astype(np.int32)
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), words), pa.scalar(separator, words.type)).to_pylist()
+        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for a, b, text in zip(offsets, offsets[1:], texts):
+            # encode_batch_fast leaves out the tokens' places in the text
+            found = np.array(self.tokenizer.encode_batch_fast([text + separator], add_special_tokens=False)[0].ids, np.int32)
+            cuts = np.flatnonzero(found == separator_id)
+            if len(cuts) == b - a:
+                ids.append(found[found != separator_id])
+                sizes.append(np.diff(cuts, prepend=-1) - 1)
+            else:  # a word holds the separator's id itself
+                each = [self._encode_whole(w) for w in words[a:b].to_pylist()]
+                ids.append(np.array([i for part in each for i in part], np.int32))
+                sizes.append(np.array([len(part) for part in each]))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct ``words``, how many each has, and the order in which they come.
 
         A symbol stands between words that start with a space and end without
-        one, as neighbours in a text do; the others are kept apart by a special
-        token, which takes the tokenizer longer.
+        white space, as neighbours in a text do; the others are kept apart by a
+        special token, which takes the tokenizer longer.
         """
-        long = [w for w in words if len(w) > self.long_word]
-        short = [w for w in words if len(w) <= self.long_word]
-        inner = [w for w in short if w[:1] == " " and not w[-1].isspace()]
-        outer = [w for w in short if w[:1] != " " or w[-1].isspace()]
-        ids, sizes = [self.ids], []
-        for part, separator, separator_id in ((inner, self.mark, self.mark_id), (outer, self.separator, self.separator_id)):
-            for i in range(0, len(part), JOINED_WORDS):
-                found, counts = self._encode_joined(part[i : i + JOINED_WORDS], separator, separator_id)
-                ids.append(found)
-                sizes.append(counts)
-        for word in long:
-            found = np.array(self._encode_whole(word), np.int32)
-            sizes.append(np.array([len(found)]))
+        long = pc.greater(pc.binary_length(words), self.long_word).to_numpy(zero_copy_only=False)
+        inner = pc.match_substring_regex(words, INNER_WORD).to_numpy(zero_copy_only=False)
+        ids, sizes, order = [], [], []
+        for chosen, separator, separator_id in ((inner & ~long, self.mark, self.mark_id), (~inner & ~long, self.separator, self.separator_id)):
+            order.append(np.flatnonzero(chosen))
+            found, counts = self._encode_joined(words.take(pa.array(order[-1])), separator, separator_id)
             ids.append(found)
-        known = len(self.index)
-        self.index.update(zip(inner + outer + long, range(known, known + len(words))))
-        self.ids = np.concatenate(ids)
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
-
-    def _numbers(self, words: pa.Array) -> np.ndarray:
-        """Positions of distinct ``words`` in the memory, learning those not met before."""
-        words = words.to_pylist()
-        numbers = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(numbers < 0)
-        if len(unknown):
-            new = [words[i] for i in unknown.tolist()]
-            self._learn(new)
-            numbers[unknown] = np.fromiter(map(self.index.__getitem__, new), np.int64, len(new))
-        return numbers
+            sizes.append(counts)
+        order.append(np.flatnonzero(long))
+        for word in words.take(pa.array(order[-1])).to_pylist():
+            ids.append(np.array(self._encode_whole(word), np.int32))
+            sizes.append(np.array([len(ids[-1])]))
+        return np.concatenate(ids), np.concatenate(sizes), np.concatenate(order)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after the other, and the end of each text in them (a leading 0 included). NULL is empty."""
@@ -125,32 +114,45 @@ class WordEncoder:
         return np.concatenate(ids), np.concatenate(ends)
 
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.index) > MEMORY_WORDS:
-            self._forget()
         cut = pc.invert(pc.match_substring_regex(texts, DOUBLE_SPACE))
         pieces = pc.split_pattern(pc.if_else(cut, texts, ""), " ")
         counts = np.diff(pieces.offsets.to_numpy())
         coded = pieces.flatten().dictionary_encode()
-        first = np.cumsum(counts) - counts
-        numbers = np.zeros(len(coded), np.int64)
-        codes = coded.indices.to_numpy(zero_copy_only=False)
-        leads = np.zeros(len(coded), bool)
-        leads[first] = True
+        codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        # a text's first piece has no space before it, all others have
+        leads = np.zeros(len(codes), bool)
+        leads[np.cumsum(counts) - counts] = True
         starting, lead_codes = np.unique(codes[leads], return_inverse=True)
-        inside, rest_codes = np.unique(codes[~leads], return_inverse=True)
-        spaced = pc.binary_join_element_wise(LEADING_SPACE, coded.dictionary.take(pa.array(inside)), NOTHING)
-        numbers[~leads] = self._numbers(spaced)[rest_codes]
-        numbers[leads] = self._numbers(coded.dictionary.take(pa.array(starting)))[lead_codes]
-        sizes = self.ends[numbers + 1] - self.ends[numbers]
+        spaced = pc.binary_join_element_wise(LEADING_SPACE, coded.dictionary, NOTHING)
+        codes[leads] = len(spaced) + lead_codes
+        words = pa.concat_arrays([spaced, coded.dictionary.take(pa.array(starting))])
+        used = np.bincount(codes, minlength=len(words))
+
+        numbers = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        new = np.flatnonzero((numbers < 0) & (used > 0))
+        found, sizes, order = self._encode_words(words.take(pa.array(new)))
+        new = new[order]
+        numbers[new] = len(self.known) + np.arange(len(new))
+        all_ids, all_ends = np.concatenate([self.ids, found]), np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+        sizes = np.diff(all_ends)[numbers[codes]]
         ends = np.cumsum(sizes)
-        take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.ends[numbers] - (ends - sizes), sizes)
-        ids, text_ends = self.ids[take], np.concatenate([[0], ends])[np.cumsum(counts)] if len(ends) else np.zeros(0, np.int64)
+        take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(all_ends[numbers[codes]] - (ends - sizes), sizes)
+        ids, text_ends = all_ids[take], np.concatenate([[0], ends])[np.cumsum(counts)] if len(ends) else np.zeros(0, np.int64)
         text_ends = np.concatenate([[0], text_ends]).astype(np.int64)
+        if len(self.known) < MEMORY_WORDS:
+            kept = np.flatnonzero(used[new] >= FREQUENT)[: MEMORY_WORDS - len(self.known)]
+            self._remember(words.take(pa.array(new[kept])), [all_ids[all_ends[i] : all_ends[i + 1]] for i in (len(self.known) + kept).tolist()])
         whole = np.flatnonzero(~cut.to_numpy(zero_copy_only=False))
         if len(whole):
             ids, text_ends = self._insert_whole(ids, text_ends, texts, whole)
         return ids, text_ends
 
+    def _remember(self, words: pa.Array, ids: list[np.ndarray]) -> None:
+        self.known = pa.concat_arrays([self.known, words])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, *ids])
+
     def _insert_whole(self, ids: np.ndarray, ends: np.ndarray, texts: pa.Array, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         parts, sizes, at = [], np.diff(ends), 0
         for i in whole.tolist():

@@ -5,7 +5,7 @@ them. A shard holds documents in ascending key order:
 
 - 8 bytes ``TOKENZD1``, then the 32-byte SHA-256 of the dictionary;
 - one zstandard frame per document: its ids as little-endian unsigned 32-bit integers;
-- the index, four little-endian unsigned 64-bit integers per document: key, id position in the shard, byte offset, number of ids;
+- the index, five little-endian 64-bit integers per document: 1 if it has a key or else 0, the key, id position in the shard, byte offset, number of ids;
 - 16 bytes: the index's offset and its number of documents.
 
 With the index, a single short document is read by one seek and one small
@@ -14,8 +14,8 @@ of documents. Tasks write shards under names of their own and only finished
 ones are listed, so a repeated task leaves no double rows.
 
 Defined cases: NULL or empty texts hold just the end id; documents with equal
-keys are all kept, next to each other; a NULL key is stored as the largest
-unsigned number and sorts first; an empty table gives an empty corpus.
+keys are all kept, next to each other; documents with a NULL key come first;
+an empty table gives an empty corpus.
 """
 
 from __future__ import annotations
@@ -29,23 +29,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from riskloom.llm.bpe import encode_text, tokenizer_json
 from riskloom.llm.encoder import worker_encoder
+from riskloom.llm.store import open_store
 from riskloom.sources.tables import read_table
 from riskloom.workspace import run_dir, write_table
 
 MAGIC = b"TOKENZD1"
-NULL_KEY = 2**64 - 1
 DICTIONARY_BYTES = 112_640
 #: The dictionary is trained on at most about this many documents and ids of each.
 SAMPLE_DOCS, SAMPLE_IDS = 2000, 4096
 LEVEL = 3
-INDEX = np.dtype([("key", "<u8"), ("start", "<u8"), ("offset", "<u8"), ("n_ids", "<u8")])
+INDEX = np.dtype([("keyed", "<i8"), ("key", "<i8"), ("start", "<i8"), ("offset", "<i8"), ("n_ids", "<i8")])
+#: Documents are read back together up to about this many ids.
+READ_IDS = 1 << 20
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
@@ -76,7 +77,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         encoder = worker_encoder(tokenizer)
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared, write_dict_id=False)
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         path, index, start = f"{root}/shard-{uuid.uuid4().hex}.bin", [], 0
         file, offset = None, len(MAGIC) + len(digest)
         for batch in batches:
@@ -89,7 +90,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             for name, a, b in zip(batch.column(0).to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
                 frame = compressor.compress(np.append(ids[a:b], end_id).astype("<u4").tobytes())
                 file.write(frame)
-                index.append((NULL_KEY if name is None else name % 2**64, start, offset, b - a + 1))
+                index.append((name is not None, name or 0, start, offset, b - a + 1))
                 start, offset = start + b - a + 1, offset + len(frame)
         if file is not None:
             file.write(np.array(index, INDEX).tobytes() + np.array([offset, len(index)], "<u8").tobytes())
@@ -123,7 +124,7 @@ class ShardReader:
     """One shard, open for reading documents by position."""
 
     def __init__(self, folder: str, shard: str, dictionary: bytes):
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         self.file = store.open_input_file(f"{root}/{shard}")
         size = self.file.size()
         if self.file.read_at(len(MAGIC) + 32, 0) != MAGIC + hashlib.sha256(dictionary).digest():
@@ -150,16 +151,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for shard, base in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 reader = ShardReader(folder, shard, dictionary)
-                for first in range(0, len(reader.index), 1000):
-                    part = reader.index[first : first + 1000]
-                    ids = [reader.ids(first + i) for i in range(len(part))]
+                groups = (np.cumsum(reader.index["n_ids"]) - 1) // READ_IDS
+                cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
+                for first, end in zip(cuts, cuts[1:]):
+                    part = reader.index[first:end]
                     ends = np.concatenate([[0], np.cumsum(part["n_ids"])]).astype(np.int32)
-                    keys = pa.array(part["key"].view("<i8"), pa.int64(), mask=part["key"] == NULL_KEY)
-                    values = pa.array(np.concatenate(ids).view("<i4"))
-                    columns = [keys, pa.array(base + part["start"].astype(np.int64)), pa.array(part["n_ids"].astype(np.int64)), pa.ListArray.from_arrays(pa.array(ends), values)]
+                    values = pa.array(np.concatenate([reader.ids(i) for i in range(first, end)]).view("<i4"))
+                    columns = [pa.array(part["key"], mask=part["keyed"] == 0), pa.array(base + part["start"]), pa.array(part["n_ids"]), pa.ListArray.from_arrays(pa.array(ends), values)]
                     yield pa.RecordBatch.from_arrays(columns, ["key", "start", "n_tokens", "ids"])
 
-    placed = shards.select("shard", before.alias("base")).repartition(F.col("shard"))
+    placed = shards.select("shard", before.alias("base")).repartition(max(1, shards.count()))  # a shard per task
     return placed.mapInArrow(read, "key bigint, start bigint, n_tokens bigint, ids array<int>")
 
 

@@ -1,12 +1,14 @@
 """Main text of web pages by the distribution of text over their lines.
 
-The markup is stripped, and each block element gives one line. Lines inside
-menus, headers, footers, sidebars, notices, adverts, forms, comments and the
-like count as empty. Over the lines' text lengths a short window slides: where
-its sum rises from nothing the text surges, where it falls back to nothing it
-dives, and the lines between a surge and its dive form one stretch. The
-article is the stretch or stretches marked as article or main content; on
-pages without such markup, the longest stretch and those of comparable length.
+The markup is stripped, and each block element gives one line. Menus, headers,
+footers, sidebars, notices, adverts, forms, comments and the like are left out
+where their elements or names say so. Of the other lines, only text outside
+links counts. Over these lengths a short window slides: the text surges where
+its sum first rises above a share of the page's highest, and dives where it
+last falls below it. The article lies between the first surge and the last
+dive, short lines and what a removed part stood between included; runs of
+links are menus there. Where the page marks its article or main content, the
+surge and the dive are those of the marked lines.
 
 Defined cases: NULL or empty pages and pages without text give an empty text;
 unclosed elements end with their parent, and where HTML lets the end tag be
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,8 @@ BLOCKS = frozenset(
 )
 #: Elements whose content is never article text.
 ASIDE = frozenset("aside button datalist dialog footer form head iframe menu nav noscript object select svg template".split())
+#: Of these, the ones that stand within a line and do not end it.
+WITHIN_LINE = frozenset("button datalist iframe noscript object select svg template".split())
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title xmp".split())
 #: Elements without content.
@@ -45,6 +50,7 @@ ENDED_BY = {
     **dict.fromkeys(["td", "th"], (frozenset(["td", "th"]), frozenset(["table", "tr"]))),
     **dict.fromkeys(["tr"], (frozenset(["tr"]), frozenset(["table"]))),
     **dict.fromkeys(["thead", "tbody", "tfoot"], (frozenset(["thead", "tbody", "tfoot"]), frozenset(["table"]))),
+    "a": (frozenset(["a"]), BLOCKS),
     "p": (frozenset(["p"]), frozenset(["button", "caption", "object", "table", "td", "template", "th"])),
 }
 #: Names in class, id or role that mark a part beside the article: a telling word, alone or with others that say nothing of the content.
@@ -64,10 +70,15 @@ TAG = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)(
 LABELS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
-#: Lines in the sliding window; a part beside the article is at least as wide.
-WINDOW = 3
-#: Without article markup, stretches of at least this share of the longest one count as article text.
-COMPARABLE = 0.3
+#: Lines that the sliding window reaches to either side.
+REACH = 3
+#: Share of the highest windowed sum at which the text surges and dives.
+DENSE = 0.2
+#: Lines about the page's rights, which end many pages without markup of their own.
+RIGHTS = re.compile(r"(?:©|\(c\)\s|copyright\b|all rights reserved)", re.I)
+
+#: A line: its text, its letters and digits outside links, its links, and whether it is marked as article.
+Line = tuple[str, int, int, bool]
 
 
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
@@ -81,19 +92,24 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     return any(BESIDE.fullmatch(label) for names in labels for label in names)
 
 
-def page_lines(html: str) -> list[tuple[str, bool]]:
-    """The page's lines as (text, inside an article); parts beside the article leave ``WINDOW`` empty lines."""
-    lines: list[tuple[str, bool]] = []
+def page_lines(html: str) -> list[Line]:
+    """The page's lines without the parts that are marked as lying beside the article."""
+    lines: list[Line] = []
     parts: list[str] = []
+    plain: list[str] = []  # the parts outside links
+    links = 0
     articles, position = 0, 0
     opened: list[str] = []
     skipped = -1  # place in ``opened`` of the element being left out
 
     def end_line() -> None:
+        nonlocal links
         text = " ".join(unescape("".join(parts)).split())
-        parts.clear()
         if text:
-            lines.append((text, articles > 0))
+            lines.append((text, sum(map(str.isalnum, unescape("".join(plain)))), links, articles > 0))
+        parts.clear()
+        plain.clear()
+        links = 0
 
     def end_element(names: frozenset[str], beyond: frozenset[str]) -> None:
         """End the innermost open element of ``names`` and all in it, unless one of ``beyond`` is in between."""
@@ -111,6 +127,8 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
         tag = TAG.search(html, position)
         if skipped < 0:
             parts.append(html[position : tag.start() if tag else len(html)])
+            if "a" not in opened:
+                plain.append(parts[-1])
         if not tag:
             break
         position = tag.end()
@@ -121,7 +139,7 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, position)
             position = end.end() if end else len(html)
             continue
-        block = name in BLOCKS or name in ASIDE
+        block = name in BLOCKS or name in ASIDE and name not in WITHIN_LINE
         if skipped < 0 and name == "br":
             parts.append(" ")
         elif skipped < 0 and block:
@@ -142,35 +160,43 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
         if skipped >= 0:
             continue
         if _is_aside(name, attributes, articles > 0):
-            end_line()
             skipped = len(opened) - 1
-            lines.extend([("", False)] * (0 if articles else WINDOW))
         elif name in ("article", "main"):
             articles += 1
+        elif name == "a":
+            links += 1
     end_line()
     return lines
 
 
-def stretches(lengths: np.ndarray, window: int = WINDOW) -> list[tuple[int, int]]:
-    """Ranges of lines from a surge of the windowed text length to its dive."""
+def surge_and_dive(lengths: np.ndarray, reach: int = REACH, dense: float = DENSE) -> tuple[int, int]:
+    """The lines from the first surge of the windowed text length to its last dive, the end not included."""
     if not lengths.any():
-        return []
-    sums = np.convolve(lengths, np.ones(window, np.int64))[: len(lengths)]
-    dense = np.concatenate([[0], (sums > 0).astype(np.int8), [0]])
-    surges, dives = np.flatnonzero(np.diff(dense) == 1), np.flatnonzero(np.diff(dense) == -1)
-    return list(zip(surges.tolist(), dives.tolist()))
+        return 0, 0
+    sums = np.convolve(lengths, np.ones(2 * reach + 1, np.int64))[reach : reach + len(lengths)]
+    within = np.flatnonzero((sums >= dense * sums.max()) & (lengths > 0))
+    return int(within[0]), int(within[-1]) + 1
+
+
+def without_menus(lines: list[Line]) -> list[Line]:
+    """``lines`` without runs of nothing but links; a line that is a single link stays."""
+    kept: list[Line] = []
+    for menu, run in groupby(lines, key=lambda line: line[1] == 0 and line[2] > 0):
+        run = list(run)
+        if not menu or sum(links for _, _, links, _ in run) == 1:
+            kept += run
+    return kept
 
 
 def main_text(html: str | None) -> str:
     """The article's lines, one per block, joined by newlines."""
     lines = page_lines(html or "")
-    found = stretches(np.array([len(text) for text, _ in lines], np.int64))
-    if any(inside for _, inside in lines):
-        chosen = [text for a, b in found for text, inside in lines[a:b] if inside]
-    else:
-        sizes = [sum(len(text) for text, _ in lines[a:b]) for a, b in found]
-        chosen = [text for (a, b), size in zip(found, sizes) if size >= COMPARABLE * max(sizes) for text, _ in lines[a:b]]
-    return "\n".join(text for text in chosen if text)
+    marked = [line for line in lines if line[3]]
+    if not marked:
+        lines = [line for line in without_menus(lines) if not RIGHTS.match(line[0])]
+    lengths = np.array([len(text) if inside else 0 for text, _, _, inside in lines] if marked else [plain for _, plain, _, _ in lines], np.int64)
+    start, end = surge_and_dive(lengths, dense=0.0 if marked else DENSE)
+    return "\n".join(text for text, _, _, inside in lines[start:end] if inside or not marked)
 
 
 @F.arrow_udf(StringType())

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.groups import LINK_SCHEMA, connected_components, link_summary, map_units, pair_units
 from riskloom.llm.membership import may_contain
-from riskloom.llm.words import scramble, window_hashes, word_hashes
+from riskloom.llm.words import scramble, text_slices, window_hashes, word_hashes
 from riskloom.operators.lookup import is_frequent, lookup
 from riskloom.sources.tables import read_table
 from riskloom.workspace import run_dir, write_table
@@ -80,7 +80,7 @@ def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Per document ``doc, text_hash, words_hash, signature``; texts without words are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 2)):
             words, ends = word_hashes(batch.column(2))
             bounds = [(i, a, b) for i, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
             kept = batch.take(pa.array([i for i, _, _ in bounds], pa.int64()))
@@ -173,7 +173,7 @@ def verified_links(members: DataFrame, listed: DataFrame, similarity: float) ->
     """Links within clusters by exact similarity; ``members`` has cluster, cls, copies and text, ``listed`` the same rows without text."""
 
     def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 3)):
             words, ends = word_hashes(batch.column(3))
             grams = [shingles(words[a:b]).tobytes() for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(grams, pa.binary())], ["cluster", "cls", "copies", "shingles"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -50,3 +52,10 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
             return scramble(total)
         span = span[:-size] * scale + span[size:]
         scale, size = np.uint64(int(scale) ** 2 % 2**64), size * 2
+
+
+def text_slices(batch: pa.RecordBatch, column: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts with about ``size`` bytes of text each, so that a task's memory does not depend on the rows in a batch."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), batch.num_rows]
+    yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))

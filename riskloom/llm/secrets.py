@@ -1,12 +1,11 @@
 """Secrets in texts: fixed patterns, and a linear-chain conditional random field for what they miss.
 
-The field tags tokens as the beginning of a secret, its inside, or outside.
-It looks at a token's shape, at the words and signs around it and at the kind
-of file, and the best tag sequence is found by the Viterbi algorithm. Only
-tokens of ``SECRET_CHARS`` or more letters and digits mixed can be part of a
-secret; all others are outside by definition, so the chain falls into short
-runs that are decoded one by one with the same result. The field is trained on
-a bounded sample of documents whose tags come from the patterns.
+The field tags every token of a text as the beginning of a secret, its inside,
+or outside, from its shape, the words and signs around it and the kind of file
+(see :mod:`tag_field`). It is trained on a bounded sample of documents whose
+tags come from the patterns. As patterns only know some forms of secrets, each
+is shown in further ones: of letters only, of digits only, and in groups with
+spaces between.
 
 Defined cases: NULL and empty texts have no spans; repeated rows get the same
 spans; positions count code points, ends are exclusive. Spans of the field
@@ -15,15 +14,17 @@ that lie within a pattern's span are left out. Whole texts are read.
 
 from __future__ import annotations
 
+import random
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.tag_field import BEGIN, INSIDE, NOTHING, OUTSIDE, TagModel, Tokens, file_kind, tokenize, train
+from riskloom.llm.words import text_slices
 from riskloom.sources.tables import read_table
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -32,14 +33,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "model")
 
-SECRET_CHARS = 8
-TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]+|[^\sA-Za-z0-9+/_.=-]")
-DIGIT = re.compile(r"[0-9]")
-TOKEN_START = re.compile(r"[A-Za-z0-9+/_.=-]*\Z")
-TOKEN_REST = re.compile(r"[A-Za-z0-9+/_.=-]*")
-OUTSIDE, BEGIN, INSIDE = range(3)
-#: Runs longer than this are left out of the training, not of the tagging.
-TRAINING_RUN = 40
+#: Characters in a stretch of text for training.
+STRETCH = 200
+#: Of stretches without secrets, those with a word of at least 8 characters with digits are all trained on, of the others one in so many, counting as many.
+PLAIN = 20
+HARD = re.compile(r"(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{8,}")
 
 Span = tuple[int, int, str]
 
@@ -56,169 +54,101 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def candidate_runs(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Tokens that could belong to a secret, in runs of neighbours with only white space between them."""
-    run: list[tuple[int, int]] = []
-    position = 0
-    while digit := DIGIT.search(text, position):
-        start = digit.start()
-        while start > position and TOKEN_REST.fullmatch(text, start - 1, start):
-            start -= 1
-        position = TOKEN_REST.match(text, digit.start()).end()
-        token = text[start:position]
-        if len(token) >= SECRET_CHARS and re.search("[A-Za-z]", token):
-            if run and text[run[-1][1] : start].strip():
-                yield run
-                run = []
-            run.append((start, position))
-    if run:
-        yield run
-
-
-def file_features(text: str) -> list[str]:
-    """What kind of file the text looks like."""
-    lines = text.count("\n") + 1
-    return [f"assignments:{min(3, 4 * text.count('=') // lines)}", f"code:{min(3, 4 * (text.count(';') + text.count('{')) // lines)}"]
-
-
-def token_features(text: str, start: int, end: int, about_file: Sequence[str]) -> list[str]:
-    token = text[start:end]
-    digits, upper, lower = (sum(map(test, token)) for test in (str.isdigit, str.isupper, str.islower))
-    switches = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:]))
-    signs = [f"has:{sign}" for sign in "+/_.=-" if sign in token]
-    shape = [f"length:{min(len(token) // 8, 6)}", f"upper:{upper > 0}", f"lower:{lower > 0}", *signs, f"digits:{4 * digits // len(token)}", f"switches:{6 * switches // len(token)}", f"distinct:{min(len(set(token)) // 4, 5)}"]
-    before = TOKEN.findall(text[max(0, start - 60) : start])[-4:][::-1]
-    after = TOKEN.findall(text[end : end + 40])[:2]
-    near = [f"before{i}:{w.lower()}" for i, w in enumerate(before) if len(w) < 20] + [f"after{i}:{w.lower()}" for i, w in enumerate(after) if len(w) < 20]
-    return ["any", *shape, *near, *about_file]
-
-
-@dataclass
-class TagModel:
-    """Weights of the conditional random field: one row per feature, one column per tag."""
-
-    features: dict[str, int] = field(default_factory=dict)
-    weights: np.ndarray = field(default_factory=lambda: np.zeros((0, 3)))
-    moves: np.ndarray = field(default_factory=lambda: np.zeros((3, 3)))
-
-    def tag(self, tokens: list[list[str]]) -> list[int]:
-        """Most likely tags of a run of tokens between outside tokens (Viterbi)."""
-        scores = np.array([sum((self.weights[self.features[f]] for f in names if f in self.features), np.zeros(3)) for names in tokens])
-        best, came = scores[0] + self.moves[OUTSIDE], []
-        for score in scores[1:]:
-            ways = best[:, None] + self.moves
-            came.append(ways.argmax(axis=0))
-            best = ways.max(axis=0) + score
-        tags = [int((best + self.moves[:, OUTSIDE]).argmax())]
-        for back in reversed(came):
-            tags.append(int(back[tags[-1]]))
-        return tags[::-1]
-
-
-def _allowed(moves: np.ndarray) -> np.ndarray:
-    """A secret's inside follows only its beginning or inside."""
-    moves = moves.copy()
-    moves[OUTSIDE, INSIDE] = -1e9
-    return moves
-
-
-def train_tags(runs: list[tuple[list[list[str]], list[int]]], steps: int = 200, penalty: float = 0.02, rare: int = 3) -> TagModel:
-    """Maximum likelihood with a quadratic penalty, by adaptive gradient steps over all runs at once.
-
-    Features seen fewer than ``rare`` times are left out. Without any secret in
-    ``runs`` the model tags nothing.
-    """
-    if not any(tag != OUTSIDE for _, tags in runs for tag in tags):
-        return TagModel()
-    counts: dict[str, int] = {}
-    for tokens, _ in runs:
-        for names in tokens:
-            for name in names:
-                counts[name] = counts.get(name, 0) + 1
-    features = {name: i for i, name in enumerate(n for n, c in counts.items() if c >= rare)}
-    longest = max(len(tags) for _, tags in runs)
-    shape = (len(runs), longest + 1)
-    gold, real = np.zeros(shape, np.int64), np.zeros(shape, bool)
-    place, which = [], []
-    for r, (tokens, tags) in enumerate(runs):
-        gold[r, : len(tags)], real[r, : len(tags)] = tags, True
-        for i, names in enumerate(tokens):
-            known = [features[n] for n in names if n in features]
-            place += [r * shape[1] + i] * len(known)
-            which += known
-    place_, which_ = np.array(place, np.int64), np.array(which, np.int64)
-    weights, moves = np.zeros((len(features), 3)), np.zeros((3, 3))
-    seen_w, seen_m = np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)
-    truth = np.eye(3)[gold]
-    true_moves = np.eye(3)[OUTSIDE][:, None] * truth[:, 0].sum(0) + np.einsum("rib,ric->bc", truth[:, :-1], truth[:, 1:])
-    size = gold.size
-    for _ in range(steps):
-        scores = np.stack([np.bincount(place_, weights[which_, y], size) for y in range(3)], 1).reshape(*shape, 3)
-        scores[~real] = [0, -1e9, -1e9]  # what follows a run is outside
-        step = _allowed(moves)
-        ahead, back = [scores[:, 0] + step[OUTSIDE]], [np.zeros((shape[0], 3))]
-        for i in range(1, shape[1]):
-            ahead.append(np.logaddexp.reduce(ahead[-1][:, :, None] + step, axis=1) + scores[:, i])
-            back.append(np.logaddexp.reduce(step + (scores[:, -i] + back[-1])[:, None, :], axis=2))
-        back.reverse()
-        total = np.logaddexp.reduce(ahead[-1], axis=1)
-        chance = np.exp(np.stack([a + b for a, b in zip(ahead, back)], 1) - total[:, None, None])
-        pairs = sum(np.exp(ahead[i][:, :, None] + step + (scores[:, i + 1] + back[i + 1])[:, None, :] - total[:, None, None]).sum(0) for i in range(longest))
-        expected_moves = np.eye(3)[OUTSIDE][:, None] * chance[:, 0].sum(0) + pairs
-        gap = (truth - chance).reshape(-1, 3)
-        slope_w = np.stack([np.bincount(which_, gap[place_, y], len(features)) for y in range(3)], 1) - penalty * weights
-        slope_m = true_moves - expected_moves - penalty * moves
-        seen_w += slope_w**2
-        seen_m += slope_m**2
-        weights += 0.3 * slope_w / np.sqrt(seen_w)
-        moves += 0.3 * slope_m / np.sqrt(seen_m)
-    return TagModel(features, weights, _allowed(moves))
-
-
-def tagged_runs(text: str) -> Iterator[tuple[list[list[str]], list[int]]]:
-    """Training runs of a text: token features, and tags taken from the patterns."""
-    spans, about_file = pattern_spans(text), file_features(text)
-    for run in candidate_runs(text):
-        tags = []
-        for start, end in run:
-            inside = [s for s in spans if s[0] < end and start < s[1]]
-            same = tags and tags[-1] != OUTSIDE and inside and inside[0][0] < start - 60
-            tags.append((INSIDE if same else BEGIN) if inside else OUTSIDE)
-        if len(run) <= TRAINING_RUN:
-            yield [token_features(text, a, b, about_file) for a, b in run], tags
-
-
-def fit_secret_model(docs: DataFrame, text: str = "text", sample_docs: int = 5000) -> TagModel:
-    """Train the field on about ``sample_docs`` documents of ``docs``."""
+def value_spans(text: str) -> list[tuple[int, int]]:
+    """The secrets themselves that the patterns find, without the names they are assigned to."""
+    spans = [(m.start(2), m.end(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    spans += [(a, b) for a, b, kind in pattern_spans(text) if kind != "assign"]
+    return [s for i, s in enumerate(sorted(spans)) if not any(a <= s[0] < b for a, b in sorted(spans)[:i])]
+
+
+def label(tokens: Tokens, spans: list[list[tuple[int, int]]]) -> np.ndarray:
+    """Tags of ``tokens`` from the secrets of each text: the first token of a secret begins it, further ones lie inside."""
+    tags, first = np.full(len(tokens.text), OUTSIDE), np.searchsorted(tokens.text, np.arange(len(spans) + 1))
+    for text, found in enumerate(spans):
+        part = slice(first[text], first[text + 1])
+        for start, end in found:
+            inside = part.start + np.flatnonzero((tokens.start[part] < end) & (tokens.end[part] > start))
+            tags[inside] = INSIDE
+            tags[inside[:1]] = BEGIN
+    return tags
+
+
+def stretches(text: str, draw: random.Random) -> Iterator[tuple[str, list[tuple[int, int]], int]]:
+    """Parts of a text to train on: the part, its secrets and its importance."""
+    secrets, start = value_spans(text), 0
+    while start < len(text):
+        end = max([start + STRETCH, *(b + 20 for a, b in secrets if start <= a < start + STRETCH)])  # secrets are not cut
+        part = text[start:end]
+        found = [(a - start, b - start) for a, b in secrets if start <= a and b <= end]
+        if len(part) > 10 * STRETCH:
+            pass  # one secret of thousands of characters teaches nothing about others
+        elif found or HARD.search(part):
+            yield part, found, 1
+        elif not draw.randrange(PLAIN):
+            yield part, [], PLAIN
+        start = end
+
+
+def other_forms(text: str, span: tuple[int, int]) -> list[tuple[str, list[tuple[int, int]]]]:
+    """The text with its secret in forms that the patterns do not describe."""
+    start, end = span
+    value = text[start:end]
+    letters = "".join(chr(97 + ord(c) % 26) if c.isdigit() else c for c in value if c.isalnum())
+    digits = "".join(str(ord(c) % 10) for c in value if c.isalnum())[:12]
+    groups = " ".join(value[i : i + 5] for i in range(0, len(value), 5))
+    return [(text[:start] + v + text[end:], [(start, start + len(v))]) for v in (letters, digits, groups)]
+
+
+def fit_secret_model(docs: DataFrame, text: str = "text", sample_docs: int = 5000, sample_stretches: int = 1500) -> TagModel:
+    """Train the field on about ``sample_docs`` documents of ``docs``, and on at most ``sample_stretches`` parts of them."""
     total = docs.count()
     if not total:
-        return TagModel()
+        return NOTHING
 
-    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draw = random.Random(1)
         for batch in batches:
-            runs = [run for value in batch.column(0).to_pylist() for run in tagged_runs(value or "")]
-            yield pa.RecordBatch.from_pydict({"tokens": pa.array([r[0] for r in runs], pa.list_(pa.list_(pa.string()))), "tags": pa.array([r[1] for r in runs], pa.list_(pa.int32()))})
+            rows = [(part, [list(s) for s in found], weight, *file_kind(value)) for value in batch.column(0).to_pylist() if value for part, found, weight in stretches(value, draw)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), PART.types)], schema=PART)
 
     sample = docs.select(text).sample(min(1.0, sample_docs / total), seed=1)
-    rows = sample.mapInArrow(runs_of, "tokens array<array<string>>, tags array<int>").collect()
-    return train_tags([(r.tokens, r.tags) for r in rows])
-
-
-def secret_spans(text: str, model: TagModel) -> list[Span]:
-    """All spans of a text: those of the patterns, and the field's where no pattern matches."""
-    spans = pattern_spans(text)
-    if model.features:
-        about_file, found = None, []
-        for run in candidate_runs(text):
-            about_file = about_file or file_features(text)
-            tags = model.tag([token_features(text, a, b, about_file) for a, b in run])
-            for (start, end), tag in zip(run, tags):
-                if tag == INSIDE:
-                    found[-1] = (found[-1][0], end, "model")
-                elif tag == BEGIN:
-                    found.append((start, end, "model"))
-        spans += [s for s in found if not any(a <= s[0] and s[1] <= b for a, b, _ in spans)]
-    return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
+    rows = sample.mapInArrow(parts_of, "part string, secrets array<array<bigint>>, weight bigint, assignments bigint, code bigint")
+    rows = rows.orderBy(F.size("secrets") == 0).limit(sample_stretches).collect()  # those with secrets first
+    return train_on([(r.part, [tuple(s) for s in r.secrets], r.weight, (r.assignments, r.code)) for r in rows])
+
+
+PART = pa.schema([("part", pa.string()), ("secrets", pa.list_(pa.list_(pa.int64()))), ("weight", pa.int64()), ("assignments", pa.int64()), ("code", pa.int64())])
+
+
+def train_on(parts: list[tuple[str, list[tuple[int, int]], int, tuple[int, int]]]) -> TagModel:
+    """Train on parts of texts (text, secrets, importance, kind of file), each secret also in its other forms."""
+    parts = parts + [(text, spans, weight, kind) for part, found, weight, kind in parts if len(found) == 1 for text, spans in other_forms(part, found[0])]
+    if not parts:
+        return NOTHING
+    tokens = tokenize([p[0] for p in parts], [p[3] for p in parts])
+    return train(tokens, label(tokens, [p[1] for p in parts]), np.array([p[2] for p in parts], float))
+
+
+def secret_spans(texts: list[str], model: TagModel) -> list[list[Span]]:
+    """All spans of each text: those of the patterns, and the field's where no pattern matches."""
+    found = [pattern_spans(text) for text in texts]
+    patterns = [list(spans) for spans in found]
+    tokens = tokenize(texts)
+    tags = model.tag(tokens)
+    begins = np.flatnonzero(tags == BEGIN)
+    after = np.append(np.flatnonzero(tags != INSIDE), len(tags))
+    ends = after[np.searchsorted(after, begins, "right")] - 1  # the last token before one that is not inside
+    for i, start, end in zip(tokens.text[begins].tolist(), tokens.start[begins].tolist(), tokens.end[ends].tolist()):
+        if not any(a <= start and end <= b for a, b, _ in patterns[i]):
+            found[i].append((start, end, "model"))
+    return [sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]))) for spans in found]
+
+
+def _in_slices(texts: pa.Array, model: TagModel) -> Iterator[tuple[str | None, list[Span]]]:
+    for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0):
+        values = part.column(0).to_pylist()
+        yield from zip(values, secret_spans([v or "" for v in values], model))
 
 
 def find_secrets(text: str | Column, model: TagModel) -> Column:
@@ -226,7 +156,7 @@ def find_secrets(text: str | Column, model: TagModel) -> Column:
 
     @F.arrow_udf("array<struct<start:bigint,end:bigint,kind:string>>")
     def find(texts: pa.Array) -> pa.Array:
-        rows = [[dict(zip(("start", "end", "kind"), s)) for s in secret_spans(t.as_py() or "", model)] for t in texts]
+        rows = [[dict(zip(("start", "end", "kind"), s)) for s in spans] for _, spans in _in_slices(texts, model)]
         return pa.array(rows, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])))
 
     return find(text)
@@ -238,9 +168,9 @@ def redact(text: str | Column, model: TagModel, mark: str = "[secret]") -> Colum
     @F.arrow_udf("string")
     def clean(texts: pa.Array) -> pa.Array:
         out = []
-        for value in texts.to_pylist():
+        for value, spans in _in_slices(texts, model):
             parts, position = [], 0
-            for start, end, _ in secret_spans(value or "", model):
+            for start, end, _ in spans:
                 if start >= position:
                     parts += [value[position:start], mark]
                 position = max(position, end)

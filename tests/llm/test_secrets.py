@@ -1,12 +1,13 @@
 """Pattern spans against plain regular expressions, and the trained field on held-out texts. All credentials here are made up for the tests."""
 
+import hashlib
 import os
 import random
 import re
 
 import numpy as np
 
-from riskloom.llm import secrets
+from riskloom.llm import secrets, tag_field
 
 ASSIGN = r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -20,35 +21,56 @@ def test_pattern_spans():
     assert [(a, b) for a, b, k in spans if k == "assign"] == plain
 
 
-def hidden(rng, n=40):
-    return "".join(rng.choices("0123456789abcdef", k=n))
+WORDS = "the of an over ready mail host port call with".split()
+
+
+def value(rng, letters="0123456789abcdefghijkmnpqrstuvwxyzABCDEFGH", n=24):
+    return "".join(rng.choices(letters, k=n))
+
+
+def sentence(rng, name, secret):
+    prose = lambda n: " ".join(rng.choices(WORDS, k=n))
+    return f'{prose(12)} {name} = "{secret}" {prose(9)} on 2024-05-17a at host{rng.randint(1, 99)}.example.com {prose(30)}'
 
 
 def test_field_finds_what_patterns_miss():
     rng = random.Random(5)
-    words = "the of an over ready mail host port call with".split()
-    prose = lambda n: " ".join(rng.choices(words, k=n))
-    make = lambda name, value: f'{prose(12)} {name} = "{value}" {prose(9)} on 2024-05-17a at host{rng.randint(1, 99)}.example.com {prose(3)}'
-    model = secrets.train_tags([run for _ in range(400) for run in secrets.tagged_runs(make("token", hidden(rng)))])
-    held_out = [make("credential", hidden(rng).replace("a", "G")) for _ in range(100)]
-    found = [{t[a:b] for a, b, _ in secrets.secret_spans(t, model)} for t in held_out]
-    want = [re.search('"(.*?)"', t)[1] for t in held_out]
-    assert np.mean([w in f for f, w in zip(found, want)]) > 0.95
-    assert not any("2024" in span or "example" in span for f in found for span in f)
+    draw = random.Random(6)
+    texts = [sentence(rng, rng.choice(["token", "secret"]), value(rng)) for _ in range(400)]
+    model = secrets.train_on([(*part, (0, 0)) for t in texts for part in secrets.stretches(t, draw)])
+    forms = {
+        "another name": ("credential", lambda: value(rng)),
+        "letters": ("credential", lambda: value(rng, "abcdefghijkmnpqrstuvwxyz", 20)),
+        "digits": ("credential", lambda: value(rng, "0123456789", 10)),
+        "groups": ("credential", lambda: " ".join(value(rng, n=5) for _ in range(4))),
+    }
+    for form, (name, make) in forms.items():
+        held_out = [sentence(rng, name, make()) for _ in range(100)]
+        found = [{t[a:b] for a, b, _ in spans} for t, spans in zip(held_out, secrets.secret_spans(held_out, model))]
+        want = [re.search('"(.*?)"', t)[1] for t in held_out]
+        assert np.mean([w in f for f, w in zip(found, want)]) > 0.9, form
+        assert np.mean([len(f) for f in found]) < 1.05, form
 
 
 def test_viterbi_equals_brute_force():
     rng = np.random.default_rng(2)
-    model = secrets.TagModel({str(i): i for i in range(6)}, rng.normal(size=(6, 3)), secrets._allowed(rng.normal(size=(3, 3))))
-    for n in (1, 2, 4):
-        tokens = [[str(i) for i in rng.integers(0, 6, 2)] for _ in range(n)]
+    for n in (1, 2, 5, 7):
+        for row in (1, 3, 100):
+            scores, moves = rng.normal(size=(n, 3)), tag_field._allowed(rng.normal(size=(3, 3)))
+
+            def total(tags):
+                path = [0, *tags, 0]
+                return sum(scores[i, t] for i, t in enumerate(tags)) + sum(moves[a, b] for a, b in zip(path, path[1:]))
+
+            assert tuple(tag_field.best_tags(scores, moves, row)) == max(np.ndindex(*[3] * n), key=total)
 
-        def score(tags):
-            path = [0, *tags, 0]
-            return sum(model.weights[int(f), t] for names, t in zip(tokens, tags) for f in names) + sum(model.moves[a, b] for a, b in zip(path, path[1:]))
 
-        best = max(np.ndindex(*[3] * n), key=score)
-        assert tuple(model.tag(tokens)) == best
+def test_tokens():
+    texts = ["Ab-1 = 'é x'", "", "ab-1\n\nPORT:80"]
+    tokens = tag_field.tokenize(texts)
+    plain = [(i, m.start(), m.end(), m[0].lower()) for i, t in enumerate(texts) for m in re.finditer(r"[A-Za-z0-9+/_.-]+|[^\sA-Za-z0-9+/_.-]", t)]
+    assert list(zip(tokens.text, tokens.start, tokens.end)) == [p[:3] for p in plain]
+    assert len(set(tokens.word)) == len({p[3] for p in plain}) and tokens.word[0] == tokens.word[len(plain) - 4]
 
 
 def test_odd_rows(spark):
@@ -59,14 +81,22 @@ def test_odd_rows(spark):
     got = docs.select("doc_id", secrets.find_secrets("text", model).alias("f"), secrets.redact("text", model).alias("t")).collect()
     assert [len(r.f) for r in got] == [0, 0, 2, 2, 1]
     assert [r.t for r in got] == [None, "", "[secret]", "[secret]", "x1 " * 100000 + "[secret]"]
-    assert secrets.fit_secret_model(docs.where("false")).features == {}
+    assert secrets.fit_secret_model(docs.where("false")) is tag_field.NOTHING
 
 
 def test_documents(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()}
     rows = secrets.document_secrets(spark, sf001).collect()
     assert len(rows) == len(texts)
+    patterns = {
+        "assign": r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?(?P<v>[A-Za-z0-9+/_.=-]+)""",
+        "access": r"(?P<v>AKIA[A-Z0-9]+)",
+        "hex": r"(?P<v>[0-9a-f]+)",
+    }
+    least = {"assign": 6, "access": 20, "hex": 24}
     for r in rows:
-        assert r.n_hex == len(re.findall("[0-9a-f]{24,}", texts[r.doc_id]))
+        base = [(m.start(), i, f"{kind}:{m.start()}:{m.end()}") for i, (kind, p) in enumerate(patterns.items()) for m in re.finditer(p, texts[r.doc_id]) if len(m["v"]) >= least[kind]]
+        assert r.base_sha256 == hashlib.sha256(",".join(b[2] for b in sorted(base)).encode()).hexdigest()
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(b[1] == i for b in base) for i in range(3))
         kinds = [s.split(":")[0] for s in r.spans.split(",")]
         assert (r.n_assign, r.n_access, r.n_hex) == (kinds.count("assign"), kinds.count("access"), kinds.count("hex"))

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.groups import LINK_SCHEMA, connected_components, link_summary, map_units, pair_units
-from riskloom.llm.membership import may_contain
+from riskloom.llm.membership import mark_possible
 from riskloom.llm.words import scramble, text_slices, window_hashes, word_hashes
 from riskloom.operators.lookup import is_frequent, lookup
 from riskloom.sources.tables import read_table
@@ -209,7 +209,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id
     row = F.xxhash64("doc", "text_hash").alias("hash")
     clustered = write_table(clusters.join(classes, "cls").select("cluster", "cls", "copies", "doc", row), f"{folder}/clustered")
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).withColumn("row_hash", F.xxhash64("id", F.xxhash64("text")))
-    texts = texts.where(may_contain(clustered, "hash")("row_hash"))  # most texts are in no cluster and stay out of the join
+    texts = mark_possible(texts, "row_hash", clustered, "hash").where("possible")  # most texts are in no cluster and stay out of the join
     members = texts.join(clustered, F.col("id").eqNullSafe(F.col("doc")) & (F.col("row_hash") == F.col("hash")))
     links = write_table(verified_links(members, clustered, similarity), f"{folder}/links")
 
@@ -240,12 +240,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     found = near_duplicates(docs, similarity).groupBy("doc_id", "text_hash").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
     fates = found.where("not kept or n > 1").select(F.col("doc_id").alias("id"), F.xxhash64("doc_id", "text_hash").alias("hash"), "kept")
     fates = write_table(fates, f"{run_dir(spark, 'kept_documents')}/fates")
-    test = may_contain(fates, "hash")
     # the documents' own columns are kept in one, so that no name can clash
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("bigint").alias("id"), F.xxhash64(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("row_hash"))
-    looked_up = rows.where(test("row_hash")).join(fates, F.col("row_hash").eqNullSafe(F.col("hash")) & rows["id"].eqNullSafe(fates["id"]), "left").select("row", "row_hash", "kept")
+    rows = mark_possible(rows, "row_hash", fates, "hash")
+    looked_up = rows.where("possible").join(fates, F.col("row_hash").eqNullSafe(F.col("hash")) & rows["id"].eqNullSafe(fates["id"]), "left").select("row", "row_hash", "kept")
     once = looked_up.where("kept").groupBy("row_hash").agg(F.any_value("row").alias("row"))
-    stay = rows.where(~test("row_hash")).select("row").union(looked_up.where("kept is null").select("row")).union(once.select("row"))
+    stay = rows.where("not possible").select("row").union(looked_up.where("kept is null").select("row")).union(once.select("row"))
     return stay.select("row.*")
 
 

@@ -2,33 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
-#: Bits of the filter, 4 MB. It sorts out rows well up to some ten million keys; beyond, it lets more and more through.
-BITS = 1 << 25
+#: Bits of the filter. It sorts out rows well up to some millions of keys; beyond, it lets more and more through.
+BITS = 1 << 24
 
 
-def may_contain(keys: DataFrame, column: str) -> Callable[[Column], Column]:
-    """For a table with a 64-bit hash in ``column``: a test that is true for all hashes in it and for few others.
+def mark_possible(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``possible``: true if the 64-bit hash in ``column`` is among those in ``key`` of ``keys``, and seldom otherwise.
 
-    The filter has one bit per remainder of the hash, so its size does not
-    depend on the table. It is meant to keep most rows out of a join.
+    The filter has one bit per remainder of a hash, 64 to a row, so it is
+    broadcast with at most ``BITS / 64`` rows, however many keys there are. It is
+    meant to keep most rows out of a join.
     """
-    place = F.pmod(column, F.lit(BITS))
-    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
-    found = keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    filled = np.zeros(BITS // 64, np.int64)
-    filled[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-
-    @F.arrow_udf(BooleanType())
-    def test(hashes: pa.Array) -> pa.Array:
-        places = hashes.to_numpy().astype(np.int64) % BITS
-        return pa.array((filled[places >> 6] >> (places & 63)) & 1 == 1)
-
-    return test
+    words = keys.select(F.pmod(key, F.lit(BITS)).alias("filter_place")).groupBy(F.shiftright("filter_place", 6).alias("filter_word"))
+    words = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(filter_place & 63 as int))")).alias("filter_bits"))
+    placed = rows.withColumn("filter_place", F.pmod(column, F.lit(BITS))).withColumn("filter_word", F.shiftright("filter_place", 6))
+    bit = F.expr("shiftright(filter_bits, cast(filter_place & 63 as int)) & 1")
+    found = placed.join(F.broadcast(words), "filter_word", "left")
+    return found.withColumn("possible", F.coalesce(bit == 1, F.lit(False))).drop("filter_place", "filter_word", "filter_bits")

@@ -146,7 +146,7 @@ def secret_spans(texts: list[str], model: TagModel) -> list[list[Span]]:
 
 
 def _in_slices(texts: pa.Array, model: TagModel) -> Iterator[tuple[str | None, list[Span]]]:
-    for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0):
+    for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0, 1 << 20):
         values = part.column(0).to_pylist()
         yield from zip(values, secret_spans([v or "" for v in values], model))
 

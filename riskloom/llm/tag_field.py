@@ -23,7 +23,7 @@ AROUND = (-4, -3, -2, -1, 1, 2)
 SHAPES = (1, 7 * 5 * 4, 7, 16, 4, 4)
 NEVER = -1e9
 #: Tokens in a row that the Viterbi algorithm goes through at a time; rows are worked on side by side.
-ROW = 1024
+ROW = 512
 
 SPACE, WORD, SIGN = range(3)
 _CLASS = np.array([SPACE if chr(c).isspace() or c < 32 else WORD if chr(c).isalnum() or chr(c) in "+/_.-" else SIGN for c in range(128)], np.int8)

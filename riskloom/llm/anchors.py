@@ -3,15 +3,17 @@
 Every window of ``width`` symbols (bytes or words) has an anchor: its smallest
 short gram by a fixed order. Equal windows have equal anchors at the same
 place, so repeats can only occur between windows with the same anchor.
-Neighbouring windows with one anchor form a segment; a segment travels as two
-hashes, of its anchor and of its content, not as text.
+Neighbouring windows with one anchor form a segment, also where that gram comes
+again and again as in a line of dashes; a segment travels as two hashes, of its
+anchor and of its content, not as text.
 
 Segments with equal content are settled by their hashes. Only where segments
 share an anchor but differ in content, at the edges of repeated passages, is
-the content itself looked up (``requests``) and handed to an index. An anchor
+the content itself looked up (``requests``) and handed to an index, and where a
+segment holds its anchor twice, as its own windows could be equal. An anchor
 with many such segments, as at the edges of a passage that a large part of the
 documents share, would make one huge index; its windows are dealt out and
-settled one by one instead, by hashes of their whole content.
+settled one by one instead, by two independent hashes of their whole content.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ _POSITION = np.uint64(2**32 - 1)
 LAST_KEY = 2**63 - 1
 #: Differing segments of one anchor that are indexed together; those of more crowded anchors are settled window by window.
 CROWDED = 500
+#: Windows in a segment at most; only periodic text has longer runs of windows with one anchor.
+RUN = 256
+#: The lowest bit of a content hash tells whether the segment holds its anchor more than once.
+FOLDED = np.int64(1)
 
 
 def _powers(rate: np.uint64, n: int) -> np.ndarray:
@@ -94,12 +100,18 @@ class Windows:
         if not len(starts):
             return empty
         place = anchors[starts]
-        cuts = np.concatenate([[0], np.flatnonzero((place[1:] != place[:-1]) | (np.diff(starts) != 1)) + 1, [len(starts)]])
+        anchor = grams[place]
+        new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (np.diff(starts) != 1)])
+        along = np.arange(len(starts))
+        along -= np.maximum.accumulate(np.where(new, along, 0))
+        cuts = np.append(np.flatnonzero(along % RUN == 0), len(starts))
         lo, count = starts[cuts[:-1]], np.diff(cuts)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * _powers(_RATE, len(symbols)))])
         content = (sums[lo + count - 1 + self.width] - sums[lo]) * _powers(_BACK, len(symbols))[lo]
         shape = ((place[cuts[:-1]] - lo) * 2**20 + count).astype(np.uint64)
-        return {"text": text[lo], "lo": lo, "n": count, "anchor": grams[place[cuts[:-1]]].view(np.int64), "content": scramble(content ^ scramble(shape)).view(np.int64)}
+        content = scramble(content ^ scramble(shape)).view(np.int64)
+        folded = place[cuts[1:] - 1] != place[cuts[:-1]]
+        return {"text": text[lo], "lo": lo, "n": count, "anchor": anchor[cuts[:-1]].view(np.int64), "content": content & ~FOLDED | folded}
 
 
 def identity(docs: DataFrame, key: str, text: str) -> list[Column]:
@@ -181,7 +193,7 @@ def _meet(segments: DataFrame, resolve: Callable[[dict[str, np.ndarray]], tuple[
 def part_requests(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The requests among ``found`` whose anchor has up to ``CROWDED`` of them, and those of more crowded anchors."""
     requests = found.where(F.col("state") != REPORT)
-    crowded = F.broadcast(requests.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor"))
+    crowded = requests.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor")
     return requests.join(crowded, "anchor", "left_anti"), requests.join(crowded, "anchor", "left_semi")
 
 
@@ -199,7 +211,7 @@ def settle_windows(
     settle: Callable[[dict[str, np.ndarray]], np.ndarray],
     resolve: Callable[[dict[str, np.ndarray]], tuple[np.ndarray, np.ndarray]],
 ) -> DataFrame:
-    """``doc, text_hash, lo, n``: the windows of the requested segments that repeat, each window dealt by a hash of its content."""
+    """``doc, text_hash, lo, n``: the windows of the requested segments that repeat, each window dealt by one hash of its content and compared by another."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,9 +227,10 @@ def settle_windows(
                 begin = np.cumsum(sizes[mine]) - sizes[mine]
                 text = symbols[np.repeat((ends[rows] + lo)[mine] - begin, sizes[mine]) + np.arange(sizes[mine].sum())]
                 step = np.arange(n[mine].sum()) - np.repeat(np.cumsum(n[mine]) - n[mine], n[mine])
-                content = window_hashes(text, width)[np.repeat(begin, n[mine]) + step].view(np.int64)
+                first = np.repeat(begin, n[mine]) + step
+                dealt, content = (window_hashes(t, width)[first].view(np.int64) for t in (text, scramble(text ^ _RATE)))
                 row = np.repeat(rows[mine], n[mine])
-                found = {"anchor": content, "content": content, "lo": np.repeat(lo[mine], n[mine]) + step, "n": np.ones(len(row), np.int64)}
+                found = {"anchor": dealt, "content": content & ~FOLDED, "lo": np.repeat(lo[mine], n[mine]) + step, "n": np.ones(len(row), np.int64)}
                 yield from _sent(found | {"doc": batch.column(0).to_numpy()[row], "text_hash": batch.column(1).to_numpy()[row]}, settle)
 
     return _meet(_requested(docs, requests).mapInArrow(cut, SEGMENT), resolve).where(F.col("state") == REPORT).select("doc", "text_hash", "lo", "n")

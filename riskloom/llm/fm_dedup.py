@@ -3,11 +3,15 @@
 A window of ``WINDOW_WORDS`` words is removed when the same words also start
 in a document with a smaller key. Segments of windows that could repeat (see
 ``anchors``) are dealt to shards by anchor. Passages with equal content are
-settled by hash, and so are the single windows of very common anchors. For the rest, each shard builds an FM-index: the
-Burrows-Wheeler transform of its segments, stored as bit-packed wavelet levels
-with sampled ranks. The shard's windows are streamed through it by backward
-search, all in step; a window that is matched in full is reported if the
-smallest document among its matches comes before its own.
+settled by hash, and so are the single windows of very common anchors. For the
+rest, each shard builds an FM-index of the segments that a later document could
+repeat: their Burrows-Wheeler transform, stored as bit-packed wavelet levels
+with sampled ranks. The segments that could repeat an earlier document stream
+through it from their last word to their first. Backward search gives their
+matching statistics: at every word the longest match that starts there, found
+by extending the match at the word after it, which loses words at its end only
+where it has to. Matches of a whole window are reported if the smallest
+document among them comes before the segment's own.
 
 Defined cases: NULL and blank texts have no words; texts shorter than a window
 are kept whole; documents with equal keys do not remove from each other; a
@@ -23,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.anchors import OPEN, REPORT, Windows, covered, identity, look_up, part_requests, settle_segments, settle_windows, with_ranges
+from riskloom.llm.anchors import LAST_KEY, OPEN, REPORT, Windows, covered, identity, look_up, part_requests, settle_segments, settle_windows, with_ranges
 from riskloom.llm.groups import whole_groups
 from riskloom.llm.quality import WORD
 from riskloom.llm.words import word_hashes
@@ -59,19 +63,22 @@ class BitRank:
 
 
 class FmIndex:
-    """Backward search over the wavelet levels of a Burrows-Wheeler transform.
+    """Matching statistics over the wavelet levels of a Burrows-Wheeler transform.
 
-    ``codes`` are symbols from 1 up, with a 0 after each text. Suffixes are
-    sorted by their first ``depth`` symbols or more, enough for patterns of
-    that length.
+    ``codes`` are symbols from 1 up, each of them in use, with a 0 after each
+    text. Suffixes are sorted by their first ``depth`` symbols or more, enough
+    for matches of up to that length.
     """
 
     def __init__(self, codes: np.ndarray, depth: int):
-        rank, step = codes.astype(np.int64), 1
+        self.depth, self.ranks, step = depth, [codes.astype(np.int64)], 1
         while step < depth:
+            rank = self.ranks[-1]
             later = np.concatenate([rank[step:], np.zeros(min(step, len(rank)), np.int64)])[: len(rank)]
-            rank, step = np.unique(rank * (int(rank.max()) + 1) + later, return_inverse=True)[1], step * 2
-        self.suffixes = np.argsort(rank, kind="stable")
+            self.ranks.append(np.unique(rank * (int(rank.max()) + 1) + later, return_inverse=True)[1])
+            step *= 2
+        self.suffixes = np.argsort(self.ranks[-1], kind="stable")
+        self.blocks: dict[int, np.ndarray] = {0: np.array([0, len(codes)])}
         self.smaller = np.concatenate([[0], np.cumsum(np.bincount(codes))])
         column = codes[self.suffixes - 1]
         self.levels: list[tuple[int, BitRank, int]] = []
@@ -90,12 +97,54 @@ class FmIndex:
             start = np.where(one, zeros + start_ones, start - start_ones)
         return position - start
 
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each row of symbols, the range of suffixes that start with it."""
-        low, high = np.zeros(len(patterns), np.int64), np.full(len(patterns), len(self.suffixes), np.int64)
-        for symbol in patterns.T[::-1]:
-            low, high = self.smaller[symbol] + self.occurrences(symbol, low), self.smaller[symbol] + self.occurrences(symbol, high)
-        return low, high
+    def shorten(self, low: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ranges of suffixes that share their first ``length`` symbols with the suffix at ``low``."""
+        starts, ends = np.empty_like(low), np.empty_like(low)
+        for size in np.unique(length).tolist():
+            if size not in self.blocks:
+                power = size.bit_length() - 1  # two overlapping parts of 2**power symbols cover the first ``size``
+                head = self.ranks[power][self.suffixes]
+                tail = self.ranks[power][np.minimum(self.suffixes + size - 2**power, len(self.suffixes) - 1)]
+                cuts = np.flatnonzero((head[1:] != head[:-1]) | (tail[1:] != tail[:-1])) + 1
+                self.blocks[size] = np.concatenate([[0], cuts, [len(self.suffixes)]])
+            mine = np.flatnonzero(length == size)
+            block = np.searchsorted(self.blocks[size], low[mine], side="right")
+            starts[mine], ends[mine] = self.blocks[size][block - 1], self.blocks[size][block]
+        return starts, ends
+
+    def stream(self, codes: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Matching statistics of the texts ``codes[begin : begin + size]``, all in step from their ends.
+
+        Yields ``text, at, length, low, high``: from symbol ``at`` of the text
+        on, ``length`` symbols (``depth`` at most) match, and no more; the
+        suffixes from ``low`` to ``high`` start with them. Code 0 is a symbol
+        that the index lacks.
+        """
+        text = np.argsort(-sizes, kind="stable")
+        left = -sizes[text]
+        low, high, length = np.zeros(len(text), np.int64), np.full(len(text), len(self.suffixes)), np.zeros(len(text), np.int64)
+        for back in range(1, int(sizes.max(initial=0)) + 1):
+            running = np.searchsorted(left, -back, side="right")
+            text, low, high, length = text[:running], low[:running].copy(), high[:running].copy(), length[:running].copy()
+            at = sizes[text] - back
+            symbol = codes[begin[text] + at]
+            length[symbol == 0] = 0
+            shorter = np.flatnonzero((length == self.depth) | (symbol == 0))
+            length[shorter] = np.minimum(length[shorter], self.depth - 1)
+            open_ = np.flatnonzero(symbol)
+            while True:
+                low[shorter], high[shorter] = self.shorten(low[shorter], length[shorter])
+                if not len(open_):
+                    break
+                sign = symbol[open_]
+                first, last = (self.smaller[sign] + self.occurrences(sign, side[open_]) for side in (low, high))
+                longer = last > first
+                done, shorter = open_[longer], open_[~longer]
+                low[done], high[done] = first[longer], last[longer]
+                length[done] += 1
+                length[shorter] -= 1
+                open_ = shorter
+            yield text, at, length, low, high
 
 
 def range_minimum(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -141,26 +190,37 @@ def _resolve(found: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def search_shard(segments: pa.Table) -> pa.Table | None:
     """Windows of one shard's segments that also start in an earlier document."""
-    words = [np.frombuffer(s, np.uint64) for s in segments.column("symbols").to_pylist()]
-    sizes = np.array([len(w) + 1 for w in words])
-    begin = np.cumsum(sizes) - sizes
-    _, codes = np.unique(np.concatenate(words), return_inverse=True)
+    doc, n = segments.column("doc").to_numpy(), segments.column("n").to_numpy()
+    _, anchor = np.unique(segments.column("anchor").to_numpy(), return_inverse=True)
+    first, last = np.full(anchor.max() + 1, LAST_KEY), np.full(anchor.max() + 1, -LAST_KEY - 1)
+    np.minimum.at(first, anchor, doc)
+    np.maximum.at(last, anchor, doc)
+    earlier, later = np.flatnonzero(doc < last[anchor]), np.flatnonzero(doc > first[anchor])
+    if not len(later):
+        return None
+    symbols = segments.column("symbols")
+    known, asked = (np.frombuffer(b"".join(symbols.take(pa.array(rows)).to_pylist()), np.uint64) for rows in (earlier, later))
+    sizes = n[earlier].astype(np.int64) + WINDOW_WORDS  # with the 0 after each text
     text = np.zeros(sizes.sum(), np.int64)
     inside = np.ones(len(text), bool)
-    inside[begin + sizes - 1] = False
+    inside[np.cumsum(sizes) - 1] = False
+    vocabulary, codes = np.unique(known, return_inverse=True)
     text[inside] = codes + 1
     index = FmIndex(text, WINDOW_WORDS)
-    doc = segments.column("doc").to_numpy()
-    owner = np.repeat(doc, sizes)[index.suffixes]
-    n = segments.column("n").to_numpy()
-    row = np.repeat(np.arange(len(n)), n)
-    at = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-    patterns = text[(begin[row] + at)[:, None] + np.arange(WINDOW_WORDS)]
-    low, high = index.search(patterns)
-    earlier = np.flatnonzero(range_minimum(owner, low, high) < doc[row])
-    if not len(earlier):
+    owner = np.repeat(doc[earlier], sizes)[index.suffixes]
+
+    place = np.minimum(np.searchsorted(vocabulary, asked), len(vocabulary) - 1)
+    codes = np.where(vocabulary[place] == asked, place + 1, 0)
+    sizes = n[later].astype(np.int64) + WINDOW_WORDS - 1
+    found = []
+    for row, at, length, low, high in index.stream(codes, np.cumsum(sizes) - sizes, sizes):
+        whole = np.flatnonzero(length == WINDOW_WORDS)
+        found.append(np.stack([later[row[whole]], at[whole], low[whole], high[whole]]))
+    row, at, low, high = np.concatenate(found, axis=1)
+    known = np.flatnonzero(range_minimum(owner, low, high) < doc[row])
+    if not len(known):
         return None
-    row, at = row[earlier], at[earlier]
+    row, at = row[known], at[known]
     return pa.table({"doc": doc[row], "text_hash": segments.column("text_hash").to_numpy()[row], "lo": segments.column("lo").to_numpy()[row] + at, "n": np.ones(len(row), np.int32)})
 
 

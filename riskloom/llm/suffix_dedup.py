@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.anchors import KNOWN, OPEN, REPORT, Windows, covered, identity, look_up, part_requests, settle_segments, settle_windows, with_ranges
+from riskloom.llm.anchors import FOLDED, KNOWN, OPEN, REPORT, Windows, covered, identity, look_up, part_requests, settle_segments, settle_windows, with_ranges
 from riskloom.llm.groups import whole_groups
 from riskloom.llm.words import scramble, window_hashes
 from riskloom.sources.tables import read_table
@@ -76,7 +76,7 @@ def _settle(found: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def _resolve(found: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Segments that repeat, and one of each content where an anchor has several."""
+    """Segments that repeat, and one of each content where an anchor has several or the segment could repeat within itself."""
     rows = np.arange(len(found["anchor"]))
     live = rows[found["state"] != REPORT]
     group = _groups_of_content(found, live)
@@ -85,7 +85,7 @@ def _resolve(found: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     first = live[np.concatenate([[True], group[1:] != group[:-1]])] if len(live) else live
     anchor = found["anchor"][first]
     same = anchor[1:] == anchor[:-1]
-    several = found["mixed"][first]
+    several = found["mixed"][first] | (found["content"][first] & FOLDED > 0)
     several[1:] |= same
     several[:-1] |= same
     return np.concatenate([rows[found["state"] == REPORT], live[repeats]]), first[several]

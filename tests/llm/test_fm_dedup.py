@@ -74,15 +74,32 @@ def test_empty_table_and_null_keys(spark):
     assert fm_dedup.drop_known_passages(docs.where("false")).count() == 0
 
 
-def test_backward_search():
+def test_matching_statistics():
     rng = np.random.default_rng(1)
-    text = np.append(rng.integers(0, 5, 399), 0)
-    index = fm_dedup.FmIndex(text, 4)
-    patterns = rng.integers(1, 5, (200, 4))
-    low, high = index.search(patterns)
-    plain = [sum((text[i : i + 4] == p).all() for i in range(397)) for p in patterns]
-    assert (high - low).tolist() == plain
-    assert all((text[index.suffixes[a] : index.suffixes[a] + 4] == p).all() for a, b, p in zip(low, high, patterns) if b > a)
+    text = np.concatenate([np.append(rng.integers(1, 5, n), 0) for n in (150, 1, 200, 40)])
+    text = np.unique(text, return_inverse=True)[1]
+    plain = "".join(map(str, text))
+    for depth in (1, 4, 13):
+        index = fm_dedup.FmIndex(text, depth)
+        sizes = np.array([30, 0, 90, 1, 7])
+        codes = np.concatenate([rng.integers(0, 5, 60), text[20:60], rng.integers(1, 5, 28)])
+        begin = np.cumsum(sizes) - sizes
+        seen = set()
+        for row, at, length, low, high in index.stream(codes, begin, sizes):
+            for t, i, n, a, b in zip(*(x.tolist() for x in (row, at, length, low, high))):
+                rest = "".join(map(str, codes[begin[t] + i : begin[t] + sizes[t]]))[:depth]
+                longest = max(k for k in range(len(rest) + 1) if "0" not in rest[:k] and rest[:k] in plain)
+                assert n == longest
+                starts = [j for j in range(len(plain)) if plain.startswith(rest[:n], j)]
+                assert sorted(index.suffixes[a:b].tolist()) == starts
+                seen.add((t, i))
+        assert len(seen) == sizes.sum()
+
+
+def test_one_word_over_and_over(spark):
+    rows = [(1, "na " * 3000), (2, "x " + "na " * 400 + "y"), (3, "na " * 12), (4, "na " * 13 + "z"), (5, "ba na " * 700), (6, "na ba " * 9)]
+    got = fm_dedup.drop_known_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in got.collect()) == brute(rows)
 
 
 def test_documents(spark, sf001):

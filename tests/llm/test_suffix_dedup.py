@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from riskloom.llm import anchors, suffix_dedup
 
@@ -89,3 +90,12 @@ def test_documents(spark, sf001):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text").collect()]
     got = sorted(tuple(r) for r in suffix_dedup.documents_without_repeated_passages(spark, sf001).collect())
     assert got == [(k, n, gone, spans, hashlib.sha256(left).hexdigest()) for k, n, gone, spans, left in brute(rows)]
+
+
+def test_periodic_text_travels_as_few_segments(spark):
+    rows = [(1, "=" * 5000), (2, "a" * 50 + "-" * 201), (3, "-" * 150), (4, "x" + "ab" * 101), (5, "xyz" * 66 + "xy"), (6, "." * 200)]
+    got = suffix_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in got.collect()) == brute(rows)
+    for text in ("=" * 300_000, "ab" * 150_000):
+        found = suffix_dedup.WINDOWS.segments(*suffix_dedup.byte_symbols(pa.array([text])))
+        assert len(found["lo"]) < 1300 and found["n"].sum() == 300_000 - 199

@@ -79,23 +79,25 @@ class FmIndex:
             step *= 2
         self.suffixes = np.argsort(self.ranks[-1], kind="stable")
         self.blocks: dict[int, np.ndarray] = {0: np.array([0, len(codes)])}
-        self.smaller = np.concatenate([[0], np.cumsum(np.bincount(codes))])
         column = codes[self.suffixes - 1]
         self.levels: list[tuple[int, BitRank, int]] = []
         for level in reversed(range(int(codes.max()).bit_length())):
             bits = (column >> level & 1).astype(bool)
             self.levels.append((level, BitRank(bits), int(np.count_nonzero(~bits))))
             column = np.concatenate([column[~bits], column[bits]])
+        counts = np.bincount(codes)
+        self.offset = np.cumsum(counts) - counts - self.descend(np.arange(len(counts)), np.zeros(len(counts), np.int64))
 
-    def occurrences(self, symbol: np.ndarray, position: np.ndarray) -> np.ndarray:
-        """How often each symbol stands before a position of the transform."""
-        start = np.zeros_like(position)
+    def descend(self, symbol: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """Where a position of the transform ends up when the wavelet levels sort it along with each symbol."""
         for level, bits, zeros in self.levels:
-            one = (symbol >> level & 1).astype(bool)
-            ones, start_ones = bits.ones(position), bits.ones(start)
-            position = np.where(one, zeros + ones, position - ones)
-            start = np.where(one, zeros + start_ones, start - start_ones)
-        return position - start
+            ones = bits.ones(position)
+            position = np.where(symbol >> level & 1, zeros + ones, position - ones)
+        return position
+
+    def before(self, symbol: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """The suffix before which those at ``position`` stand once the symbol is put in front of them."""
+        return self.offset[symbol] + self.descend(symbol, position)
 
     def shorten(self, low: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ranges of suffixes that share their first ``length`` symbols with the suffix at ``low``."""
@@ -137,7 +139,7 @@ class FmIndex:
                 if not len(open_):
                     break
                 sign = symbol[open_]
-                first, last = (self.smaller[sign] + self.occurrences(sign, side[open_]) for side in (low, high))
+                first, last = self.before(sign, low[open_]), self.before(sign, high[open_])
                 longer = last > first
                 done, shorter = open_[longer], open_[~longer]
                 low[done], high[done] = first[longer], last[longer]

@@ -115,6 +115,51 @@ def next_in_order(
     )
 
 
+def previous_in_order(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    tiebreak: str,
+    value: str,
+    out: str = "previous",
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Add ``value`` of the row before, of the same key under ``(ts, tiebreak)``; NULL for the first.
+
+    Works per key and time bucket like :func:`next_in_order`, so a hot key is
+    spread over many tasks. ``value`` must not be NULL.
+    """
+    rows = df if "_tb" in df.columns else time_bucketed(df, key, ts, bucket_seconds)
+    rows = rows.withColumn("_in", F.lag(value).over(Window.partitionBy(key, "_tb").orderBy(ts, tiebreak)))
+    lasts = rows.groupBy(key, "_tb").agg(F.max_by(value, F.struct(ts, tiebreak)).alias("_last"))
+    lasts = lasts.select(key, "_tb", F.lag("_last").over(Window.partitionBy(key).orderBy("_tb")).alias("_before"))
+    return rows.join(lasts, [key, "_tb"]).withColumn(out, F.coalesce("_in", "_before")).drop("_tb", "_in", "_before")
+
+
+def count_before(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    tiebreak: str,
+    flag: str,
+    out: str = "n_before",
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Add how many earlier rows of the same key under ``(ts, tiebreak)`` have the boolean ``flag`` set.
+
+    Counted within each key and time bucket, then raised by the totals of the
+    key's earlier buckets, so a hot key is spread over many tasks.
+    """
+    rows = df if "_tb" in df.columns else time_bucketed(df, key, ts, bucket_seconds)
+    set_ = F.col(flag).cast("bigint")
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_in", F.sum(set_).over(earlier(Window.partitionBy(key, "_tb").orderBy(ts, tiebreak))))
+    totals = rows.groupBy(key, "_tb").agg(F.sum(set_).alias("_n"))
+    totals = totals.select(key, "_tb", F.sum("_n").over(earlier(Window.partitionBy(key).orderBy("_tb"))).alias("_before"))
+    total = F.coalesce("_in", F.lit(0)) + F.coalesce("_before", F.lit(0))
+    return rows.join(totals, [key, "_tb"]).withColumn(out, total).drop("_tb", "_in", "_before")
+
+
 def change_history(
     feed: DataFrame,
     key: str = "account_id",

@@ -15,12 +15,17 @@ from riskloom.operators import curves
 from riskloom.operators.aggregates import box_summary
 from riskloom.operators.comparison import compare_rankings
 from riskloom.operators.ranking import latest_per_key, top_k_per_group
+from riskloom.operators.reshape import melt
+from riskloom.plans.accounts import with_age_group
 from riskloom.sources.tables import read_table
 from riskloom.workspace import run_dir
 
 GROUP = ["model_name"]
 # Top rows per model kept for review.
 TOP_K = 100
+# Attributes whose client groups the fairness report compares, and the score above which a client is flagged.
+GROUPED_BY = ["sex", "marriage", "age_group"]
+FLAGGED_ABOVE = 0.5
 
 
 def current_scores(scores: DataFrame) -> DataFrame:
@@ -150,3 +155,33 @@ def score_calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame
             F.avg(F.col("label").cast("double")).alias("observed_rate"),
         )
     )
+
+
+def client_groups(accounts: DataFrame) -> DataFrame:
+    """``account_id`` and, as text, the value of each attribute that the account's rows agree on (NULL if they do not)."""
+    rows = with_age_group(accounts.select("id", "sex", "marriage", "age"))
+    ends = [f(F.col(c).cast("string")).alias(f"_{f.__name__}_{c}") for c in GROUPED_BY for f in (F.min, F.max)]
+    agreed = [F.when(F.col(f"_min_{c}") == F.col(f"_max_{c}"), F.col(f"_min_{c}")).alias(c) for c in GROUPED_BY]
+    return rows.groupBy(F.col("id").alias("account_id")).agg(*ends).select("account_id", *agreed)
+
+
+def fair_lending_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and client group, how often clients are flagged, how often wrongly, and how well they are ranked.
+
+    Large gaps between the groups of one attribute show that a model treats
+    them unequally. Rates over a label that a group lacks are NULL.
+    """
+    groups = client_groups(read_table(spark, data_dir, "card_accounts"))
+    rows = melt(labelled(spark, data_dir).join(groups, "account_id"), ["model_name", "score", "label"], GROUPED_BY, "attribute", "client_group")
+    rows = rows.where("client_group is not null")
+    keys = [*GROUP, "attribute", "client_group"]
+    flagged = (F.col("score") > FLAGGED_ABOVE).cast("double")
+    rates = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.col("label").cast("double")).alias("default_rate"),
+        F.avg("score").alias("mean_score"),
+        F.avg(flagged).alias("flagged_rate"),
+        F.avg(F.when(F.col("label") == 0, flagged)).alias("false_positive_rate"),
+        F.avg(F.when(F.col("label") == 1, 1 - flagged)).alias("false_negative_rate"),
+    )
+    return rates.join(curves.roc_auc(rows, "label", "score", keys).select(*keys, "auc"), keys)

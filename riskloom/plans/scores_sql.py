@@ -6,7 +6,7 @@ machine and is exactly the shape the Spark versions avoid.
 
 from __future__ import annotations
 
-from riskloom.plans.accounts_sql import is_nan
+from riskloom.plans.accounts_sql import AGE_BAND_SQL, is_nan
 from riskloom.plans.reports_sql import box_sql
 
 _BASE = f"""WITH ranked AS (
@@ -134,3 +134,22 @@ top AS (
   SELECT model_name, CAST(row_number() OVER (PARTITION BY model_name ORDER BY score DESC, account_id) AS INTEGER) AS rank,
          account_id, score FROM current)
 SELECT * FROM top WHERE rank <= 100"""
+
+FAIR_LENDING_REPORT_SQL = f"""{_BASE},
+valued AS (
+  SELECT id, 'sex' AS attribute, CAST(sex AS VARCHAR) AS client_group FROM card_accounts
+  UNION SELECT id, 'marriage', CAST(marriage AS VARCHAR) FROM card_accounts
+  UNION SELECT id, 'age_group', age_group FROM ({AGE_BAND_SQL})),
+agreed AS (
+  SELECT id AS account_id, attribute, max(client_group) AS client_group FROM valued
+  WHERE client_group IS NOT NULL GROUP BY id, attribute HAVING count(*) = 1),
+r AS (SELECT * FROM labelled JOIN agreed USING (account_id)),
+pairs AS (
+  SELECT a.model_name, a.attribute, a.client_group,
+         avg(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0.0 END) AS auc
+  FROM r a JOIN r b USING (model_name, attribute, client_group) WHERE a.label = 1 AND b.label = 0 GROUP BY ALL)
+SELECT model_name, attribute, client_group, count(*) AS n, avg(label) AS default_rate, avg(score) AS mean_score,
+       avg(CAST(score > 0.5 AS INT)) AS flagged_rate,
+       avg(CAST(score > 0.5 AS INT)) FILTER (WHERE label = 0) AS false_positive_rate,
+       avg(CAST(score <= 0.5 AS INT)) FILTER (WHERE label = 1) AS false_negative_rate, any_value(auc) AS auc
+FROM r LEFT JOIN pairs USING (model_name, attribute, client_group) GROUP BY model_name, attribute, client_group"""

@@ -222,3 +222,18 @@ def test_string_indexer_agrees_with_frequency_index(spark):
     a = {r.g: r.idx for r in modeling.string_index(df, "g", "idx").collect()}
     b = {r.g: r.idx for r in modeling.apply_index(df, "g", modeling.frequency_index(df, "g", "idx"), "idx").collect()}
     assert a == b == {"z": 0.0, "a": 1.0, "b": 2.0, "c": 3.0, None: None}
+
+
+def test_walks_over_events_equal_plain_loops(spark):
+    draw = random.Random(3)
+    rows = [(draw.choice([1, 1, 1, 2, 3]), dt.datetime(2005, 5, 1) + dt.timedelta(minutes=15 * draw.randrange(60)), i, draw.choice("IUD"), draw.random() < 0.4) for i in range(200)]
+    events = spark.createDataFrame(rows, "account bigint, at timestamp, id bigint, op string, flag boolean")
+    before, counts, wanted = {}, {}, {}
+    for account, at, i, op, flag in sorted(rows):
+        wanted[i] = (before.get(account), counts.get(account, 0))
+        before[account], counts[account] = op, counts.get(account, 0) + flag
+    for seconds in (900, 3600, 10**6):
+        got = changes.previous_in_order(events, "account", "at", "id", "op", bucket_seconds=seconds)
+        assert {r.id: r.previous for r in got.collect()} == {i: p for i, (p, _) in wanted.items()}
+        got = changes.count_before(events, "account", "at", "id", "flag", bucket_seconds=seconds)
+        assert {r.id: r.n_before for r in got.collect()} == {i: n for i, (_, n) in wanted.items()}

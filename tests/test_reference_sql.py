@@ -13,6 +13,8 @@ from riskloom.plans import (
     landing_sql,
     default_model,
     model_sql,
+    portfolio,
+    portfolio_sql,
     reports,
     reports_sql,
     scores,
@@ -79,6 +81,11 @@ CASES = [
     (default_model.score_accounts_single_feature, model_sql.SCORE_ACCOUNTS_SINGLE_FEATURE_SQL),
     (default_model.cross_validate_auc, model_sql.CROSS_VALIDATE_AUC_SQL),
     (feed.current_default_rate_by_age_band, feed_sql.CURRENT_DEFAULT_RATE_BY_AGE_BAND_SQL),
+    (portfolio.late_payment_episodes, portfolio_sql.LATE_PAYMENT_EPISODES_SQL),
+    (portfolio.change_feed_audit, portfolio_sql.CHANGE_FEED_AUDIT_SQL),
+    (portfolio.monthly_portfolio_movement, portfolio_sql.MONTHLY_PORTFOLIO_MOVEMENT_SQL),
+    (portfolio.default_vintages, portfolio_sql.DEFAULT_VINTAGES_SQL),
+    (scores.fair_lending_report, scores_sql.FAIR_LENDING_REPORT_SQL),
 ]
 
 

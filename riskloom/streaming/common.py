@@ -17,6 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.workspace import list_folders, path_exists
 
+#: Batches after which a log that later batches look up is merged into one table.
+MERGE_EVERY = 10
+
 
 def run_query(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
     """Start a configured writer: drain what has landed and stop, or keep running on a timer."""
@@ -60,6 +63,40 @@ def batch_paths(spark: SparkSession, out: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
+def last_batch_before(spark: SparkSession, out: str, batch_id: int) -> str | None:
+    """The folder of the last batch before ``batch_id`` written under ``out``, or None; looks at no earlier ones."""
+    for b in range(batch_id - 1, -1, -1):
+        attempt = _complete_attempt(spark, f"{out}/batch={b}")
+        if attempt is not None:
+            return attempt
+    return None
+
+
+def _merged(log: str) -> str:
+    return f"{log}_merged"
+
+
+def read_log_before(spark: SparkSession, log: str, batch_id: int, schema) -> DataFrame:
+    """What batches before ``batch_id`` logged under ``log``: the last merged table and the batches after it."""
+    merged = sorted(b for b in (int(n.split("=", 1)[1]) for n in list_folders(spark, _merged(log), "batch=")) if b < batch_id)
+    while merged and _complete_attempt(spark, f"{_merged(log)}/batch={merged[-1]}") is None:
+        merged.pop()
+    start = merged[-1] if merged else -1
+    paths = [_complete_attempt(spark, f"{log}/batch={b}") for b in range(start + 1, batch_id)]
+    if merged:
+        paths.append(_complete_attempt(spark, f"{_merged(log)}/batch={start}"))
+    return read_paths(spark, [p for p in paths if p], schema)
+
+
+def merge_log(spark: SparkSession, log: str, batch_id: int, schema, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """After every ``MERGE_EVERY`` batches, write all that was logged so far as one table, reduced by ``merge``.
+
+    A batch then reads that table and a few batches, however long the stream has run.
+    """
+    if (batch_id + 1) % MERGE_EVERY == 0:
+        write_batch(merge(read_log_before(spark, log, batch_id + 1, schema)), _merged(log), batch_id)
+
+
 def read_paths(spark: SparkSession, paths: list[str], schema) -> DataFrame:
     """The Parquet folders ``paths`` as one table with ``schema`` (empty when there are none)."""
     if not paths:
@@ -72,4 +109,15 @@ def read_batches(spark: SparkSession, out: str, schema) -> DataFrame:
     return read_paths(spark, [p for _, p in batch_paths(spark, out)], schema)
 
 
-__all__ = ["batch_paths", "batch_writer", "path_exists", "read_batches", "read_paths", "run_query", "write_batch"]
+__all__ = [
+    "batch_paths",
+    "batch_writer",
+    "last_batch_before",
+    "merge_log",
+    "path_exists",
+    "read_batches",
+    "read_log_before",
+    "read_paths",
+    "run_query",
+    "write_batch",
+]

@@ -2,9 +2,9 @@
 
 Each micro-batch parses its lines with the batch parser's rules. A file name
 that an earlier batch already read is skipped when it lands again; the names
-read so far live in ``files/batch=<id>`` folders, and a batch only consults
-the folders of earlier batches, so a batch replayed after a restart decides
-exactly as it did the first time. A replayed batch whose outputs are complete
+read so far live in ``files/batch=<id>`` folders, merged into one table now and
+then, and a batch only consults the names of earlier batches, so a batch
+replayed after a restart decides exactly as it did the first time. A replayed batch whose outputs are complete
 writes nothing again, so no row is appended twice.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom import schema as S
 from riskloom.sources.csv_lines import classify_lines, load_manifest, loaded_rows, quarantined_lines, with_fields
-from riskloom.streaming.common import batch_paths, read_batches, read_paths, run_query, write_batch
+from riskloom.streaming.common import merge_log, read_batches, read_log_before, run_query, write_batch
 
 _FILES_SCHEMA = "file_name string"
 
@@ -30,16 +30,11 @@ def lines_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     return reader.parquet(source)
 
 
-def _names_read_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
-    earlier = [p for b, p in batch_paths(spark, f"{out}/files") if b < batch_id]
-    return read_paths(spark, earlier, _FILES_SCHEMA).distinct()
-
-
 def load_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int) -> None:
     """Parse one batch of landed lines and write its accounts, quarantine, manifest and file names."""
     lines = with_fields(lines.distinct())
     first = lines.groupBy("file_name").agg(F.min("landed_at").alias("_first"))
-    seen = _names_read_before(spark, out, batch_id).withColumn("_seen", F.lit(True))
+    seen = read_log_before(spark, f"{out}/files", batch_id, _FILES_SCHEMA).distinct().withColumn("_seen", F.lit(True))
     flagged = (
         lines.join(first, "file_name")
         .join(seen, "file_name", "left")
@@ -52,6 +47,7 @@ def load_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int) -
         write_batch(quarantined_lines(parsed), f"{out}/quarantine", batch_id)
         write_batch(load_manifest(parsed), f"{out}/manifest", batch_id)
         write_batch(parsed.where("is_read").select("file_name").distinct(), f"{out}/files", batch_id)
+        merge_log(spark, f"{out}/files", batch_id, _FILES_SCHEMA, lambda names: names.distinct().coalesce(1))
     finally:
         parsed.unpersist()
 

@@ -1,97 +1,84 @@
 """Incrementally maintained share of current accounts per default flag, as the change feed streams in.
 
-Each account's contribution to the flag counts lives in streaming state: at
-the start, the flags of its rows in the base table (initial state); after an
-event, the flag of its latest event (nothing after a delete). A micro-batch
-emits, for every account whose latest event changed, a -1 for each flag it
-contributed and a +1 for its new flag. ``foreachBatch`` sums those deltas per
-flag (a table of a few rows) and adds them to the previous batch's totals,
-so the cost of a batch follows the events in it, not the size of the table.
-
-The module is shipped with its stateful processor, so Python workers need
-only pandas, not this package.
+An account contributes to the flag counts: at the start, the flags of its rows
+in the base table; after an event, the flag of its latest event (nothing after
+a delete). Each micro-batch keeps the latest event per account, looks up what
+those accounts contributed before, and adds the difference to the totals of
+the previous batch. The latest events are logged per batch in four narrow
+columns and merged into one table now and then.
+
+All of it is joins and aggregates of built-in functions. Only one event per
+account and task is shuffled, so an account with a large share of the feed is
+no burden to one task. The stream itself keeps no state: a batch consults the
+outputs of earlier batches only, so one replayed after a restart gives the
+same totals.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from riskloom import schema as S
 from riskloom.functions import share_percent
-from riskloom.streaming.common import batch_paths, read_paths, run_query, write_batch
-from riskloom.streaming.feed import feed_stream
+from riskloom.operators.ranking import latest_per_key
+from riskloom.streaming.common import batch_paths, last_batch_before, merge_log, read_log_before, read_paths, run_query, write_batch
+from riskloom.streaming.feed import EVENT_ORDER, feed_stream
 from riskloom.workspace import path_exists, write_table
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Plain constants: the processor is shipped to Python workers by value and must not import this package.
-_FLAG = S.RAW_LABEL
-_OUT = S.LABEL
-_STATE = "event_time timestamp, change_id bigint, flags array<bigint>"
-_DELTAS = f"{S.LABEL} bigint, delta bigint"
 _TOTALS = f"{S.LABEL} bigint, count bigint"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LATEST = f"account_id bigint, event_time timestamp, change_id bigint, {S.LABEL} bigint"
 
 
-class FlagContribution(StatefulProcessor):
-    """Per account: the latest event applied so far and the flags the account contributes."""
+def _latest(events: DataFrame) -> DataFrame:
+    return latest_per_key(events, ["account_id"], EVENT_ORDER, [*EVENT_ORDER, S.LABEL])
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("current", _STATE)
 
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        flags = [int(f) for f in initialState["flags"].iloc[0]] if len(initialState) else []
-        self.state.update((None, None, flags))
+def start_share_table(base: DataFrame, table: str) -> None:
+    """Write the starting totals and the flags each account starts with (once, before the stream)."""
+    spark = base.sparkSession
+    if path_exists(spark, f"{table}/start_totals/_SUCCESS"):
+        return
+    flagged = base.where(F.col(S.RAW_LABEL).isNotNull()).groupBy(F.col("id").alias("account_id"), F.col(S.RAW_LABEL).alias(S.LABEL))
+    flags = write_table(flagged.agg(F.count(F.lit(1)).alias("count")), f"{table}/start_flags")
+    write_table(flags.groupBy(S.LABEL).agg(F.sum("count").alias("count")), f"{table}/start_totals")
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        latest = None
-        for chunk in rows:  # only the latest event of the chunks so far is held, however many there are
-            last = chunk.sort_values(["event_time", "change_id"]).iloc[-1]
-            if latest is None or (last["event_time"], last["change_id"]) > (latest["event_time"], latest["change_id"]):
-                latest = last
-        stored = self.state.get()
-        old_flags = list(stored[2]) if stored is not None and stored[2] is not None else []
-        if stored is not None and stored[0] is not None:
-            if (pd.Timestamp(latest["event_time"]), int(latest["change_id"])) <= (pd.Timestamp(stored[0]), int(stored[1])):
-                return iter([])
-        flag = latest[_FLAG]
-        new_flags = [] if latest["op"] == "D" or pd.isna(flag) else [int(flag)]
-        self.state.update((latest["event_time"].to_pydatetime(), int(latest["change_id"]), new_flags))
-        deltas = [(f, -1) for f in old_flags] + [(f, 1) for f in new_flags]
-        if not deltas:
-            return iter([])
-        return iter([pd.DataFrame(deltas, columns=[_OUT, "delta"])])
 
-    def close(self) -> None:
-        pass
+def _changed(events: DataFrame, known: DataFrame) -> DataFrame:
+    """Accounts whose latest event is among ``events``, with the flag of the one before and whether there was one."""
+    before = known.select(
+        F.col("account_id").alias("_id"), F.struct(*EVENT_ORDER).alias("_order"), F.col(S.LABEL).alias("_flag_before"), F.lit(True).alias("_known")
+    )
+    met = _latest(events).join(before, F.col("account_id").eqNullSafe(F.col("_id")), "left")
+    return met.where(F.col("_known").isNull() | (F.struct(*EVENT_ORDER) > F.col("_order"))).drop("_id", "_order")
 
 
-def _totals_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
-    earlier = [p for b, p in batch_paths(spark, f"{table}/totals") if b < batch_id]
-    if earlier:
-        return spark.read.schema(_TOTALS).parquet(earlier[-1])
-    return spark.read.schema(_TOTALS).parquet(f"{table}/start_totals")
+def _moved(changed: DataFrame, start_flags: DataFrame) -> DataFrame:
+    """Per flag, by how much the changed accounts raise or lower its count."""
+    first = changed.where(F.col("_known").isNull()).select("account_id")
+    deltas = (
+        changed.select(S.LABEL, F.lit(1).alias("count"))
+        .union(changed.select("_flag_before", F.lit(-1)))
+        .union(start_flags.join(first, "account_id", "left_semi").select(S.LABEL, -F.col("count")))
+    )
+    return deltas.where(F.col(S.LABEL).isNotNull())
 
 
-def start_share_table(base: DataFrame, table: str) -> None:
-    """Write the starting totals and the initial per-account flags (once, before the stream)."""
-    spark = base.sparkSession
-    if path_exists(spark, f"{table}/start_flags/_SUCCESS"):
-        return
-    flagged = base.where(F.col(S.RAW_LABEL).isNotNull())
-    write_table(flagged.groupBy(F.col(S.RAW_LABEL).alias(S.LABEL)).agg(F.count(F.lit(1)).alias("count")), f"{table}/start_totals")
-    per_account = base.groupBy(F.col("id").alias("account_id")).agg(
-        F.collect_list(S.RAW_LABEL).cast("array<bigint>").alias("flags")
-    )
-    write_table(per_account, f"{table}/start_flags")
+def share_batch(spark: SparkSession, events: DataFrame, table: str, batch_id: int) -> None:
+    """Apply one batch of ``account_id, event_time, change_id`` and flag to the totals under ``table``."""
+    log = f"{table}/latest"
+    known = _latest(read_log_before(spark, log, batch_id, _LATEST))
+    changed = _changed(events, known).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_batch(changed.drop("_flag_before", "_known"), log, batch_id)
+        before = last_batch_before(spark, f"{table}/totals", batch_id) or f"{table}/start_totals"
+        totals = spark.read.schema(_TOTALS).parquet(before).union(_moved(changed, spark.read.parquet(f"{table}/start_flags")))
+        write_batch(totals.groupBy(S.LABEL).agg(F.sum("count").alias("count")).coalesce(1), f"{table}/totals", batch_id)
+    finally:
+        changed.unpersist()
+    merge_log(spark, log, batch_id, _LATEST, _latest)
 
 
 def incremental_share_stream(
@@ -105,31 +92,15 @@ def incremental_share_stream(
 ) -> StreamingQuery:
     """Keep per-flag totals of the current account table under ``table/totals`` as the feed lands.
 
-    Needs :func:`start_share_table` first, and a session whose state store
-    provider (``spark.sql.streaming.stateStore.providerClass``) is RocksDB.
+    Needs :func:`start_share_table` first.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        raise ValueError(f"set spark.sql.streaming.stateStore.providerClass to {ROCKSDB}")
-    events = feed_stream(spark, source, files_per_batch).select("account_id", "change_id", "event_time", "op", S.RAW_LABEL)
-    initial = spark.read.parquet(f"{table}/start_flags").groupBy("account_id")
-    deltas = events.groupBy("account_id").transformWithStateInPandas(
-        statefulProcessor=FlagContribution(),
-        outputStructType=_DELTAS,
-        outputMode="Append",
-        timeMode="None",
-        initialState=initial,
-    )
+    flag = F.when(F.col("op") != "D", F.col(S.RAW_LABEL)).alias(S.LABEL)
+    events = feed_stream(spark, source, files_per_batch).select("account_id", *EVENT_ORDER, flag)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        moved = batch.groupBy(S.LABEL).agg(F.sum("delta").alias("delta"))
-        totals = (
-            _totals_before(spark, table, batch_id)
-            .join(moved, S.LABEL, "full_outer")
-            .select(S.LABEL, (F.coalesce("count", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("bigint").alias("count"))
-        )
-        write_batch(totals.coalesce(1), f"{table}/totals", batch_id)
-
-    writer = deltas.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+        share_batch(spark, batch, table, batch_id)
+
+    writer = events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return run_query(writer, available_now, processing_time)
 
 

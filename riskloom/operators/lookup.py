@@ -30,3 +30,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], frequent: str
     here = rows.join(F.broadcast(often), keys)
     elsewhere = rows.join(F.broadcast(often.select(*keys)), keys, "left_anti").join(seldom, keys, how)
     return here.unionByName(elsewhere)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` shuffled by ``keys`` into all shuffle partitions of the session, which stay apart.
+
+    Otherwise small partitions are merged by their compressed size. Wide rows
+    that compress well may then need many times that size in one task, to sort
+    or to group them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

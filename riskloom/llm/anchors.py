@@ -12,14 +12,19 @@ share an anchor but differ in content, at the edges of repeated passages, is
 the content itself looked up (``requests``) and handed to an index, and where a
 segment holds its anchor twice, as its own windows could be equal. An anchor
 with many such segments, as at the edges of a passage that a large part of the
-documents share, would make one huge index; its windows are dealt out and
-settled one by one instead, by two independent hashes of their whole content.
+documents share, would make one huge index. They are divided into blocks of
+windows that hold the anchor at about the same place, and a block is dealt by all
+that its windows have in common, not by the anchor alone. Most blocks so stand
+alone or equal another one; the few others go to the index, or, where even a
+block has very many variants, are settled window by window, by two independent
+hashes of their whole content.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +33,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.groups import whole_groups
 from riskloom.llm.words import scramble, window_hashes
+from riskloom.workspace import write_table
 
 #: Symbols looked at together; longer texts are taken in pieces that overlap by one window.
 PIECE = 1 << 20
@@ -35,7 +41,7 @@ _RATE = np.uint64(0xD6E8FEB86659FD93)
 _BACK = np.uint64(pow(0xD6E8FEB86659FD93, -1, 2**64))
 _POSITION = np.uint64(2**32 - 1)
 LAST_KEY = 2**63 - 1
-#: Differing segments of one anchor that are indexed together; those of more crowded anchors are settled window by window.
+#: Differing segments of one anchor that are indexed together; those of more crowded anchors are divided first.
 CROWDED = 500
 #: Windows in a segment at most; only periodic text has longer runs of windows with one anchor.
 RUN = 256
@@ -49,6 +55,17 @@ def _powers(rate: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+class Spans:
+    """Hashes of any stretches of ``symbols``, equal for equal stretches wherever they lie."""
+
+    def __init__(self, symbols: np.ndarray):
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * _powers(_RATE, len(symbols)))])
+        self.back = _powers(_BACK, len(symbols))
+
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.sums[end] - self.sums[start]) * self.back[start]
+
+
 @dataclass(frozen=True)
 class Windows:
     """Windows of ``width`` symbols with anchors of ``gram`` symbols; ``order`` ranks grams by 32-bit numbers, smallest first."""
@@ -84,17 +101,22 @@ class Windows:
                 yield a, b
             start = stop
 
-    def _piece(self, symbols: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+    def anchors(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every gram, and for every window the place of its anchor: the first of its smallest grams."""
         n = len(symbols) - self.width + 1
-        empty = {name: np.zeros(0, np.int64) for name in ("text", "lo", "n", "anchor", "content")}
-        if n <= 0:
-            return empty
         grams = window_hashes(symbols, self.gram)
         least = self.order(grams, symbols).astype(np.uint64) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
         reach, span = self.width - self.gram + 1, 1
         while 2 * span <= reach:
             least, span = np.minimum(least[:-span], least[span:]), 2 * span
-        anchors = (np.minimum(least[:n], least[reach - span : reach - span + n]) & _POSITION).astype(np.int64)
+        return grams, (np.minimum(least[:n], least[reach - span : reach - span + n]) & _POSITION).astype(np.int64)
+
+    def _piece(self, symbols: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+        n = len(symbols) - self.width + 1
+        empty = {name: np.zeros(0, np.int64) for name in ("text", "lo", "n", "anchor", "content")}
+        if n <= 0:
+            return empty
+        grams, anchors = self.anchors(symbols)
         text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))[:n]
         starts = np.flatnonzero(np.arange(n) + self.width <= ends[text + 1])
         if not len(starts):
@@ -106,8 +128,7 @@ class Windows:
         along -= np.maximum.accumulate(np.where(new, along, 0))
         cuts = np.append(np.flatnonzero(along % RUN == 0), len(starts))
         lo, count = starts[cuts[:-1]], np.diff(cuts)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * _powers(_RATE, len(symbols)))])
-        content = (sums[lo + count - 1 + self.width] - sums[lo]) * _powers(_BACK, len(symbols))[lo]
+        content = Spans(symbols).hashes(lo, lo + count - 1 + self.width)
         shape = ((place[cuts[:-1]] - lo) * 2**20 + count).astype(np.uint64)
         content = scramble(content ^ scramble(shape)).view(np.int64)
         folded = place[cuts[1:] - 1] != place[cuts[:-1]]
@@ -152,8 +173,15 @@ def settle_segments(
 
 
 def _sent(found: dict[str, np.ndarray], settle: Callable[[dict[str, np.ndarray]], np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """The segments of one batch that have to travel, with their states."""
+    """The segments of one batch that have to travel, with their states; neighbours that are only to be reported travel as one."""
     found["state"] = settle(found)
+    if not len(found["state"]):
+        return
+    follows = (found["state"][1:] == REPORT) & (found["state"][:-1] == REPORT) & (found["lo"][1:] == found["lo"][:-1] + found["n"][:-1])
+    for name in ("doc", "text_hash"):
+        follows &= found[name][1:] == found[name][:-1]
+    first = np.flatnonzero(np.concatenate([[True], ~follows]))
+    found = {name: values[first] for name, values in found.items()} | {"n": np.add.reduceat(found["n"], first)}
     sent = np.flatnonzero(found["state"] >= 0)
     columns = [found[c][sent] for c in ("anchor", "content", "doc", "text_hash", "lo")] + [found[c][sent].astype(np.int32) for c in ("n", "state")]
     for a in range(0, len(sent), 50_000):
@@ -203,15 +231,23 @@ def _requested(docs: DataFrame, requests: DataFrame) -> DataFrame:
     return docs.join(by_doc, (F.col("doc") == F.col("of")) & (F.col("text_hash") == F.col("hash"))).select("doc", "text_hash", "text", "wanted")
 
 
-def settle_windows(
+def settle_blocks(
     docs: DataFrame,
     requests: DataFrame,
-    width: int,
+    windows: Windows,
+    span: int,
     symbols_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
     settle: Callable[[dict[str, np.ndarray]], np.ndarray],
     resolve: Callable[[dict[str, np.ndarray]], tuple[np.ndarray, np.ndarray]],
 ) -> DataFrame:
-    """``doc, text_hash, lo, n``: the windows of the requested segments that repeat, each window dealt by one hash of its content and compared by another."""
+    """Like ``settle_segments``, for the requested segments divided into blocks of up to ``span`` windows.
+
+    The places of an anchor in a window are dealt into ranges of ``span``; a
+    block has the windows of one range. What all possible windows of the range
+    have in common takes the part of the anchor, so equal windows meet, and
+    blocks of other texts hardly do. Blocks of one window are settled for good.
+    """
+    width, last = windows.width, windows.width - windows.gram
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,13 +263,43 @@ def settle_windows(
                 begin = np.cumsum(sizes[mine]) - sizes[mine]
                 text = symbols[np.repeat((ends[rows] + lo)[mine] - begin, sizes[mine]) + np.arange(sizes[mine].sum())]
                 step = np.arange(n[mine].sum()) - np.repeat(np.cumsum(n[mine]) - n[mine], n[mine])
-                first = np.repeat(begin, n[mine]) + step
-                dealt, content = (window_hashes(t, width)[first].view(np.int64) for t in (text, scramble(text ^ _RATE)))
-                row = np.repeat(rows[mine], n[mine])
-                found = {"anchor": dealt, "content": content & ~FOLDED, "lo": np.repeat(lo[mine], n[mine]) + step, "n": np.ones(len(row), np.int64)}
+                start = np.repeat(begin, n[mine]) + step
+                place = windows.anchors(text)[1][start]
+                part = (place - start) // span
+                new = np.flatnonzero(np.concatenate([[True], (step[1:] == 0) | (place[1:] != place[:-1]) | (part[1:] != part[:-1])]))
+                count = np.diff(np.append(new, len(start)))
+                start, place, part = start[new], place[new], part[new]
+                common = Spans(text).hashes(place - part * span, place - np.minimum(part * span + span - 1, last) + width)
+                content = Spans(scramble(text ^ _RATE)).hashes(start, start + count - 1 + width)
+                shape = ((place - start) * 2**20 + count).astype(np.uint64)
+                row = np.repeat(rows[mine], n[mine])[new]
+                found = {"anchor": scramble(common ^ scramble(part.astype(np.uint64))).view(np.int64), "content": scramble(content ^ scramble(shape)).view(np.int64) & ~FOLDED, "lo": np.repeat(lo[mine], n[mine])[new] + step[new], "n": count}
                 yield from _sent(found | {"doc": batch.column(0).to_numpy()[row], "text_hash": batch.column(1).to_numpy()[row]}, settle)
 
-    return _meet(_requested(docs, requests).mapInArrow(cut, SEGMENT), resolve).where(F.col("state") == REPORT).select("doc", "text_hash", "lo", "n")
+    return _meet(_requested(docs, requests).mapInArrow(cut, SEGMENT), resolve)
+
+
+def settle_crowded(
+    docs: DataFrame,
+    found: DataFrame,
+    windows: Windows,
+    symbols_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+    settle: Callable[[dict[str, np.ndarray]], np.ndarray],
+    resolve: Callable[[dict[str, np.ndarray]], tuple[np.ndarray, np.ndarray]],
+    folder: str,
+) -> tuple[DataFrame, DataFrame]:
+    """From what ``settle_segments`` found: the requests to be indexed, and the windows that repeat (``doc, text_hash, lo, n``).
+
+    Segments of crowded anchors are divided into blocks, and those blocks that
+    are still crowded into windows. About as many blocks as windows in a block
+    make the fewest rows. The tables between are written to ``folder``.
+    """
+    few, crowded = part_requests(found)
+    blocks = write_table(settle_blocks(docs, crowded, windows, isqrt(windows.width - windows.gram + 1), symbols_of, settle, resolve), f"{folder}/blocks")
+    more, crowded = part_requests(blocks)
+    single = write_table(settle_blocks(docs, crowded, windows, 1, symbols_of, settle, resolve), f"{folder}/single")
+    repeats = [t.where(F.col("state") == REPORT).select("doc", "text_hash", "lo", "n") for t in (found, blocks, single)]
+    return few.union(more), repeats[0].union(repeats[1]).union(repeats[2])
 
 
 def look_up(docs: DataFrame, requests: DataFrame, width: int, symbols_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:

@@ -3,7 +3,7 @@
 A window of ``WINDOW_WORDS`` words is removed when the same words also start
 in a document with a smaller key. Segments of windows that could repeat (see
 ``anchors``) are dealt to shards by anchor. Passages with equal content are
-settled by hash, and so are the single windows of very common anchors. For the
+settled by hash, and so are parts of segments with very common anchors. For the
 rest, each shard builds an FM-index of the segments that a later document could
 repeat: their Burrows-Wheeler transform, stored as bit-packed wavelet levels
 with sampled ranks. The segments that could repeat an earlier document stream
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.anchors import LAST_KEY, OPEN, REPORT, Windows, covered, identity, look_up, part_requests, settle_segments, settle_windows, with_ranges
+from riskloom.llm.anchors import LAST_KEY, OPEN, REPORT, Windows, covered, identity, look_up, settle_crowded, settle_segments, with_ranges
 from riskloom.llm.groups import whole_groups
 from riskloom.llm.quality import WORD
 from riskloom.llm.words import word_hashes
@@ -238,9 +238,8 @@ def drop_known_passages(docs: DataFrame, key: str = "doc_id", text: str = "text"
             if result is not None:
                 yield from result.to_batches()
 
-    few, crowded = part_requests(found)
-    single = write_table(settle_windows(texts, crowded, WINDOW_WORDS, word_hashes, _settle, _resolve), f"{folder}/single")
-    segments = look_up(texts, few, WINDOW_WORDS, word_hashes)
+    requests, settled = settle_crowded(texts, found, WINDOWS, word_hashes, _settle, _resolve, folder)
+    segments = look_up(texts, requests, WINDOW_WORDS, word_hashes)
     matched = segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "doc bigint, text_hash bigint, lo bigint, n int")
     matched = write_table(matched, f"{folder}/matched")
 
@@ -253,7 +252,7 @@ def drop_known_passages(docs: DataFrame, key: str = "doc_id", text: str = "text"
             rows.append({"kept_text": " ".join(w for w, g in zip(words, gone.tolist()) if not g), "n_words": len(words), "n_removed": int(gone.sum())})
         return pa.array(rows, pa.struct([("kept_text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]))
 
-    marks = found.where(F.col("state") == REPORT).select("doc", "text_hash", "lo", "n").union(matched).union(single)
+    marks = settled.union(matched)
     new = ("kept_text", "n_words", "n_removed", "ranges", "cut")
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in new or c in (key, text)])
     return with_ranges(kept, marks, key, text).withColumn("cut", cut(text, "ranges")).select(*kept.columns, "cut.*")

@@ -2,7 +2,7 @@
 
 A passage is a string of ``WINDOW_BYTES`` bytes. Windows that could repeat are
 found by anchors (see ``anchors``); where whole segments are equal, their
-hashes settle them, and so they do for the single windows of very common
+hashes settle them, and so they do for parts of segments with very common
 anchors. The other segments that share an anchor but differ are dealt to
 shards by anchor. The parts of a shard are sorted and transformed separately,
 and the transforms are merged without sorting all suffixes again: an
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.anchors import FOLDED, KNOWN, OPEN, REPORT, Windows, covered, identity, look_up, part_requests, settle_segments, settle_windows, with_ranges
+from riskloom.llm.anchors import FOLDED, KNOWN, OPEN, REPORT, Windows, covered, identity, look_up, settle_crowded, settle_segments, with_ranges
 from riskloom.llm.groups import whole_groups
 from riskloom.llm.words import scramble, window_hashes
 from riskloom.sources.tables import read_table
@@ -91,6 +91,21 @@ def _resolve(found: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([rows[found["state"] == REPORT], live[repeats]]), first[several]
 
 
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``keys`` in order and the places they come from, for keys so small that both fit in one number, which sorts faster."""
+    bits = len(keys).bit_length()
+    both = np.sort(keys << bits | np.arange(len(keys)))
+    return both >> bits, both & (1 << bits) - 1
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """For each key, how many different keys are smaller."""
+    ordered, places = _sorted(keys)
+    ranks = np.zeros(len(keys), np.int64)
+    ranks[places[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return ranks
+
+
 class Transform:
     """Sorted suffixes of some texts, each followed by ``STEP`` end signs, and the ``STEP`` bytes before every suffix as one sign."""
 
@@ -103,8 +118,8 @@ class Transform:
         ahead = window_hashes(np.concatenate([data, data[: STEP - 1]]), STEP)
         rank, step = np.unique(ahead, return_inverse=True)[1].astype(np.int64), STEP
         while step * 2 < WINDOW_BYTES + STEP:
-            rank, step = np.unique(rank * len(rank) + np.roll(rank, -step), return_inverse=True)[1], step * 2
-        self.suffixes = np.argsort(rank * len(rank) + np.roll(rank, -step))
+            rank, step = _ranks(rank * len(rank) + np.roll(rank, -step)), step * 2
+        self.suffixes = _sorted(rank * len(rank) + np.roll(rank, -step))[1]
         self.before = ahead[self.suffixes - STEP]
 
 
@@ -160,9 +175,8 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
             if result is not None:
                 yield from result.to_batches()
 
-    few, crowded = part_requests(found)
-    single = write_table(settle_windows(texts, crowded, WINDOW_BYTES, byte_symbols, _settle, _resolve), f"{folder}/single")
-    segments = look_up(texts, few, WINDOW_BYTES, text_bytes)
+    requests, settled = settle_crowded(texts, found, WINDOWS, byte_symbols, _settle, _resolve, folder)
+    segments = look_up(texts, requests, WINDOW_BYTES, text_bytes)
     matched = segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(merge, "doc bigint, text_hash bigint, lo bigint, n int")
     matched = write_table(matched, f"{folder}/matched")
 
@@ -176,7 +190,7 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
             rows.append({"kept_bytes": data[a:b][~gone].tobytes(), "n_bytes": int(b - a), "n_removed": int(gone.sum()), "n_spans": spans})
         return pa.array(rows, pa.struct([("kept_bytes", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
-    marks = found.where(F.col("state") == REPORT).select("doc", "text_hash", "lo", "n").union(matched).union(single)
+    marks = settled.union(matched)
     new = ("kept_bytes", "n_bytes", "n_removed", "n_spans", "ranges", "cut")
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in new or c in (key, text)])
     return with_ranges(kept, marks, key, text).withColumn("cut", cut(text, "ranges")).select(*kept.columns, "cut.*")

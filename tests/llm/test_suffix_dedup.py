@@ -69,6 +69,8 @@ def test_passage_shared_by_all_documents_is_not_indexed_in_one_shard(spark, monk
     few, crowded = anchors.part_requests(spark.read.parquet(f"file://{tmp_path}/run/segments"))
     assert crowded.count() >= 120
     assert max(r["count"] for r in few.groupBy("anchor").count().collect()) <= 20
+    divided = spark.read.parquet(f"file://{tmp_path}/run/blocks").union(spark.read.parquet(f"file://{tmp_path}/run/single"))
+    assert 0 < divided.count() < crowded.groupBy().sum("n").first()[0] / 5  # rows for blocks, not for every window
 
 
 def test_merged_blocks_equal_sorting():

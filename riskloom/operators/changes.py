@@ -3,9 +3,9 @@
 Events are ordered by ``(event_time, change_id)``; arrival order never
 decides. Redelivered copies of an event are identical rows, so "latest event
 per key" gives the same answer with or without deduplicating first, and it is
-computed as one partially aggregated ``max_by``. That keeps hot keys (one
-account may own a large share of the feed) cheap: each map task sends one
-candidate per key.
+computed with ``max_by``, first among the events of each key and time bucket,
+then per key. That keeps hot keys (one account may own a large share of the
+feed) cheap: no task gets all events of a key.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.lookup import spread
 from riskloom.operators.ranking import latest_per_key
 
 
@@ -34,8 +35,18 @@ def latest_events(
     order: Sequence[str] = ("event_time", "change_id"),
     cols: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The latest event per key under ``order``, all other columns kept."""
-    return latest_per_key(df, [key], list(order), cols)
+    """The latest event per key under ``order``, all other columns kept.
+
+    ``max_by`` over whole rows sorts them in memory. The events are spread
+    before that, so a task sorts its share of them and not all that it reads
+    from a large file.
+    """
+    order = list(order)
+    cols = [c for c in df.columns if c != key] if cols is None else list(cols)
+    kept = list(dict.fromkeys([*order, *cols]))
+    dealt = spread(df.select(key, *kept, F.xxhash64(order[0]).alias("_part")), key, "_part")
+    candidates = latest_per_key(dealt, [key, "_part"], order, kept)
+    return latest_per_key(spread(candidates.select(key, *kept), key), [key], order, cols)
 
 
 def apply_changes(
@@ -65,7 +76,7 @@ def apply_changes(
         F.col(event_id).alias("last_change_id"),
         F.col(event_time).alias("last_event_time"),
     )
-    touched = latest.select(F.col(key).alias("_touched"))
+    touched = changes.select(F.col(key).alias("_touched")).distinct()
     untouched = base.join(touched, base[base_key] == touched["_touched"], "left_anti").select(
         F.col(base_key).alias(key),
         *value_cols,

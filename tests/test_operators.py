@@ -136,6 +136,18 @@ def test_melt_and_unpivot_preserve_sums(spark):
     assert sorted((r.k, r.part, r.i, r.v) for r in u) == [("a", "one", 1, 1.0), ("a", "two", 2, 2.0), ("b", "one", 1, None), ("b", "two", 2, 4.0)]
 
 
+def test_latest_events_sort_shares_of_the_feed_and_not_what_a_task_reads(spark):
+    rows = [(i, i % 7 if i % 3 else 1, dt.datetime(2024, 1, 1 + i % 5), float(i)) for i in range(300)]
+    feed = spark.createDataFrame(rows + rows[:50], "change_id bigint, account_id bigint, event_time timestamp, amount double")
+    latest = changes.latest_events(feed)
+    best = {}
+    for change, account, at, amount in sorted(rows, key=lambda r: (r[2], r[0])):
+        best[account] = (change, at, amount)
+    assert {r.account_id: (r.change_id, r.event_time, r.amount) for r in latest.collect()} == best
+    plan = latest._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")
+
+
 def test_latest_per_key_breaks_ties_by_larger_id(spark):
     t = dt.datetime(2005, 10, 1)
     df = spark.createDataFrame(

@@ -17,19 +17,20 @@ def is_frequent(rows_of_key: str | Column, rows: str | Column) -> Column:
     return count(rows_of_key) * FREQUENT >= count(rows)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], frequent: str, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], frequent: str, how: str = "inner", wide: bool = False) -> DataFrame:
     """``rows`` joined with ``table``, which has every key once and a flag ``frequent`` for those that many rows have.
 
     The entries of frequent keys are broadcast, as there are at most
     ``FREQUENT`` of them, so their rows stay where they are; only the others
-    are shuffled by key. ``how`` is ``inner`` or ``left``.
+    are shuffled by key. ``how`` is ``inner`` or ``left``. ``wide`` rows are
+    spread over all shuffle partitions (see :func:`spread`).
     """
     keys = list(keys)
     often = table.where(F.col(frequent)).drop(frequent)
     seldom = table.where(~F.col(frequent)).drop(frequent)
     here = rows.join(F.broadcast(often), keys)
-    elsewhere = rows.join(F.broadcast(often.select(*keys)), keys, "left_anti").join(seldom, keys, how)
-    return here.unionByName(elsewhere)
+    others = rows.join(F.broadcast(often.select(*keys)), keys, "left_anti")
+    return here.unionByName((spread(others, *keys) if wide else others).join(seldom, keys, how))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -33,7 +33,7 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, fields: Mapping[str,
     often = versions.where(is_frequent("_n", versions.agg(F.sum("_n")).scalar())).select("_key", F.lit(True).alias("_often"))
     marked = mine.join(F.broadcast(often), "_key", "left").withColumn("_often", F.coalesce("_often", F.lit(False)))
 
-    met = lookup(theirs, marked, ["_key"], "_often", "left")
+    met = lookup(theirs, marked, ["_key"], "_often", "left", wide=True)
     agree = [F.bool_or(F.col("_left")[f].eqNullSafe(F.col(f))).alias(f) for f in names]
     verdicts = met.groupBy("_key").agg(F.bool_or(F.col("_left").isNotNull()).alias("_both"), *agree)
     differing = F.array_compact(F.array(*[F.when(~F.col(f), F.lit(f)) for f in names]))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import schema as S
-from riskloom.operators.ranking import latest_per_key
+from riskloom.operators.changes import latest_events
 from riskloom.operators.reconcile import reconcile
 from riskloom.plans.accounts import raw_accounts
 from riskloom.plans.feed import current_accounts_of, updates
@@ -72,7 +72,7 @@ def csv_load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_file_rows(parsed: DataFrame) -> DataFrame:
     """One loaded row per account id: that of the file that landed last, then of the greater file name and line."""
-    return latest_per_key(parsed.where(F.col("status") == "loaded"), ["id"], ["landed_at", "file_name", "line_no"], S.COLUMNS[1:])
+    return latest_events(parsed.where(F.col("status") == "loaded"), "id", ["landed_at", "file_name", "line_no"], S.COLUMNS[1:])
 
 
 def reconcile_landed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators import comparison, correlation, lookup, ordering, reconcile
 from riskloom.plans import default_model, landing, reports
@@ -82,6 +83,14 @@ def test_feature_correlation_of_accounts(spark, data_root, folder):
     assert np.allclose(got.spearman.astype(float), [ranked.loc[a, b] for a, b in zip(got.feature_a, got.feature_b)], atol=1e-9, equal_nan=True)
 
 
+def test_wide_rows_are_looked_up_in_all_partitions(spark):
+    rows = spark.range(1000).select((F.col("id") % 100).alias("key"), *[F.lit(0).alias(f"c{i}") for i in range(9)])
+    table = spark.range(100).select(F.col("id").alias("key"), F.lit(False).alias("often"), F.col("id").alias("value"))
+    met = lookup.lookup(rows, table, ["key"], "often", "left", wide=True)
+    assert met.count() == 1000 and met.where("value = key").count() == 1000
+    assert met.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize("frequent", [2, 1000])
 def test_reconcile_many_versions(spark, monkeypatch, frequent):
     monkeypatch.setattr(lookup, "FREQUENT", frequent)

@@ -53,8 +53,7 @@ class WordEncoder:
         self.mark_id, self.mark = marks[0] if marks else special[0]
         self.encode_long, self.long_word = encode_long, long_word
         self.known = pa.array([], pa.large_string())
-        self.ids = np.zeros(0, np.int32)
-        self.ends = np.zeros(1, np.int64)
+        self.ids = pa.array([], pa.list_(pa.int32()))
 
     def _encode_whole(self, text: str) -> list[int]:
         if self.encode_long and len(text) > self.long_word:
@@ -101,58 +100,52 @@ class WordEncoder:
         return np.concatenate(ids), np.concatenate(sizes), np.concatenate(order)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts`` one after the other, and the end of each text in them (a leading 0 included). NULL is empty."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        slices = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // SLICE_BYTES
+        """All ids of ``texts`` one after the other, and the end of each text in them (a leading 0 included). NULL is empty.
+
+        Besides the texts and their ids, a worker holds one slice at a time.
+        """
+        slices = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(texts)]
-        ids, ends, total = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
+        ids, ends = bytearray(), [np.zeros(1, np.int64)]
         for a, b in zip(cuts, cuts[1:]):
-            found, until = self._encode_slice(texts.slice(a, b - a))
-            ids.append(found)
-            ends.append(until[1:] + total)
-            total += len(found)
-        return np.concatenate(ids), np.concatenate(ends)
+            found, until = self._encode_slice(pc.fill_null(texts.slice(a, b - a).cast(pa.large_string()), ""))
+            ends.append(until[1:] + len(ids) // found.itemsize)
+            ids += found.data
+            del found
+            pa.default_memory_pool().release_unused()
+        return np.frombuffer(ids, np.int32), np.concatenate(ends)
 
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         cut = pc.invert(pc.match_substring_regex(texts, DOUBLE_SPACE))
         pieces = pc.split_pattern(pc.if_else(cut, texts, ""), " ")
-        counts = np.diff(pieces.offsets.to_numpy())
+        bounds = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
         coded = pieces.flatten().dictionary_encode()
-        codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        del pieces
+        codes, distinct = np.array(coded.indices), coded.dictionary
+        del coded
         # a text's first piece has no space before it, all others have
-        leads = np.zeros(len(codes), bool)
-        leads[np.cumsum(counts) - counts] = True
-        starting, lead_codes = np.unique(codes[leads], return_inverse=True)
-        spaced = pc.binary_join_element_wise(LEADING_SPACE, coded.dictionary, NOTHING)
-        codes[leads] = len(spaced) + lead_codes
-        words = pa.concat_arrays([spaced, coded.dictionary.take(pa.array(starting))])
+        starting, lead_codes = np.unique(codes[bounds[:-1]], return_inverse=True)
+        codes[bounds[:-1]] = len(distinct) + lead_codes
+        words = pa.concat_arrays([pc.binary_join_element_wise(LEADING_SPACE, distinct, NOTHING), distinct.take(pa.array(starting))])
         used = np.bincount(codes, minlength=len(words))
 
-        numbers = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        numbers = np.array(pc.fill_null(pc.index_in(words, value_set=self.known), -1))
         new = np.flatnonzero((numbers < 0) & (used > 0))
         found, sizes, order = self._encode_words(words.take(pa.array(new)))
         new = new[order]
         numbers[new] = len(self.known) + np.arange(len(new))
-        all_ids, all_ends = np.concatenate([self.ids, found]), np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-
-        sizes = np.diff(all_ends)[numbers[codes]]
-        ends = np.cumsum(sizes)
-        take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(all_ends[numbers[codes]] - (ends - sizes), sizes)
-        ids, text_ends = all_ids[take], np.concatenate([[0], ends])[np.cumsum(counts)] if len(ends) else np.zeros(0, np.int64)
-        text_ends = np.concatenate([[0], text_ends]).astype(np.int64)
+        encoded = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(found))
+        placed = pa.concat_arrays([self.ids, encoded]).take(pa.array(numbers[codes]))
+        ids, text_ends = placed.values.to_numpy(), placed.offsets.to_numpy()[bounds].astype(np.int64)
         if len(self.known) < MEMORY_WORDS:
             kept = np.flatnonzero(used[new] >= FREQUENT)[: MEMORY_WORDS - len(self.known)]
-            self._remember(words.take(pa.array(new[kept])), [all_ids[all_ends[i] : all_ends[i + 1]] for i in (len(self.known) + kept).tolist()])
+            self.known = pa.concat_arrays([self.known, words.take(pa.array(new[kept]))])
+            self.ids = pa.concat_arrays([self.ids, encoded.take(pa.array(kept))])
         whole = np.flatnonzero(~cut.to_numpy(zero_copy_only=False))
         if len(whole):
             ids, text_ends = self._insert_whole(ids, text_ends, texts, whole)
         return ids, text_ends
 
-    def _remember(self, words: pa.Array, ids: list[np.ndarray]) -> None:
-        self.known = pa.concat_arrays([self.known, words])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, *ids])
-
     def _insert_whole(self, ids: np.ndarray, ends: np.ndarray, texts: pa.Array, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         parts, sizes, at = [], np.diff(ends), 0
         for i in whole.tolist():

@@ -39,6 +39,9 @@ STRETCH = 200
 PLAIN = 20
 HARD = re.compile(r"(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{8,}")
 
+#: Texts are tagged in slices of about this many bytes, which bounds a worker's memory.
+SLICE_BYTES = 1 << 18
+
 Span = tuple[int, int, str]
 
 
@@ -145,10 +148,11 @@ def secret_spans(texts: list[str], model: TagModel) -> list[list[Span]]:
     return [sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]))) for spans in found]
 
 
-def _in_slices(texts: pa.Array, model: TagModel) -> Iterator[tuple[str | None, list[Span]]]:
-    for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0, 1 << 20):
+def _in_slices(texts: pa.Array, model: TagModel) -> Iterator[tuple[list[str | None], list[list[Span]]]]:
+    """The texts of one slice after the other, and their spans."""
+    for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0, SLICE_BYTES):
         values = part.column(0).to_pylist()
-        yield from zip(values, secret_spans([v or "" for v in values], model))
+        yield values, secret_spans([v or "" for v in values], model)
 
 
 def find_secrets(text: str | Column, model: TagModel) -> Column:
@@ -156,26 +160,30 @@ def find_secrets(text: str | Column, model: TagModel) -> Column:
 
     @F.arrow_udf("array<struct<start:bigint,end:bigint,kind:string>>")
     def find(texts: pa.Array) -> pa.Array:
-        rows = [[dict(zip(("start", "end", "kind"), s)) for s in spans] for _, spans in _in_slices(texts, model)]
+        rows = [[dict(zip(("start", "end", "kind"), s)) for s in spans] for _, found in _in_slices(texts, model) for spans in found]
         return pa.array(rows, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])))
 
     return find(text)
 
 
+def _mask(text: str | None, spans: list[Span], mark: str) -> str | None:
+    parts, position = [], 0
+    for start, end, _ in spans:
+        if start >= position:
+            parts += [text[position:start], mark]
+        position = max(position, end)
+    return text if not parts else "".join(parts) + text[position:]
+
+
 def redact(text: str | Column, model: TagModel, mark: str = "[secret]") -> Column:
     """The text column with every found span replaced by ``mark``; overlapping spans share one."""
 
     @F.arrow_udf("string")
     def clean(texts: pa.Array) -> pa.Array:
-        out = []
-        for value, spans in _in_slices(texts, model):
-            parts, position = [], 0
-            for start, end, _ in spans:
-                if start >= position:
-                    parts += [value[position:start], mark]
-                position = max(position, end)
-            out.append(value if not parts else "".join(parts) + value[position:])
-        return pa.array(out, pa.string())
+        # the slices' texts are kept in Arrow arrays, not as Python strings
+        parts = [pa.array([_mask(v, spans, mark) for v, spans in zip(values, found)], pa.string()) for values, found in _in_slices(texts, model)]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(parts)
 
     return clean(text)
 

@@ -3,11 +3,12 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 
-from riskloom.llm import bpe
+from riskloom.llm import bpe, encoder
 from riskloom.llm.encoder import WordEncoder, load_tokenizer
 
 PIECES = ["a", "b", "tion", "the", " ", " ", "\n", "\t", "\xa0", "\x1c", "é", "é", "́", "'s", "'", "'re", "12", "!", "??", "<|endoftext|>", "A", "ß", "İ", "　", "漢字", "😀"]
@@ -31,6 +32,24 @@ def test_word_encoder_equals_direct_encoding(tokenizer):
         assert ids[ends[i] : ends[i + 1]].tolist() == direct.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
+def test_large_batch_is_neither_copied_whole_nor_its_ids_held_twice(monkeypatch):
+    monkeypatch.setattr(encoder, "SLICE_BYTES", 1 << 18)
+    texts = pa.array([None] + [" ".join(random.Random(i % 50).choices(["one", "word", "after", "another"], k=800)) for i in range(2000)])
+    coder, pool = WordEncoder(bpe.tokenizer_json("word_bpe_49k.json")), pa.default_memory_pool()
+    counted = pa.proxy_memory_pool(pool)
+    pa.set_memory_pool(counted)
+    tracemalloc.start()
+    try:
+        ids, ends = coder.encode(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(pool)
+    assert len(ends) == len(texts) + 1 and ends[-1] == len(ids) == 2000 * 800
+    assert counted.max_memory() < texts.nbytes
+    assert peak < 1.8 * ids.nbytes
+
+
 @pytest.mark.parametrize("leaf", [1, 3, 17, 64])
 def test_tree_equals_direct_encoding(tokenizer, leaf):
     direct = load_tokenizer(tokenizer)
